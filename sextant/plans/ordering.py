@@ -20,12 +20,15 @@ DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
 
 def with_position(df: DataFrame, order_col: str, position_col: str = "position",
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                  n: int | None = None) -> DataFrame:
     """Add the 0-based position of each row in ascending ``order_col`` order.
 
-    ``order_col`` must be numeric and unique (a landing id, for example).
+    ``order_col`` must be numeric and unique (a landing id, for example). ``n``, the row
+    count, is computed when not given.
     """
-    n = df.count()
+    if n is None:
+        n = df.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
     bucket_col = "__bucket"
     if buckets == 1:
