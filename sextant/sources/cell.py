@@ -70,14 +70,13 @@ def cell_events(lines: DataFrame, with_flag: bool = False, with_day: bool = Fals
     """Narrow valid events for aggregation: ``phone, station_id, signed_t`` (+ options).
 
     ``signed_t`` is minus the time for an entry (flag 1) and plus the time for any other flag.
-    ``with_day`` adds ``day``, the arrival date taken from the collector file name.
+    ``with_day`` adds ``day``, the arrival date ``YYYYMMDD`` from the collector file name.
     ``dedupe=False`` skips the landing-id shuffle for jobs that only need distinct values.
     """
     f = split_fields(F.col("value"), ",")
     cols = [F.col("line_id"), f.alias("__f")]
     if with_day:
-        cols.append(F.to_date(F.regexp_extract("file_name", _DAY_PATTERN, 1), "yyyyMMdd")
-                    .alias("day"))
+        cols.append(F.regexp_extract("file_name", _DAY_PATTERN, 1).alias("day"))
     base = lines.select(*cols).where(reason_expr(F.col("__f")).isNull())
     t = parse_long(field(F.col("__f"), 1))
     flag = parse_int(field(F.col("__f"), 3))
