@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sextant.jobs import duck
 from sextant.operators import mobility as ops
+from sextant.operators.merge import DwellStore
 from sextant.plans.workspace import work_dir
 from sextant.sources import cell
 from sextant.sources.tables import read_table, table_path
@@ -131,6 +132,47 @@ def approx_phones_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_phones_per_station(events)
 
 
+def run_dwell_merge(spark: SparkSession, log_path: str, store_dir: str,
+                    staging_dir: str) -> DataFrame:
+    """Merge the log into the dwell store at ``store_dir`` one arrival day at a time.
+
+    The log is scanned and deduplicated once; per-day partial sums are staged in
+    ``staging_dir`` partitioned by arrival day, so each merge reads only its own day.
+    Days already recorded in the store are skipped. Returns the store's current table.
+    """
+    events = cell.cell_events(spark.read.parquet(log_path), with_day=True)
+    (events.groupBy("day", "phone", "station_id").agg(F.sum("signed_t").alias("signed_t"))
+           .write.mode("errorifexists").partitionBy("day").parquet(staging_dir))
+    daily = spark.read.parquet(staging_dir).withColumn(
+        "day", F.coalesce(F.col("day").cast("string"), F.lit("")))
+    days = [r["day"] for r in daily.select("day").distinct().orderBy("day").collect()]
+    store = DwellStore(spark, store_dir)
+    for day in days:
+        store.merge_day(day, daily.where(F.col("day") == day)
+                                  .select("phone", "station_id", "signed_t"))
+    return store.table()
+
+
+def dwell_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dwell table built by daily merges: ``phone, station_id, dwell, days``.
+
+    After all arrival days are merged, the first day is merged again to confirm that a
+    repeated merge leaves the table unchanged.
+    """
+    root = work_dir(spark, "dwell_merge")
+    table = run_dwell_merge(spark, table_path(data_dir, "cell_log"), f"{root}/store",
+                            f"{root}/staging")
+    store = DwellStore(spark, f"{root}/store")
+    merged = sorted(store.merged_days())
+    if merged:
+        repeat = spark.read.parquet(f"{root}/staging").withColumn(
+            "day", F.coalesce(F.col("day").cast("string"), F.lit("")))
+        if store.merge_day(merged[0], repeat.where(F.col("day") == merged[0])
+                                            .select("phone", "station_id", "signed_t")):
+            raise RuntimeError("a repeated merge was applied twice")
+    return table
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB reference queries.
 
@@ -199,3 +241,8 @@ OPEN_VISITS_SQL = f"""WITH {_LOG_CTE}
 SELECT phone, station_id, count(*) FILTER (WHERE flag = 1) AS entries,
        count(*) FILTER (WHERE flag <> 1) AS exits, CAST(sum(signed_t) AS BIGINT) AS dwell
 FROM events GROUP BY phone, station_id HAVING entries <> exits"""
+
+DWELL_MERGE_SQL = f"""WITH {_LOG_CTE}
+SELECT phone, station_id, CAST(sum(signed_t) AS BIGINT) AS dwell,
+       CAST(count(DISTINCT regexp_extract(file_name, 'pings_([0-9]{{8}})_', 1)) AS INTEGER) AS days
+FROM events GROUP BY phone, station_id"""
