@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sextant.jobs import duck
 from sextant.ml import bayes, metrics, split
+from sextant.plans.partitioning import spread
 from sextant.plans.workspace import work_dir
 from sextant.sources import vectors
 from sextant.sources.tables import read_table
@@ -79,7 +80,7 @@ def run_naive_bayes(spark: SparkSession, lines_path: str, out_dir: str,
 
     Returns one row: ``train_rows, test_rows, accuracy, vector_prediction``.
     """
-    lines = spark.read.parquet(lines_path)
+    lines = spread(spark.read.parquet(lines_path))
     parsed = vectors.parse_label_first(F.col("value"), vectors.BAYES_WIDTH, True)
     vectors.quarantine_rows(lines, parsed).write.mode("errorifexists").parquet(
         f"{out_dir}/quarantine")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sextant.jobs import duck
 from sextant.ml import kmeans
+from sextant.plans.partitioning import spread
 from sextant.plans.workspace import work_dir
 from sextant.sources import vectors
 from sextant.sources.tables import read_table
@@ -66,13 +67,13 @@ def run_kmeans_points(spark: SparkSession, lines_path: str, out_dir: str) -> Dat
 
     Returns ``k, cluster, x, y, z, size``.
     """
-    lines = spark.read.parquet(lines_path)
+    lines = spread(spark.read.parquet(lines_path))
     parsed = vectors.parse_points(F.col("value"))
     vectors.quarantine_rows(lines, parsed).write.mode("errorifexists").parquet(
         f"{out_dir}/quarantine")
     points = vectors.typed_rows(lines, parsed, None).persist(StorageLevel.MEMORY_AND_DISK)
-    three = kmeans.fit(points, POINTS_K)
-    two = kmeans.fit(points, kmeans.DEFAULT_K)
+    fitted = kmeans.fit_many(points, [POINTS_K, kmeans.DEFAULT_K])
+    three, two = fitted[POINTS_K], fitted[kmeans.DEFAULT_K]
     points.agg(F.lit(POINTS_K).alias("k"), kmeans.cost(points, three).alias("cost")) \
           .write.mode("errorifexists").parquet(f"{out_dir}/cost")
     result = (point_clusters(points, three).select(F.lit(POINTS_K).alias("k"), "*")
@@ -108,7 +109,7 @@ def run_kmeans_sweep(spark: SparkSession, lines_path: str, out_dir: str,
 
     Returns ``k, cost``; no k is chosen.
     """
-    lines = spark.read.parquet(lines_path)
+    lines = spread(spark.read.parquet(lines_path))
     parsed = vectors.parse_connection(F.col("value"))
     vectors.quarantine_rows(lines, parsed).write.mode("errorifexists").parquet(
         f"{out_dir}/quarantine")
@@ -132,7 +133,7 @@ def run_connection_kmeans(spark: SparkSession, lines_path: str, out_dir: str,
 
     Returns ``cluster, size, centre``.
     """
-    points = vectors.load_connection_features(spark.read.parquet(lines_path)) \
+    points = vectors.load_connection_features(spread(spark.read.parquet(lines_path))) \
                     .select("features").persist(StorageLevel.MEMORY_AND_DISK)
     centres = kmeans.fit(points, k)
     points.agg(F.lit(k).alias("k"), kmeans.cost(points, centres).alias("cost")) \

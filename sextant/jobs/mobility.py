@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 from sextant.jobs import duck
 from sextant.operators import mobility as ops
 from sextant.operators.merge import DwellStore
+from sextant.plans.partitioning import spread
 from sextant.plans.workspace import work_dir
 from sextant.sources import cell
 from sextant.sources.tables import read_table, table_path
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cell_log")
+    return read_table(spark, data_dir, "cell_log", key="line_id")
 
 
 def _sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cell_sites")
+    return read_table(spark, data_dir, "cell_sites", spread_rows=False)
 
 
 def _dwell(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def run_longest_stay(spark: SparkSession, log_path: str, sites_path: str,
     The raw log is scanned and deduplicated once; later stages read the written table with
     partition pruning. Returns the written result.
     """
-    log = spark.read.parquet(log_path)
+    log = spread(spark.read.parquet(log_path), "line_id")
     parsed = cell.parse_cell_log(log)
     ok = F.col("reason").isNull()
     staged = (parsed.select(
@@ -86,7 +87,7 @@ def run_longest_stay(spark: SparkSession, log_path: str, sites_path: str,
         F.when(F.col("flag") == 1, -F.col("t")).otherwise(F.col("t")).alias("signed_t"),
         "reason",
         F.when(ok, F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"))
-        .dropDuplicates(["line_id"]))
+        .distinct())
     staged.write.mode("errorifexists").partitionBy("status").parquet(f"{out_dir}/cell_log")
 
     sites = cell.parse_cell_sites(spark.read.parquet(sites_path)).withColumn(
@@ -140,7 +141,7 @@ def run_dwell_merge(spark: SparkSession, log_path: str, store_dir: str,
     ``staging_dir`` partitioned by arrival day, so each merge reads only its own day.
     Days already recorded in the store are skipped. Returns the store's current table.
     """
-    events = cell.cell_events(spark.read.parquet(log_path), with_day=True)
+    events = cell.cell_events(spread(spark.read.parquet(log_path), "line_id"), with_day=True)
     (events.groupBy("day", "phone", "station_id").agg(F.sum("signed_t").alias("signed_t"))
            .write.mode("errorifexists").partitionBy("day").parquet(staging_dir))
     daily = spark.read.parquet(staging_dir).withColumn(

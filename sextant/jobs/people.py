@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sextant.jobs import duck
 from sextant.operators import people as ops
+from sextant.plans.partitioning import spread
 from sextant.plans.workspace import work_dir
 from sextant.sources import people as src
 from sextant.sources.tables import read_table
@@ -48,7 +49,7 @@ def run_people_names(spark: SparkSession, lines_path: str, quarantine_dir: str |
 
     Short lines go to ``quarantine_dir`` when one is given. Returns ``line``.
     """
-    lines = spark.read.parquet(lines_path)
+    lines = spread(spark.read.parquet(lines_path))
     if quarantine_dir:
         src.people_short_lines(lines).write.mode("errorifexists").parquet(quarantine_dir)
     ops.register_people(src.load_people_strings(lines, src.DEFAULT_FIELDS))
@@ -67,7 +68,7 @@ def run_people_records(spark: SparkSession, lines_path: str,
 
     Lines that fail typing go to ``quarantine_dir`` when one is given. Returns ``line``.
     """
-    lines = spark.read.parquet(lines_path)
+    lines = spread(spark.read.parquet(lines_path))
     if quarantine_dir:
         src.people_quarantine(lines).write.mode("errorifexists").parquet(quarantine_dir)
     ops.register_people(src.load_people_typed(lines).select("id", "name", "age"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sextant.jobs import duck
 from sextant.ml import metrics, regression, split
+from sextant.plans.partitioning import spread
 from sextant.plans.workspace import work_dir
 from sextant.sources import vectors
 from sextant.sources.tables import read_table
@@ -78,7 +79,7 @@ def run_linear_regression(spark: SparkSession, lines_path: str, out_dir: str) ->
 
     Returns ``train_rows, test_rows, steps, weight_0, weight_1, test_mse``.
     """
-    lines = spark.read.parquet(lines_path)
+    lines = spread(spark.read.parquet(lines_path))
     parsed = vectors.parse_label_first(F.col("value"), vectors.REGRESSION_WIDTH)
     vectors.quarantine_rows(lines, parsed).write.mode("errorifexists").parquet(
         f"{out_dir}/quarantine")

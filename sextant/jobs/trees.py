@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sextant.jobs import duck
 from sextant.ml import metrics, split, tree
+from sextant.plans.partitioning import spread
 from sextant.plans.workspace import work_dir
 from sextant.sources import vectors
 from sextant.sources.tables import read_table
@@ -112,7 +113,7 @@ def tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_decision_tree(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
     """Quarantine, split, fit the reference tree, write its overall and per-class metrics
     and the grid ranking. Returns per-class ``class, precision, recall``."""
-    lines = spark.read.parquet(lines_path)
+    lines = spread(spark.read.parquet(lines_path))
     parsed = vectors.parse_label_last(F.col("value"), vectors.COVER_WIDTH,
                                       vectors.COVER_CLASSES)
     vectors.quarantine_rows(lines, parsed).write.mode("errorifexists").parquet(

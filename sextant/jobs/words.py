@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sextant.jobs import duck
 from sextant.operators import words as ops
+from sextant.plans.partitioning import spread
 from sextant.plans.workspace import enable_checkpoints, work_dir
 from sextant.sources.tables import distinct_lines, read_lines, read_table, table_path
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines").select("line_id", "value")
+    return read_table(spark, data_dir, "text_lines", key="line_id").select("line_id", "value")
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,9 @@ def run_word_count(spark: SparkSession, input_path: str, output_dir: str) -> Dat
     twice. Returns ``word, count`` in the written order.
     """
     enable_checkpoints(spark)
-    counts = ops.word_count(distinct_lines(read_lines(spark, input_path))).checkpoint()
+    keyed = input_path.rstrip("/").endswith(".parquet")
+    lines = spread(read_lines(spark, input_path), "line_id" if keyed else None)
+    counts = ops.word_count(distinct_lines(lines)).checkpoint()
     ops.render_counts(counts).write.mode("errorifexists").text(output_dir)
     return ops.by_frequency(counts)
 

@@ -1,38 +1,62 @@
-"""k-means clustering of ``features array<double>`` rows.
+"""k-means clustering of ``features array<double>`` rows, for one k or many at once.
 
-Fitting uses ``pyspark.ml.clustering.KMeans`` (k-means|| initialisation, Lloyd iterations run
-as distributed aggregations) with a fixed seed and zero tolerance, so it iterates until the
-centres stop moving or the iteration budget is spent. The fitted centres (``k x d`` numbers)
-are then renumbered in ascending lexicographic order, and membership, sizes and cost are
-computed here as column expressions with the centres as literals:
+Fitting is distributed Lloyd iteration. Every pass over the (persisted) points serves all
+models being fitted: each task assigns its points to the nearest centre of every model with
+numpy (``mapInArrow``, whole Arrow batches at a time) and emits one partial row per model and
+cluster (point count, coordinate sums, squared-distance sum). Spark sums the partials per
+``(model, cluster)``; only those ``sum(k)`` rows reach the driver, where the new centres are
+the means. A sweep over k = 1..30 therefore costs one pass per iteration, not one per model
+and iteration.
 
-* a point belongs to its nearest centre by squared Euclidean distance, ties to the lower
-  cluster number;
-* cost is the sum over points of the squared distance to the nearest centre.
+Initialisation is k-means|| (Bahmani et al., 2012): a random first centre, then a few rounds
+that keep each point with probability ``min(1, l * d^2 / cost)``; the candidates are weighted
+by the points closest to them, and each model is seeded by weighted k-means++ on that small
+candidate set (``l`` is twice the largest k). A model stops when its centres no longer move
+(they are then the means of their points) or after ``max_iter`` passes.
 
-``k = 1`` (which the library estimator rejects) is the mean, and its cost is
-``n * sum_j var_pop(x_j)``, computed with Spark's numerically stable moment aggregate.
+Each k is fitted from a few differently seeded starts in the same passes (they share every
+scan, so they add computation per row but no passes). The result for a k is a start that
+reached a fixed point, the cheapest such start when several did, else the cheapest start.
+
+Results are renumbered in ascending lexicographic order of the centres. Membership, sizes and
+cost of a fitted model are computed with column expressions (:meth:`Centres.nearest`): the
+nearest centre by squared Euclidean distance, ties to the lower number. The numpy kernel adds
+the per-dimension squared differences in the same order, so both agree exactly.
+
+``k = 1`` is the mean; its cost is ``n * sum_j var_pop(x_j)`` (Spark's stable moment
+aggregate).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sextant.ml import kernels
+
+cloudpickle.register_pickle_by_value(kernels)
+
 MAX_ITER = 20
 SEED = 42
 # Library default number of clusters.
 DEFAULT_K = 2
-# Concurrent fits in a sweep; each fit is a sequence of small jobs, so overlapping them keeps
-# the executors busy.
-SWEEP_PARALLELISM = 8
+# Rounds of k-means|| sampling, and expected candidates kept per round per cluster.
+INIT_ROUNDS = 5
+OVERSAMPLE = 2.0
+# Local Lloyd iterations of the weighted candidates after k-means++ seeding.
+LOCAL_ITER = 30
+# Seeded starts per k, fitted side by side.
+RESTARTS = 3
+# A centre whose coordinates move by at most this (relative to its size) has converged.
+MOVE_TOLERANCE = 1e-12
+# Per-task partials (one row per task, model and cluster) are summed on the driver when there
+# are at most this many; beyond it they are summed by a Spark aggregation first.
+DRIVER_REDUCE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -57,30 +81,156 @@ class Centres:
         return pairs[0] if len(pairs) == 1 else F.least(*pairs)
 
 
+# ---------------------------------------------------------------------------------------
+# Driver-side steps (each is one distributed pass plus arithmetic on small results).
+
+def _stats(points: DataFrame, models: list[np.ndarray], width: int) -> list[dict]:
+    """Count, cost and coordinate sums per model and cluster: one pass over ``points``.
+
+    Like a tree aggregate: per-task partials are bounded by tasks x centres (never by rows);
+    few enough are summed on the driver, more are summed by Spark first.
+    """
+    partials = points.mapInArrow(kernels.partial_stats(models, width),
+                                kernels.stats_schema(width))
+    value_cols = ["n", "cost"] + [f"s{j}" for j in range(width)]
+    tasks = points.rdd.getNumPartitions()
+    if tasks * sum(len(c) for c in models) <= DRIVER_REDUCE_ROWS:
+        totals: dict[tuple[int, int], np.ndarray] = {}
+        for r in partials.collect():
+            key = (r["model"], r["cluster"])
+            vals = np.array([r[c] for c in value_cols], dtype=float)
+            totals[key] = totals[key] + vals if key in totals else vals
+        return [{"model": m, "cluster": c, **dict(zip(value_cols, v))}
+                for (m, c), v in totals.items()]
+    agg = partials.groupBy("model", "cluster").agg(*[F.sum(c).alias(c) for c in value_cols])
+    return [r.asDict() for r in agg.collect()]
+
+
+def _kmeans_pp(cands: np.ndarray, weights: np.ndarray, k: int,
+               rng: np.random.Generator) -> np.ndarray:
+    """Weighted k-means++ seeding followed by weighted Lloyd on the candidate set."""
+    distinct = np.unique(cands, axis=0)
+    k = min(k, len(distinct))
+    first = rng.choice(len(cands), p=weights / weights.sum())
+    chosen = [cands[first]]
+    dist = kernels.sq_distances(cands, np.array(chosen))[:, 0]
+    while len(chosen) < k:
+        p = weights * dist
+        if p.sum() <= 0:
+            break
+        nxt = rng.choice(len(cands), p=p / p.sum())
+        chosen.append(cands[nxt])
+        dist = np.minimum(dist, kernels.sq_distances(cands, cands[nxt:nxt + 1])[:, 0])
+    centres = np.array(chosen)
+    for _ in range(LOCAL_ITER):
+        idx = kernels.sq_distances(cands, centres).argmin(axis=1)
+        moved = centres.copy()
+        for i in range(len(centres)):
+            w = weights[idx == i]
+            if w.sum() > 0:
+                moved[i] = (cands[idx == i] * w[:, None]).sum(axis=0) / w.sum()
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return centres
+
+
+def _init(points: DataFrame, n: int, width: int, ks: Sequence[int], seed: int,
+          restarts: int) -> dict[tuple[int, int], np.ndarray]:
+    """k-means|| candidates shared by all models, then weighted k-means++ per k and start."""
+    oversample = OVERSAMPLE * max(ks)
+    first = None
+    fraction = min(1.0, 10.0 / max(n, 1))
+    while first is None:
+        picked = points.sample(fraction=fraction, seed=seed).limit(1).collect()
+        if picked:
+            first = picked[0]["features"]
+        fraction = min(1.0, fraction * 10)
+    cands = np.array([first], dtype=float)
+    for r in range(INIT_ROUNDS):
+        total = sum(s["cost"] for s in _stats(points, [cands], width))
+        if total <= 0:
+            break
+        sampled = points.mapInArrow(kernels.sampler(cands, width, oversample / total,
+                                                    seed + 1 + r),
+                                    "features array<double>").collect()
+        if sampled:
+            cands = np.vstack([cands, np.array([s["features"] for s in sampled])])
+    weights = np.zeros(len(cands))
+    for s in _stats(points, [cands], width):
+        weights[s["cluster"]] = s["n"]
+    keep = weights > 0
+    cands, weights = cands[keep], weights[keep]
+    return {(k, r): _kmeans_pp(cands, weights, k, np.random.default_rng([seed, k, r]))
+            for k in ks for r in range(restarts)}
+
+
 def _width(points: DataFrame) -> int:
     first = points.select(F.size("features").alias("w")).where(F.col("w") > 0).first()
     return first["w"] if first else 0
 
 
+def fit_many(points: DataFrame, ks: Sequence[int], max_iter: int = MAX_ITER,
+             seed: int = SEED, restarts: int = RESTARTS) -> dict[int, Centres]:
+    """Fit one model per k in ``ks`` with shared passes over ``points``."""
+    data = points.select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        shape = data.agg(F.count(F.lit(1)).alias("n"),
+                         F.max(F.size("features")).alias("w")).first()
+        n, width = shape["n"], shape["w"] or 0
+        out: dict[int, Centres] = {}
+        if n == 0 or width == 0:
+            return {k: Centres(k, []) for k in ks}
+        for k in ks:
+            if k == 1:
+                out[1] = _mean_centre(data, width)
+        multi = [k for k in ks if k > 1]
+        if not multi:
+            return out
+        centres = _init(data, n, width, multi, seed, max(1, restarts))
+        active = list(centres)
+        converged: set[tuple[int, int]] = set()
+        cost: dict[tuple[int, int], float] = {}
+        for _ in range(max_iter):
+            if not active:
+                break
+            stats = _stats(data, [centres[key] for key in active], width)
+            by_model: dict[int, list[dict]] = {}
+            for row in stats:
+                by_model.setdefault(row["model"], []).append(row)
+            for m, key in enumerate(active):
+                old = centres[key]
+                new = old.copy()
+                for row in by_model.get(m, []):
+                    new[row["cluster"]] = [row[f"s{j}"] / row["n"] for j in range(width)]
+                cost[key] = sum(row["cost"] for row in by_model.get(m, []))
+                if not np.any(np.abs(new - old) > MOVE_TOLERANCE * np.maximum(1.0, np.abs(old))):
+                    converged.add(key)
+                centres[key] = new
+            active = [key for key in active if key not in converged]
+        for k in multi:
+            starts = [key for key in centres if key[0] == k]
+            best = min(starts, key=lambda key: (key not in converged, cost.get(key, np.inf)))
+            unique = np.unique(centres[best], axis=0)
+            out[k] = Centres(k, sorted([float(v) for v in c] for c in unique))
+        return out
+    finally:
+        data.unpersist()
+
+
 def fit(points: DataFrame, k: int, max_iter: int = MAX_ITER, seed: int = SEED) -> Centres:
-    """Fit k-means on ``features``; centres sorted ascending."""
-    if k == 1:
-        return mean_centre(points)
-    vectors = points.select(array_to_vector("features").alias("features"))
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=0.0,
-                   featuresCol="features").fit(vectors)
-    centres = sorted([float(v) for v in c] for c in model.clusterCenters())
-    return Centres(k, centres)
+    """Fit one k-means model; centres sorted ascending."""
+    return fit_many(points, [k], max_iter, seed)[k]
 
 
-def mean_centre(points: DataFrame) -> Centres:
-    width = _width(points)
-    if width == 0:
-        return Centres(1, [])
+def _mean_centre(points: DataFrame, width: int) -> Centres:
     row = points.agg(*[F.avg(F.get("features", j)).alias(f"m{j}") for j in range(width)]).first()
     return Centres(1, [[row[f"m{j}"] for j in range(width)]])
 
 
+# ---------------------------------------------------------------------------------------
+# Membership, sizes and cost of fitted models.
+
 def assign(points: DataFrame, centres: Centres) -> DataFrame:
     """Points with ``cluster`` and ``sq_dist`` to their nearest centre."""
     near = centres.nearest(F.col("features"))
@@ -112,6 +262,8 @@ def centre_table(points: DataFrame, centres: Centres) -> DataFrame:
 
 def cost(points: DataFrame, centres: Centres) -> Column:
     """Aggregate expression: sum of squared distances to the nearest centre."""
+    if not centres.centres:
+        return F.lit(0.0)
     return F.coalesce(F.sum(centres.nearest(F.col("features"))["d"]), F.lit(0.0))
 
 
@@ -123,26 +275,26 @@ def single_cluster_cost(points: DataFrame, width: int) -> Column:
     return total * F.count(F.lit(1))
 
 
-def sweep(points: DataFrame, ks: Sequence[int], max_iter: int = MAX_ITER, seed: int = SEED,
-          parallelism: int = SWEEP_PARALLELISM) -> list[tuple[int, Centres]]:
-    """Fit one model per ``k``; the input is persisted once and fits run concurrently."""
-    cached = points.select("features").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            fitted = list(pool.map(lambda k: (k, fit(cached, k, max_iter, seed)), ks))
-    finally:
-        cached.unpersist()
-    return fitted
+def sweep(points: DataFrame, ks: Sequence[int], max_iter: int = MAX_ITER, seed: int = SEED
+          ) -> list[tuple[int, Centres]]:
+    """Fit one model per ``k``; all models share each pass over the data."""
+    fitted = fit_many(points, ks, max_iter, seed)
+    return [(k, fitted[k]) for k in ks]
 
 
 def sweep_costs(points: DataFrame, fitted: Sequence[tuple[int, Centres]]) -> DataFrame:
-    """``k, cost`` for every fitted model, all computed in one aggregation pass."""
+    """``k, cost`` for every fitted model in one pass (k = 1 by its closed form)."""
     width = _width(points)
-    cols = []
-    for k, centres in fitted:
-        expr = single_cluster_cost(points, width) if k == 1 else cost(points, centres)
-        cols.append(expr.alias(f"c{k}"))
-    per_k = F.array(*[F.struct(F.lit(k).cast("int").alias("k"),
-                               F.col(f"c{k}").cast("double").alias("cost"))
-                      for k, _ in fitted])
-    return points.agg(*cols).select(F.inline(per_k))
+    models = [(k, c) for k, c in fitted if k > 1 and c.centres]
+    partials = points.select("features").mapInArrow(
+        kernels.partial_stats([np.array(c.centres) for _, c in models], width),
+        kernels.stats_schema(width))
+    per_model = partials.groupBy("model").agg(F.sum("cost").alias("cost"))
+    index = points.sparkSession.createDataFrame([(m, k) for m, (k, _) in enumerate(models)],
+                                                "model int, k int")
+    costs = per_model.join(F.broadcast(index), "model").select("k", "cost")
+    if any(k == 1 for k, _ in fitted):
+        one = points.agg(single_cluster_cost(points, width).alias("cost")).select(
+            F.lit(1).alias("k"), "cost")
+        costs = one.unionByName(costs)
+    return costs.select(F.col("k").cast("int"), F.col("cost").cast("double"))

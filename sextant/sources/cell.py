@@ -4,6 +4,11 @@ Log lines read ``phone,time,station_id,flag``. A line is valid when, after split
 and dropping trailing empty fields, it has at least four fields, the time is a base-10 64-bit
 integer and the flag a base-10 32-bit integer; surplus fields are ignored. Station lines read
 ``station_id,lon,lat[,more]`` and need three fields; coordinates stay text.
+
+A landing id names one line and its redelivered copies are identical rows, so one row per id
+is kept with ``distinct()`` over the narrow projected columns (``line_id`` included): a hash
+aggregate with no per-row buffers, whose shuffle is on the uniform landing id and which reuses
+an existing hash partitioning on ``line_id`` (see :func:`sextant.plans.partitioning.spread`).
 """
 
 from __future__ import annotations
@@ -51,8 +56,7 @@ def load_cell_log(lines: DataFrame) -> DataFrame:
     Output: ``line_id, file_name, phone, t, station_id, flag``.
     """
     parsed = parse_cell_log(lines).where(F.col("reason").isNull())
-    return (parsed.select("line_id", "file_name", "phone", "t", "station_id", "flag")
-                  .dropDuplicates(["line_id"]))
+    return parsed.select("line_id", "file_name", "phone", "t", "station_id", "flag").distinct()
 
 
 def cell_log_quarantine(lines: DataFrame) -> DataFrame:
@@ -61,8 +65,7 @@ def cell_log_quarantine(lines: DataFrame) -> DataFrame:
     Output: ``line_id, file_name, value, reason``.
     """
     parsed = parse_cell_log(lines).where(F.col("reason").isNotNull())
-    return (parsed.select("line_id", "file_name", "value", "reason")
-                  .dropDuplicates(["line_id"]))
+    return parsed.select("line_id", "file_name", "value", "reason").distinct()
 
 
 def cell_events(lines: DataFrame, with_flag: bool = False, with_day: bool = False,
@@ -89,7 +92,7 @@ def cell_events(lines: DataFrame, with_flag: bool = False, with_day: bool = Fals
         out.append(F.col("day"))
     events = base.select(*out)
     if dedupe:
-        events = events.dropDuplicates(["line_id"])
+        events = events.distinct()
     return events
 
 

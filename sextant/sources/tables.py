@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sextant.plans.partitioning import spread
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of the landed Parquet table ``name`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, key: str | None = None,
+               spread_rows: bool = True) -> DataFrame:
     """Read the landed Parquet table ``name`` from ``data_dir``.
 
     Reading is lazy: column pruning and filters of the calling job reach the Parquet scan.
+    With ``spread_rows`` a thinly split scan is redistributed over the cluster (hash
+    partitioned on ``key`` when given; see :func:`sextant.plans.partitioning.spread`).
     """
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df, key) if spread_rows else df
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -34,8 +40,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Keep one copy per ``line_id``; rows without a landing id are all kept.
 
-    Copies under one id are identical, so any copy may stay. This is a hash aggregate with a
-    map-side partial step, shuffled on the (uniform) landing id.
+    Copies under one id are identical rows, so ``distinct()`` over ``(line_id, value)`` keeps
+    exactly one: a hash aggregate with a map-side partial step, shuffled on the uniform
+    landing id (or reusing a hash partitioning on it).
     """
-    with_id = lines.where(F.col("line_id").isNotNull()).dropDuplicates(["line_id"])
+    with_id = lines.where(F.col("line_id").isNotNull()).distinct()
     return with_id.unionByName(lines.where(F.col("line_id").isNull()))
