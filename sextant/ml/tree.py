@@ -4,6 +4,11 @@ Trees are ``pyspark.ml`` decision trees over continuous features. The class coun
 through label metadata rather than inferred from the labels present, so a class missing from
 the training rows still exists in the model. Training rows are persisted once per fit set;
 grid fits run concurrently from a thread pool (each fit is a sequence of distributed jobs).
+
+Deep trees (depth 20 has thousands of nodes) are fitted with node ids cached per row, so a
+level does not re-walk the tree for every row, with node-id lineage checkpointed every ten
+levels to the shared checkpoint folder. The per-pass histogram budget stays at the estimator
+default, since concurrent grid fits share one executor heap.
 """
 
 from __future__ import annotations
@@ -19,6 +24,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sextant.plans.partitioning import spread
+from sextant.plans.workspace import enable_checkpoints
+
 SEED = 11
 IMPURITY = "gini"
 MAX_DEPTH = 4
@@ -27,14 +35,14 @@ MAX_BINS = 100
 GRID_IMPURITIES = ("gini", "entropy")
 GRID_DEPTHS = (1, 20)
 GRID_BINS = (10, 300)
-GRID_PARALLELISM = 8
+GRID_PARALLELISM = 4
 
 
 def as_training(rows: DataFrame, classes: int) -> DataFrame:
     """``line_id, label`` (with nominal metadata of ``classes`` values), ``features`` vector."""
     meta = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-    return rows.select("line_id", F.col("label").alias("label", metadata=meta),
-                       array_to_vector("features").alias("features"))
+    return spread(rows).select("line_id", F.col("label").alias("label", metadata=meta),
+                               array_to_vector("features").alias("features"))
 
 
 @dataclass(frozen=True)
@@ -47,8 +55,10 @@ class TreeSettings:
 def fit(train: DataFrame, settings: TreeSettings, seed: int = SEED
         ) -> DecisionTreeClassificationModel:
     """Fit one tree on rows prepared by :func:`as_training`."""
+    enable_checkpoints(train.sparkSession)
     est = DecisionTreeClassifier(impurity=settings.impurity, maxDepth=settings.max_depth,
-                                 maxBins=settings.max_bins, seed=seed)
+                                 maxBins=settings.max_bins, seed=seed, cacheNodeIds=True,
+                                 checkpointInterval=10)
     return est.fit(train)
 
 

@@ -17,9 +17,13 @@ from sextant.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", app_name="sextant-tests", shuffle_partitions=8)
-    session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="sextant-ckpt-"))
+        # The checkpoint folder is a static setting: give the session one at start-up.
+        session.stop()
+        session = build_session("local[8]", app_name="sextant-tests", shuffle_partitions=8,
+                                conf={"spark.checkpoint.dir":
+                                      tempfile.mkdtemp(prefix="sextant-ckpt-")})
+    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
