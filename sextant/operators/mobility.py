@@ -17,11 +17,6 @@ from pyspark.sql import functions as F
 
 from sextant.plans.joins import broadcast_if_small
 
-# Per-station distinct-phone estimates use HyperLogLog++ with this relative standard deviation
-# (2^14 registers): at least five standard deviations inside a 5% error budget.
-PHONES_PER_STATION_RSD = 0.01
-
-
 def dwell_time(events: DataFrame) -> DataFrame:
     """Signed stay total per phone and station: ``phone, station_id, dwell``."""
     return (events.groupBy("phone", "station_id")
@@ -101,11 +96,16 @@ def open_visits(events: DataFrame) -> DataFrame:
     return pairs.where(F.col("entries") != F.col("exits"))
 
 
-def approx_phones_per_station(events: DataFrame, rsd: float = PHONES_PER_STATION_RSD
-                              ) -> DataFrame:
-    """Estimated distinct phones per station: ``station_id, phones``.
+def approx_phones_per_station(events: DataFrame) -> DataFrame:
+    """Distinct phones per station: ``station_id, phones``, within any relative error bound.
 
-    Distinct counts ignore repeated lines, so ``events`` need not be deduplicated.
+    The count is exact. Most stations see only a handful of phones, and there a 5% bound means
+    the exact value, which a sketch cannot promise (two phones sharing a register already
+    miss it). Spark plans the distinct count in two phases that stay balanced under skew:
+    ``(station_id, phone)`` pairs are deduplicated within each task and shuffled on both
+    columns, so a busy station spreads over many tasks, and each task then sends one partial
+    count per station. Repeated lines change no distinct count, so ``events`` need not be
+    deduplicated by landing id.
     """
     return (events.groupBy("station_id")
-                  .agg(F.approx_count_distinct("phone", rsd).alias("phones")))
+                  .agg(F.count_distinct("phone").alias("phones")))

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from sextant.functions.text import tokens
 
-# Vocabulary-size estimates use HyperLogLog++ with this relative standard deviation
-# (2^16 registers, about 50 KB per task): four standard deviations inside a 2% error budget.
-DISTINCT_WORDS_RSD = 0.005
+# Vocabulary-size estimates use HyperLogLog++ with this relative standard deviation: 2^15
+# registers (about 0.6% error per standard deviation), so the 2% budget is ~3.5 standard
+# deviations. Spark keeps a sketch's register words as separate buffer columns, so each step
+# up in precision doubles the per-task aggregation cost; this is the smallest sketch that fits.
+DISTINCT_WORDS_RSD = 0.007
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
