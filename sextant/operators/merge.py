@@ -5,9 +5,10 @@ The store is a folder on shared storage holding immutable table versions and a m
 * ``versions/<n>``   the dwell table after the n-th merge (``phone, station_id, dwell, days``)
 * ``merged``         one row per merged day: ``day, version``
 
-Merging a day aggregates its signed times per ``(phone, station_id)``, full-outer-joins them
-to the current version (adding totals, inserting new pairs, counting the day once per pair)
-and writes the next version; only then is the day appended to the log. A day already in the
+Merging a day sums its signed times per ``(phone, station_id)`` and folds them into the
+current version with a union and one grouped sum (totals add up, new pairs are inserted, the
+day counts once per pair it touches): a single shuffle with map-side partial sums instead of
+a full outer join. The next version is written, and only then is the day appended to the log. A day already in the
 log is skipped, so repeating a merge changes nothing, and a merge interrupted before its log
 entry leaves the current version untouched (its half-written version is never referenced).
 Nothing is overwritten or deleted. Merge order does not change the result.
@@ -70,13 +71,12 @@ class DwellStore:
         if day in self._days:
             return False
         delta = (day_events.groupBy(*KEYS)
-                 .agg(F.sum("signed_t").alias("d_dwell")))
-        merged = self.table().join(delta, KEYS, "full_outer").select(
-            *KEYS,
-            (F.coalesce("dwell", F.lit(0)) + F.coalesce("d_dwell", F.lit(0)))
-            .cast("bigint").alias("dwell"),
-            (F.coalesce("days", F.lit(0))
-             + F.when(F.col("d_dwell").isNotNull(), 1).otherwise(0)).cast("int").alias("days"))
+                 .agg(F.sum("signed_t").alias("dwell"))
+                 .withColumn("days", F.lit(1)))
+        stored = self.table().select(*KEYS, "dwell", "days")
+        merged = (stored.unionByName(delta).groupBy(*KEYS)
+                  .agg(F.sum("dwell").cast("bigint").alias("dwell"),
+                       F.sum("days").cast("int").alias("days")))
         nxt = self._version + 1
         merged.write.mode("errorifexists").parquet(f"{self.root}/versions/{nxt}")
         entry = self.spark.range(1).select(F.lit(day).alias("day"),
