@@ -97,7 +97,7 @@ def load_connection_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per traffic label, valid or not: ``label, count``, most frequent first."""
-    lines = read_table(spark, data_dir, "connection_records")
+    lines = read_table(spark, data_dir, "connection_records", spread_rows=False)
     labels = lines.select(vectors.connection_label(F.col("value")).alias("label"))
     return (labels.groupBy("label").agg(F.count(F.lit(1)).alias("count"))
                   .orderBy(F.desc("count"), F.asc("label")))

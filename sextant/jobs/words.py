@@ -48,9 +48,11 @@ def run_word_count(spark: SparkSession, input_path: str, output_dir: str) -> Dat
     twice. Returns ``word, count`` in the written order.
     """
     enable_checkpoints(spark)
-    keyed = input_path.rstrip("/").endswith(".parquet")
-    lines = spread(read_lines(spark, input_path), "line_id" if keyed else None)
-    counts = ops.word_count(distinct_lines(lines)).checkpoint()
+    if input_path.rstrip("/").endswith(".parquet"):
+        lines = distinct_lines(spread(read_lines(spark, input_path), "line_id"))
+    else:
+        lines = spread(read_lines(spark, input_path))
+    counts = ops.word_count(lines).checkpoint()
     ops.render_counts(counts).write.mode("errorifexists").text(output_dir)
     return ops.by_frequency(counts)
 

@@ -38,11 +38,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Keep one copy per ``line_id``; rows without a landing id are all kept.
+    """Keep one copy per ``line_id`` of a landed table.
 
     Copies under one id are identical rows, so ``distinct()`` over ``(line_id, value)`` keeps
     exactly one: a hash aggregate with a map-side partial step, shuffled on the uniform
-    landing id (or reusing a hash partitioning on it).
+    landing id (or reusing a hash partitioning on it). Lines read from plain text files have
+    no landing id and are not passed through here: each physical line counts.
     """
-    with_id = lines.where(F.col("line_id").isNotNull()).distinct()
-    return with_id.unionByName(lines.where(F.col("line_id").isNull()))
+    return lines.select("line_id", "value").distinct()
