@@ -46,6 +46,11 @@ def load_cell_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return cell.load_cell_sites(_sites(spark, data_dir))
 
 
+def cell_sites_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station lines that cannot be loaded (fewer than three fields): ``line_id, value, reason``."""
+    return cell.cell_sites_quarantine(_sites(spark, data_dir))
+
+
 def dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed stay total per phone and station: ``phone, station_id, dwell``."""
     return _dwell(spark, data_dir)
@@ -214,6 +219,9 @@ FROM log_typed WHERE n < 4 OR t IS NULL OR flag IS NULL"""
 LOAD_CELL_SITES_SQL = f"""WITH {_SITES_CTE}
 SELECT line_id, station_id, lon, lat FROM sites"""
 
+CELL_SITES_QUARANTINE_SQL = f"""WITH {_SITES_CTE}
+SELECT line_id, value, 'short' AS reason FROM site_split WHERE len(f) < 3"""
+
 DWELL_TIME_SQL = f"""WITH {_LOG_CTE}
 SELECT phone, station_id, dwell FROM dwell"""
 

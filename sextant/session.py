@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job here assumes: UTC wall clock, adaptive execution (runtime coalescing of
-# shuffle partitions, skew-join splitting, runtime broadcast decisions) and no web UI.
+# shuffle partitions, skew-join splitting, runtime broadcast decisions), no web UI, and
+# streaming state kept in RocksDB (on local disk, snapshotted to the checkpoint) rather than
+# on the JVM heap, since deduplication and running-count state grow with the data. A stream's
+# checkpoint remembers its state store, so a query keeps the provider it started with.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,6 +132,16 @@ def test_sweep_costs(spark, sf001, scratch):
     assert all(c <= costs[1] * (1 + 1e-12) for c in costs.values())
 
 
+def test_every_swept_model_is_a_fixed_point(spark, sf001):
+    points = clustering.load_connection_features(spark, sf001).select("features")
+    fitted = kmeans.fit_many(points, list(range(2, 31)))
+    models = [np.array(fitted[k].centres) for k in range(2, 31)]
+    for row in kmeans._stats(points, models, 14):
+        centre = models[row["model"]][row["cluster"]]
+        mean = np.array([row[f"s{j}"] for j in range(14)]) / row["n"]
+        assert np.max(np.abs(mean - centre)) <= 1e-4
+
+
 def test_metrics_with_a_never_predicted_class(spark):
     scored = spark.createDataFrame([(0.0, 0.0), (0.0, 0.0), (0.0, 1.0), (1.0, 1.0), (1.0, 2.0)],
                                    "prediction double, label double")

@@ -14,6 +14,7 @@ CASES = [
     (mobility, "load_cell_log", mobility.LOAD_CELL_LOG_SQL),
     (mobility, "cell_log_quarantine", mobility.CELL_LOG_QUARANTINE_SQL),
     (mobility, "load_cell_sites", mobility.LOAD_CELL_SITES_SQL),
+    (mobility, "cell_sites_quarantine", mobility.CELL_SITES_QUARANTINE_SQL),
     (mobility, "dwell_time", mobility.DWELL_TIME_SQL),
     (mobility, "top_station", mobility.TOP_STATION_SQL),
     (mobility, "top_stations_per_phone", mobility.TOP_STATIONS_PER_PHONE_SQL),
