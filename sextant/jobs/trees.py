@@ -1,7 +1,7 @@
 """Decision-tree jobs over the landed ``cover_rows`` table (12 terrain features, class 1..7).
 
 Rows are split 80/10/10 into training, validation and an unused test part by the seeded md5
-position of their landing id. The reference model is a 7-class gini tree of depth 4 with 100
+position of their landing id. The main model is a 7-class gini tree of depth 4 with 100
 bins; the tuning report fits eight trees over impurity, depth and bins.
 """
 
@@ -47,7 +47,7 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shape of the fitted reference tree.
+    """Shape of the fitted main tree.
 
     One row: ``impurity, max_depth, max_bins, depth, num_nodes, num_classes, train_rows``.
     """
@@ -111,7 +111,7 @@ def tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_decision_tree(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
-    """Quarantine, split, fit the reference tree, write its overall and per-class metrics
+    """Quarantine, split, fit the main tree, write its overall and per-class metrics
     and the grid ranking. Returns per-class ``class, precision, recall``."""
     lines = spread(spark.read.parquet(lines_path))
     parsed = vectors.parse_label_last(F.col("value"), vectors.COVER_WIDTH,
