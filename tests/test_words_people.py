@@ -42,6 +42,15 @@ def test_word_count_job_writes_sorted_text_and_refuses_existing_folder(spark, sf
         words.run_word_count(spark, f"{sf001}/text_lines.parquet", out)
 
 
+def test_word_count_job_on_a_text_folder_counts_every_line(spark, scratch):
+    folder = f"{scratch}/text"
+    with open(f"{scratch}/part.txt", "w", encoding="utf-8") as fh:
+        fh.write("a b a\na b a\n\n  c\n")
+    spark.read.text(f"{scratch}/part.txt").write.text(folder)
+    rows = words.run_word_count(spark, folder, f"{scratch}/out").collect()
+    assert [(r["word"], r["count"]) for r in rows] == [("a", 4), ("", 3), ("b", 2), ("c", 1)]
+
+
 def test_approx_distinct_words_within_two_percent(spark, any_data):
     est = words.approx_distinct_words(spark, any_data).first()["words"]
     _, exact = oracle.duck_rows(any_data, "WITH " + words._TOKENS_CTE.strip() +
