@@ -1,9 +1,9 @@
 """Streaming jobs over the landed ``text_lines`` and ``cell_log`` tables read as file streams.
 
 Each function starts its query with a fresh output folder (checkpoint and results) under the
-shared checkpoint root, drains everything available, and returns the result table. The
-``start_*`` functions in :mod:`sextant.streaming` run the same queries as long-lived services
-on a five-second trigger.
+shared checkpoint root, on the service's five-second micro-batch trigger, lets it process
+everything landed so far, stops it and returns the result table. The ``start_*`` functions in
+:mod:`sextant.streaming` run the same queries as long-lived services.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def stream_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct text line once: ``line_id, feed, received_at, value``."""
     out = work_dir(spark, "stream_lines")
     lines = core.table_stream(spark, data_dir, "text_lines")
-    core.run_until_drained(swords.start_line_stream(lines, out, core.DRAIN_TRIGGER))
+    core.run_until_caught_up(swords.start_line_stream(lines, out, core.SERVICE_TRIGGER))
     return spark.read.parquet(f"{out}/lines").select("line_id", "feed", "received_at", "value")
 
 
@@ -31,7 +31,7 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts over the text stream: ``word, count``."""
     out = work_dir(spark, "stream_word_count")
     lines = core.table_stream(spark, data_dir, "text_lines")
-    core.run_until_drained(swords.start_word_count(lines, out))
+    core.run_until_caught_up(swords.start_word_count(lines, out, core.SERVICE_TRIGGER))
     return swords.current_counts(spark, out)
 
 
@@ -40,7 +40,7 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "stream_restart")
     for _ in range(2):
         lines = core.table_stream(spark, data_dir, "text_lines")
-        core.run_until_drained(swords.start_word_count(lines, out))
+        core.run_until_caught_up(swords.start_word_count(lines, out, core.SERVICE_TRIGGER))
     return swords.current_counts(spark, out)
 
 
@@ -48,8 +48,8 @@ def stream_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word-count service drained once: the last emitted complete state."""
     out = work_dir(spark, "stream_word_count_service")
     lines = core.table_stream(spark, data_dir, "text_lines")
-    core.run_until_drained(
-        swords.start_word_count_service(lines, out, trigger=core.DRAIN_TRIGGER))
+    core.run_until_caught_up(
+        swords.start_word_count_service(lines, out, trigger=core.SERVICE_TRIGGER))
     return swords.latest_emitted_counts(spark, out)
 
 
@@ -57,7 +57,7 @@ def stream_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running dwell totals over the phone-log stream: ``phone, station_id, dwell``."""
     out = work_dir(spark, "stream_dwell_time")
     log = core.table_stream(spark, data_dir, "cell_log")
-    core.run_until_drained(sdwell.start_dwell(log, out))
+    core.run_until_caught_up(sdwell.start_dwell(log, out, core.SERVICE_TRIGGER))
     return sdwell.current_dwell(spark, out)
 
 
@@ -66,7 +66,7 @@ def stream_longest_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "stream_longest_stay")
     log = core.table_stream(spark, data_dir, "cell_log")
     sites = cell.load_cell_sites(read_table(spark, data_dir, "cell_sites"))
-    core.run_until_drained(sdwell.start_longest_stay(log, sites, out))
+    core.run_until_caught_up(sdwell.start_longest_stay(log, sites, out, core.SERVICE_TRIGGER))
     return sdwell.current_longest_stay(spark, out)
 
 

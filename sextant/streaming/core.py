@@ -126,6 +126,17 @@ def read_latest_snapshot(spark: SparkSession, out_dir: str, keys: Sequence[str],
     return latest.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def run_until_caught_up(query: StreamingQuery) -> None:
+    """Let a running query process everything available now, then stop it; re-raise errors."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    err = query.exception()
+    if err is not None:
+        raise err
+
+
 def run_until_drained(query: StreamingQuery) -> None:
     """Wait for a query started with :data:`DRAIN_TRIGGER` to finish; re-raise its error."""
     query.awaitTermination()
