@@ -76,35 +76,25 @@ def run_longest_stay(spark: SparkSession, log_path: str, sites_path: str,
                      out_dir: str) -> DataFrame:
     """The longest-stay job with its outputs written under ``out_dir``.
 
-    Writes ``cell_log`` (typed, one row per landing id, partitioned by ``status``:
-    ``valid`` rows carry the parsed fields, ``quarantine`` rows the text and reason),
-    ``cell_sites`` (likewise) and ``result`` (``phone, dwell, station_id, lon, lat``).
-    The raw log is scanned and deduplicated once; later stages read the written table with
-    partition pruning. Returns the written result.
+    Writes ``log_quarantine`` (``line_id, file_name, value, reason``, one row per failing
+    landing id), ``site_quarantine`` (``line_id, value, reason``), ``sites`` (the typed
+    station table) and ``result`` (``phone, dwell, station_id, lon, lat``), and returns the
+    written result. The log is read twice, once filtered to the few failing lines and once
+    for the result, rather than written out typed in between: a second scan of the raw log
+    costs less than writing and re-reading a typed copy of it.
     """
     log = spread(spark.read.parquet(log_path), "line_id")
-    parsed = cell.parse_cell_log(log)
-    ok = F.col("reason").isNull()
-    staged = (parsed.select(
-        "line_id", "file_name",
-        F.when(~ok, F.col("value")).alias("value"),
-        "phone", "station_id",
-        F.when(F.col("flag") == 1, -F.col("t")).otherwise(F.col("t")).alias("signed_t"),
-        "reason",
-        F.when(ok, F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"))
-        .distinct())
-    staged.write.mode("errorifexists").partitionBy("status").parquet(f"{out_dir}/cell_log")
-
-    sites = cell.parse_cell_sites(spark.read.parquet(sites_path)).withColumn(
-        "status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine"))
-    sites.write.mode("errorifexists").partitionBy("status").parquet(f"{out_dir}/cell_sites")
-
-    events = spark.read.parquet(f"{out_dir}/cell_log").where(F.col("status") == "valid")
-    valid_sites = (spark.read.parquet(f"{out_dir}/cell_sites")
-                        .where(F.col("status") == "valid"))
-    top = ops.top_station(ops.dwell_time(events))
-    result = ops.longest_stay(top, valid_sites)
-    result.write.mode("errorifexists").parquet(f"{out_dir}/result")
+    cell.cell_log_quarantine(log).write.mode("errorifexists").parquet(
+        f"{out_dir}/log_quarantine")
+
+    site_lines = spark.read.parquet(sites_path)
+    cell.cell_sites_quarantine(site_lines).write.mode("errorifexists").parquet(
+        f"{out_dir}/site_quarantine")
+    cell.load_cell_sites(site_lines).write.mode("errorifexists").parquet(f"{out_dir}/sites")
+    sites = spark.read.parquet(f"{out_dir}/sites")
+
+    top = ops.top_station(ops.dwell_time(cell.cell_events(log)))
+    ops.longest_stay(top, sites).write.mode("errorifexists").parquet(f"{out_dir}/result")
     return spark.read.parquet(f"{out_dir}/result")
 
 

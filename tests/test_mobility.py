@@ -121,3 +121,15 @@ def test_site_table_is_broadcast_after_size_check(spark, sf001):
     df = mobility.longest_stay(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" in plan
+
+
+def test_longest_stay_job_writes_quarantines_and_result(spark, odd, scratch):
+    result = mobility.run_longest_stay(spark, f"{odd}/cell_log.parquet",
+                                       f"{odd}/cell_sites.parquet", scratch)
+    assert result.count() == mobility.longest_stay(spark, odd).count()
+    _, bad_log = oracle.duck_rows(odd, mobility.CELL_LOG_QUARANTINE_SQL)
+    assert spark.read.parquet(f"{scratch}/log_quarantine").count() == len(bad_log)
+    _, bad_sites = oracle.duck_rows(odd, mobility.CELL_SITES_QUARANTINE_SQL)
+    assert spark.read.parquet(f"{scratch}/site_quarantine").count() == len(bad_sites)
+    _, sites = oracle.duck_rows(odd, mobility.LOAD_CELL_SITES_SQL)
+    assert spark.read.parquet(f"{scratch}/sites").count() == len(sites)
