@@ -172,8 +172,15 @@ def _width(points: DataFrame) -> int:
 
 def fit_many(points: DataFrame, ks: Sequence[int], max_iter: int = MAX_ITER,
              seed: int = SEED, restarts: int = RESTARTS) -> dict[int, Centres]:
-    """Fit one model per k in ``ks`` with shared passes over ``points``."""
-    data = points.select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit one model per k in ``ks`` with shared passes over ``points``.
+
+    The points are read once per pass, so they are persisted for the fit unless the caller
+    has already persisted them.
+    """
+    owned = points.storageLevel == StorageLevel.NONE
+    data = points.select("features")
+    if owned:
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         shape = data.agg(F.count(F.lit(1)).alias("n"),
                          F.max(F.size("features")).alias("w")).first()
@@ -215,7 +222,8 @@ def fit_many(points: DataFrame, ks: Sequence[int], max_iter: int = MAX_ITER,
             out[k] = Centres(k, sorted([float(v) for v in c] for c in unique))
         return out
     finally:
-        data.unpersist()
+        if owned:
+            data.unpersist()
 
 
 def fit(points: DataFrame, k: int, max_iter: int = MAX_ITER, seed: int = SEED) -> Centres:

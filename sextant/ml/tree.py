@@ -76,10 +76,13 @@ def grid(impurities: Sequence[str] = GRID_IMPURITIES, depths: Sequence[int] = GR
 
 def fit_many(train: DataFrame, settings: Sequence[TreeSettings], seed: int = SEED,
              parallelism: int = GRID_PARALLELISM) -> list[DecisionTreeClassificationModel]:
-    """Fit one tree per setting on a persisted copy of ``train``, concurrently."""
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit one tree per setting, concurrently, on ``train`` persisted once for all of them
+    (unless the caller already persisted it)."""
+    owned = train.storageLevel == StorageLevel.NONE
+    cached = train.persist(StorageLevel.MEMORY_AND_DISK) if owned else train
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             return list(pool.map(lambda s: fit(cached, s, seed), settings))
     finally:
-        cached.unpersist()
+        if owned:
+            cached.unpersist()
