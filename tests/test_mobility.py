@@ -133,3 +133,19 @@ def test_longest_stay_job_writes_quarantines_and_result(spark, odd, scratch):
     assert spark.read.parquet(f"{scratch}/site_quarantine").count() == len(bad_sites)
     _, sites = oracle.duck_rows(odd, mobility.LOAD_CELL_SITES_SQL)
     assert spark.read.parquet(f"{scratch}/sites").count() == len(sites)
+
+
+def test_a_third_of_rows_copies_of_one_log_line(spark):
+    # One log line landed 2000 times among 4000 other lines; its time counts once.
+    lines = ["hot,100,A,0"] * 2000
+    log = spark.createDataFrame(
+        [(0, "f", v) for v in lines] + [(i, "f", f"p{i % 9},{i},S{i % 4},{i % 2}")
+                                        for i in range(1, 4001)],
+        "line_id bigint, file_name string, value string").repartition(16)
+    got = {(r["phone"], r["station_id"]): r["dwell"]
+           for r in ops.dwell_time(cell.cell_events(log)).collect()}
+    want: dict[tuple[str, str], int] = {("hot", "A"): 100}
+    for i in range(1, 4001):
+        key = (f"p{i % 9}", f"S{i % 4}")
+        want[key] = want.get(key, 0) + (-i if i % 2 == 1 else i)
+    assert got == want

@@ -15,6 +15,7 @@ from sextant.operators import people as people_ops
 from sextant.operators import words as word_ops
 from sextant.plans.ordering import with_position
 from sextant.sources import people as people_src
+from sextant.sources.tables import distinct_lines
 
 
 def _lines(spark, values):
@@ -105,3 +106,14 @@ def test_positions_match_brute_force(spark, rows_per_bucket):
     got = {r["line_id"]: r["position"] for r in
            with_position(df, "line_id", rows_per_bucket=rows_per_bucket).collect()}
     assert got == {v: i for i, v in enumerate(sorted(ids))}
+
+
+def test_a_third_of_rows_copies_of_one_line(spark):
+    # One redelivered line makes up a third of the rows; it must count once.
+    rows = [(0, "hot hot word")] * 3000 + [(i, f"w{i % 7} word") for i in range(1, 6001)]
+    lines = spark.createDataFrame(rows, "line_id bigint, value string").repartition(16)
+    counts = dict(word_ops.word_count(distinct_lines(lines)).collect())
+    want: dict[str, int] = {"hot": 2, "word": 6001}
+    for i in range(1, 6001):
+        want[f"w{i % 7}"] = want.get(f"w{i % 7}", 0) + 1
+    assert counts == want
