@@ -12,10 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Base-10 integer: one optional sign, then digits only (no spaces, decimal point or exponent).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Patterns end in \z, not $: Java's $ also matches before a final line break, and the cast
+# that follows would trim that break away.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Finite decimal literal: optional sign, digits with an optional fraction (or a bare fraction),
 # optional exponent. NaN, infinity, hex, type suffixes and spaces are rejected.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _POS_INF = float("inf")
 

@@ -25,6 +25,11 @@ LOG_REASONS = ("short", "bad_time", "bad_flag")
 SITE_REASONS = ("short",)
 
 _DAY_PATTERN = r"pings_([0-9]{8})_"
+# A valid log line in one test: four comma fields (more may follow), the second and fourth
+# base-10 integers. Equivalent to the field-by-field checks of reason_expr for valid lines
+# (a valid flag is never empty, so dropping trailing empty fields cannot shorten such a line)
+# and about twice as fast as splitting the line for every check.
+VALID_LOG_LINE = r"(?s)^[^,]*,[+-]?[0-9]+,[^,]*,[+-]?[0-9]+(,.*)?\z"
 
 
 def parse_cell_log(lines: DataFrame) -> DataFrame:
@@ -75,14 +80,15 @@ def cell_events(lines: DataFrame, with_flag: bool = False, with_day: bool = Fals
     ``signed_t`` is minus the time for an entry (flag 1) and plus the time for any other flag.
     ``with_day`` adds ``day``, the arrival date ``YYYYMMDD`` from the collector file name.
     ``dedupe=False`` skips the landing-id shuffle for jobs that only need distinct values.
+    Validity is one pattern test plus the 64/32-bit range checks of the two integers.
     """
-    f = split_fields(F.col("value"), ",")
+    f = F.split(F.col("value"), ",", 5)
     cols = [F.col("line_id"), f.alias("__f")]
     if with_day:
         cols.append(F.regexp_extract("file_name", _DAY_PATTERN, 1).alias("day"))
-    base = lines.select(*cols).where(reason_expr(F.col("__f")).isNull())
-    t = parse_long(field(F.col("__f"), 1))
-    flag = parse_int(field(F.col("__f"), 3))
+    base = lines.where(F.col("value").rlike(VALID_LOG_LINE)).select(*cols)
+    t = field(F.col("__f"), 1).try_cast("bigint")
+    flag = field(F.col("__f"), 3).try_cast("int")
     out = [F.col("line_id"), field(F.col("__f"), 0).alias("phone"),
            field(F.col("__f"), 2).alias("station_id"),
            F.when(flag == 1, -t).otherwise(t).alias("signed_t")]
@@ -90,7 +96,7 @@ def cell_events(lines: DataFrame, with_flag: bool = False, with_day: bool = Fals
         out.append(flag.alias("flag"))
     if with_day:
         out.append(F.col("day"))
-    events = base.select(*out)
+    events = base.where(t.isNotNull() & flag.isNotNull()).select(*out)
     if dedupe:
         events = events.distinct()
     return events

@@ -52,7 +52,7 @@ def test_duck_split_agrees(spark):
     ("5", 5, 5), ("+5", 5, 5), ("-0", 0, 0), ("007", 7, 7), (" 1", None, None),
     ("1.0", None, None), ("2147483648", 2147483648, None),
     ("9223372036854775808", None, None), ("x", None, None), ("", None, None),
-    ("1e3", None, None),
+    ("1e3", None, None), ("1\n", None, None), ("+", None, None),
 ])
 def test_integers(spark, text, long_value, int_value):
     row = spark.createDataFrame([(text,)], "v string").select(

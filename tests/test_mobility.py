@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -149,3 +150,25 @@ def test_a_third_of_rows_copies_of_one_log_line(spark):
         key = (f"p{i % 9}", f"S{i % 4}")
         want[key] = want.get(key, 0) + (-i if i % 2 == 1 else i)
     assert got == want
+
+
+def test_fast_validity_matches_field_checks_on_random_lines(spark):
+    # Random lines over a hostile alphabet: the one-pattern event path and the field-by-field
+    # parse must accept the same lines with the same values.
+    rnd = random.Random(7)
+    alphabet = [",", ",", ",", "1", "0", "9", "+", "-", " ", "\n", "x", ".", "", "12"]
+    values = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 14)))
+              for _ in range(5000)]
+    tokens = ["", "1", "+5", "-0", "007", "1.0", " 1", "x", "1\n", "99999999999"]
+    values += [",".join(rnd.choice(tokens) for _ in range(4)) + rnd.choice(["", ",", ",,", ",5G"])
+               for _ in range(2000)]
+    values += ["p,5,A,1,,,", "p,5,A,1\n", "p,5\n,A,1", ",+5,,-1", "p,99999999999999999999,A,1",
+               "p,5,A,2147483648", "p,5,A,,x", "p,5,A"]
+    log = _log(spark, values)
+    fast = {r["line_id"]: (r["phone"], r["station_id"], r["signed_t"])
+            for r in cell.cell_events(log, dedupe=False).collect()}
+    slow = {r["line_id"]: (r["phone"], r["station_id"],
+                           -r["t"] if r["flag"] == 1 else r["t"])
+            for r in cell.parse_cell_log(log).where(F.col("reason").isNull()).collect()}
+    assert fast == slow
+    assert len(fast) > 200
