@@ -60,8 +60,15 @@ def load_cell_log(lines: DataFrame) -> DataFrame:
 
     Output: ``line_id, file_name, phone, t, station_id, flag``.
     """
-    parsed = parse_cell_log(lines).where(F.col("reason").isNull())
-    return parsed.select("line_id", "file_name", "phone", "t", "station_id", "flag").distinct()
+    f = F.split(F.col("value"), ",", 5)
+    base = (lines.where(F.col("value").rlike(VALID_LOG_LINE))
+                 .select("line_id", "file_name", f.alias("__f")))
+    t = field(F.col("__f"), 1).try_cast("bigint")
+    flag = field(F.col("__f"), 3).try_cast("int")
+    typed = base.select("line_id", "file_name", field(F.col("__f"), 0).alias("phone"),
+                        t.alias("t"), field(F.col("__f"), 2).alias("station_id"),
+                        flag.alias("flag"))
+    return typed.where(F.col("t").isNotNull() & F.col("flag").isNotNull()).distinct()
 
 
 def cell_log_quarantine(lines: DataFrame) -> DataFrame:
