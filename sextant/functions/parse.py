@@ -36,13 +36,3 @@ def parse_double(col: Column) -> Column:
     """Finite double or null; text that overflows to infinity (``1e400``) is null."""
     d = col.try_cast("double")
     return F.when(col.rlike(DECIMAL_PATTERN) & (F.abs(d) < F.lit(_POS_INF)), d)
-
-
-def parse_double_array(fields: Column) -> Column:
-    """Element-wise :func:`parse_double` over an array of text fields."""
-    return F.transform(fields, parse_double)
-
-
-def all_present(values: Column) -> Column:
-    """True when no element of the array is null (an empty array counts as complete)."""
-    return F.coalesce(~F.exists(values, lambda v: v.isNull()), F.lit(False))

@@ -10,11 +10,12 @@ fields dropped (:func:`sextant.functions.text.split_fields`).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sextant.functions.parse import all_present, parse_double, parse_double_array
+from sextant.functions.parse import parse_double
 from sextant.functions.text import field, field_count, split_fields
 
 
@@ -26,31 +27,41 @@ class Parsed:
     reason: Column
 
 
-def _finite_numbers(fields: Column) -> Column:
-    return all_present(parse_double_array(fields))
+def _numbers(fields: Column, indices: list[int]) -> list[Column]:
+    """The fields at ``indices`` parsed as finite doubles (null when not a number).
+
+    Widths are fixed, so each field is its own expression and the whole parse stays in
+    generated code (no higher-order array functions).
+    """
+    return [parse_double(field(fields, i)) for i in indices]
+
+
+def _all_present(values: list[Column]) -> Column:
+    return reduce(lambda a, b: a & b, [v.isNotNull() for v in values])
 
 
 def parse_points(value: Column, dims: int = 3) -> Parsed:
     """``x y z``: exactly ``dims`` space-separated finite numbers."""
     f = split_fields(value, " ")
+    values = _numbers(f, list(range(dims)))
     reason = (F.when(field_count(f) != dims, F.lit("wrong_width"))
-               .when(~_finite_numbers(f), F.lit("not_a_number")))
-    return Parsed(None, parse_double_array(f), reason)
+               .when(~_all_present(values), F.lit("not_a_number")))
+    return Parsed(None, F.array(*values), reason)
 
 
 # Connection records: 18 comma fields; fields 1-3 are text (protocol, service, status) and the
 # last is the traffic label, so features are field 0 and fields 4-16 (0-based).
 CONNECTION_FIELDS = 18
-CONNECTION_TEXT_FIELDS = (1, 2, 3)
+CONNECTION_FEATURES = [0, *range(4, 17)]
 
 
 def parse_connection(value: Column) -> Parsed:
     """Connection CSV: 14 numeric features and the label, kept as written."""
     f = split_fields(value, ",")
-    numeric = F.concat(F.slice(f, 1, 1), F.slice(f, 5, CONNECTION_FIELDS - 5))
+    values = _numbers(f, CONNECTION_FEATURES)
     reason = (F.when(field_count(f) != CONNECTION_FIELDS, F.lit("wrong_width"))
-               .when(~_finite_numbers(numeric), F.lit("not_a_number")))
-    return Parsed(field(f, CONNECTION_FIELDS - 1), parse_double_array(numeric), reason)
+               .when(~_all_present(values), F.lit("not_a_number")))
+    return Parsed(field(f, CONNECTION_FIELDS - 1), F.array(*values), reason)
 
 
 def connection_label(value: Column) -> Column:
@@ -67,26 +78,27 @@ def parse_label_first(value: Column, width: int, non_negative: bool = False) ->
     f = split_fields(value, ",")
     label = parse_double(field(f, 0))
     feats = split_fields(field(f, 1), " ")
-    values = parse_double_array(feats)
+    values = _numbers(feats, list(range(width)))
     reason = (F.when(field_count(f) < 2, F.lit("short"))
                .when(label.isNull(), F.lit("bad_label"))
                .when(field_count(feats) != width, F.lit("wrong_width"))
-               .when(~all_present(values), F.lit("not_a_number")))
+               .when(~_all_present(values), F.lit("not_a_number")))
     if non_negative:
-        reason = reason.when(F.exists(values, lambda v: v < 0), F.lit("negative"))
-    return Parsed(label, values, reason)
+        negative = reduce(lambda a, b: a | b, [v < 0 for v in values])
+        reason = reason.when(negative, F.lit("negative"))
+    return Parsed(label, F.array(*values), reason)
 
 
 def parse_label_last(value: Column, width: int, classes: int) -> Parsed:
     """Numeric CSV of ``width`` features then a class ``1..classes``; label = class - 1."""
     f = split_fields(value, ",")
-    values = parse_double_array(f)
-    cls = F.element_at(values, -1)
+    values = _numbers(f, list(range(width + 1)))
+    cls = values[-1]
     reason = (F.when(field_count(f) != width + 1, F.lit("wrong_width"))
-               .when(~all_present(values), F.lit("not_a_number"))
+               .when(~_all_present(values), F.lit("not_a_number"))
                .when(~cls.isin(*[float(c) for c in range(1, classes + 1)]),
                      F.lit("bad_class")))
-    return Parsed(cls - 1, F.slice(values, 1, width), reason)
+    return Parsed(cls - 1, F.array(*values[:width]), reason)
 
 
 def _split(lines: DataFrame, parsed: Parsed, label_type: str | None):
