@@ -54,11 +54,20 @@ def folder_stream(spark: SparkSession, folder: str, schema: StructType,
 
 
 def start_change_log(df: DataFrame, out_dir: str, trigger: dict | None = None,
-                     name: str | None = None) -> StreamingQuery:
-    """Run aggregation ``df`` in update mode, appending changed rows to ``out_dir/changes``."""
+                     name: str | None = None, compact_every: int = 0,
+                     keys: Sequence[str] = (), schema: StructType | None = None
+                     ) -> StreamingQuery:
+    """Run aggregation ``df`` in update mode, appending changed rows to ``out_dir/changes``.
+
+    With ``compact_every`` > 0 (and the result ``keys`` and ``schema``), every that many
+    batches the current state is also written as a compaction, so readers fold only the
+    changes made since (see :func:`read_current`).
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
               .write.mode("append").partitionBy(BATCH_COL).parquet(f"{out_dir}/changes"))
+        if compact_every and schema is not None and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, out_dir, keys, schema, batch_id)
 
     writer = (df.writeStream.outputMode("update").foreachBatch(write)
                 .option("checkpointLocation", f"{out_dir}/checkpoint")
@@ -77,19 +86,56 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
         raise
 
 
+def _latest_compaction(spark: SparkSession, out_dir: str) -> tuple[DataFrame, int] | None:
+    marks = _read_or_empty(spark, f"{out_dir}/compactions", StructType([]))
+    if marks is None:
+        return None
+    upto = marks.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None
+    return spark.read.parquet(f"{out_dir}/compacted/upto={upto}"), upto
+
+
 def read_current(spark: SparkSession, out_dir: str, keys: Sequence[str],
                  schema: StructType) -> DataFrame:
-    """Newest value per key from a change log; ``schema`` describes the result rows."""
+    """Newest value per key from a change log; ``schema`` describes the result rows.
+
+    Starts from the newest compaction, if any, and folds in the changes after it.
+    """
+    values = [f.name for f in schema.fields if f.name not in keys]
+    parts = []
+    base = _latest_compaction(spark, out_dir)
+    upto = -1
+    if base is not None:
+        state, upto = base
+        parts.append(state.select(*keys, *values, F.lit(upto).cast("long").alias(BATCH_COL)))
     log = _read_or_empty(spark, f"{out_dir}/changes", schema)
-    if log is None:
+    if log is not None:
+        parts.append(log.where(F.col(BATCH_COL) > upto).select(*keys, *values, BATCH_COL))
+    if not parts:
         return spark.createDataFrame([], schema)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    newest = (log.groupBy(*keys)
-                 .agg(F.max_by(F.struct(*values), BATCH_COL).alias("__v")))
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    newest = (merged.groupBy(*keys)
+                    .agg(F.max_by(F.struct(*values), BATCH_COL).alias("__v")))
     return newest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values]) \
                  .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def compact(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: StructType,
+            upto: int) -> None:
+    """Write the state as of batch ``upto`` to ``compacted/upto=<upto>``, then record it.
+
+    The state is written before its mark, so a reader never sees a partial compaction; a
+    replayed batch writes a second copy of the same state next to the first.
+    """
+    state = read_current(spark, out_dir, keys, schema)
+    state.write.mode("append").parquet(f"{out_dir}/compacted/upto={upto}")
+    spark.range(1).select(F.lit(upto).cast("long").alias("upto")) \
+         .write.mode("append").parquet(f"{out_dir}/compactions")
+
+
 def start_snapshots(df: DataFrame, out_dir: str,
                     derive: Callable[[DataFrame], DataFrame] | None = None,
                     trigger: dict | None = None, display_rows: int = 0,

@@ -35,10 +35,16 @@ def running_dwell(log_lines: DataFrame) -> DataFrame:
     return ops.dwell_time(cell.cell_events(log_lines, dedupe=True))
 
 
-def start_dwell(log_lines: DataFrame, out_dir: str, trigger: dict | None = None
-                ) -> StreamingQuery:
-    """Keep running dwell totals in ``out_dir`` (change log and checkpoint)."""
-    return core.start_change_log(running_dwell(log_lines), out_dir, trigger)
+# Batches between compactions of the dwell change log.
+COMPACT_EVERY = 100
+
+
+def start_dwell(log_lines: DataFrame, out_dir: str, trigger: dict | None = None,
+                compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Keep running dwell totals in ``out_dir`` (change log, compactions and checkpoint)."""
+    return core.start_change_log(running_dwell(log_lines), out_dir, trigger,
+                                 compact_every=compact_every, keys=["phone", "station_id"],
+                                 schema=DWELL_SCHEMA)
 
 
 def current_dwell(spark: SparkSession, out_dir: str) -> DataFrame:

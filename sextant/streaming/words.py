@@ -34,10 +34,16 @@ def running_counts(lines: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def start_word_count(lines: DataFrame, out_dir: str, trigger: dict | None = None
-                     ) -> StreamingQuery:
-    """Keep running counts in ``out_dir`` (change log and checkpoint)."""
-    return core.start_change_log(running_counts(lines), out_dir, trigger)
+# Batches between compactions of a running-count change log.
+COMPACT_EVERY = 100
+
+
+def start_word_count(lines: DataFrame, out_dir: str, trigger: dict | None = None,
+                     compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Keep running counts in ``out_dir`` (change log, compactions and checkpoint)."""
+    return core.start_change_log(running_counts(lines), out_dir, trigger,
+                                 compact_every=compact_every, keys=["word"],
+                                 schema=COUNTS_SCHEMA)
 
 
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -60,3 +60,16 @@ def test_service_emits_complete_state(spark, scratch):
     core.run_until_drained(q)
     assert dict(swords.latest_emitted_counts(spark, out).collect()) == \
         {"a": 2, "b": 2, "c": 1}
+
+
+def test_compacted_change_log_reads_the_same(spark, scratch):
+    source, out = f"{scratch}/in", f"{scratch}/out"
+    batches = [[(1, "a b a")], [(2, "b c")], [(3, "c c d")], [(1, "a b a"), (4, "a")]]
+    for rows in batches:
+        _land(spark, source, rows)
+    q = swords.start_word_count(core.folder_stream(spark, source, SCHEMA), out,
+                                compact_every=2)
+    core.run_until_drained(q)
+    assert spark.read.parquet(f"{out}/compactions").count() == 2
+    assert dict(swords.current_counts(spark, out).collect()) == \
+        {"a": 3, "b": 2, "c": 3, "d": 1}
