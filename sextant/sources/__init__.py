@@ -1,0 +1 @@
+"""Loaders that type landed lines and set aside the lines that fail, with a reason."""
