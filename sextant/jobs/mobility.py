@@ -128,6 +128,14 @@ def approx_phones_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_phones_per_station(events)
 
 
+def dwell_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collector-file date: ``day, lines, phones, stations, dwell`` of valid lines.
+
+    Late lines count under the day they arrived, which shows how they shift daily totals.
+    """
+    return ops.arrival_day_summary(cell.cell_events(_log(spark, data_dir), with_day=True))
+
+
 def run_dwell_merge(spark: SparkSession, log_path: str, store_dir: str,
                     staging_dir: str) -> DataFrame:
     """Merge the log into the dwell store at ``store_dir`` one arrival day at a time.
@@ -245,3 +253,9 @@ DWELL_MERGE_SQL = f"""WITH {_LOG_CTE}
 SELECT phone, station_id, CAST(sum(signed_t) AS BIGINT) AS dwell,
        CAST(count(DISTINCT regexp_extract(file_name, 'pings_([0-9]{{8}})_', 1)) AS INTEGER) AS days
 FROM events GROUP BY phone, station_id"""
+
+DWELL_BY_ARRIVAL_DAY_SQL = f"""WITH {_LOG_CTE}
+SELECT regexp_extract(file_name, 'pings_([0-9]{{8}})_', 1) AS day, count(*) AS lines,
+       count(DISTINCT phone) AS phones, count(DISTINCT station_id) AS stations,
+       CAST(sum(signed_t) AS BIGINT) AS dwell
+FROM events GROUP BY 1"""

@@ -109,3 +109,18 @@ def approx_phones_per_station(events: DataFrame) -> DataFrame:
     """
     return (events.groupBy("station_id")
                   .agg(F.count_distinct("phone").alias("phones")))
+
+
+def arrival_day_summary(events: DataFrame) -> DataFrame:
+    """Per arrival day: ``day, lines, phones, stations, dwell``.
+
+    ``events`` carry ``day`` (the collector file's date), one row per landing id. Days are
+    few and each holds a large share of the rows, so every figure is a partial aggregate:
+    sums and counts combine per task, and the two distinct counts are planned in two phases
+    keyed by ``(day, phone)`` and ``(day, station_id)``.
+    """
+    return events.groupBy("day").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("phone").alias("phones"),
+        F.count_distinct("station_id").alias("stations"),
+        F.sum("signed_t").alias("dwell"))
