@@ -53,6 +53,14 @@ def stream_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return swords.latest_emitted_counts(spark, out)
 
 
+def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent words, kept current over the text stream: ``rank, word, count``."""
+    out = work_dir(spark, "stream_top_words")
+    lines = core.table_stream(spark, data_dir, "text_lines")
+    core.run_until_caught_up(swords.start_top_words(lines, out, 10, core.SERVICE_TRIGGER))
+    return swords.latest_top_words(spark, out)
+
+
 def stream_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running dwell totals over the phone-log stream: ``phone, station_id, dwell``."""
     out = work_dir(spark, "stream_dwell_time")
@@ -74,6 +82,7 @@ def stream_longest_stay(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_WORD_COUNT_SQL = words.WORD_COUNT_SQL
 STREAM_RESTART_SQL = words.WORD_COUNT_SQL
 STREAM_WORD_COUNT_JOB_SQL = words.WORD_COUNT_SQL
+STREAM_TOP_WORDS_SQL = words.TOP_WORDS_SQL
 STREAM_DWELL_TIME_SQL = mobility.DWELL_TIME_SQL
 STREAM_LONGEST_STAY_SQL = mobility.LONGEST_STAY_SQL
 STREAM_LINES_SQL = "SELECT DISTINCT line_id, feed, received_at, value FROM text_lines"

@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from sextant.functions.text import tokens
+from sextant.operators import words as word_ops
 from sextant.streaming import core
 
 COUNTS_SCHEMA = StructType([StructField("word", StringType()),
                             StructField("count", LongType())])
+TOP_SCHEMA = StructType([StructField("rank", IntegerType()), StructField("word", StringType()),
+                         StructField("count", LongType())])
 # Rows shown per batch by the word-count service.
 DISPLAY_ROWS = 10
 
@@ -79,3 +82,16 @@ def start_line_stream(lines: DataFrame, out_dir: str, trigger: dict | None = Non
             .option("path", f"{out_dir}/lines")
             .option("checkpointLocation", f"{out_dir}/checkpoint")
             .outputMode("append").trigger(**(trigger or core.SERVICE_TRIGGER)).start())
+
+
+def start_top_words(lines: DataFrame, out_dir: str, n: int = 10,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Keep the ``n`` most frequent words current: a ranked snapshot after every batch."""
+    return core.start_snapshots(running_counts(lines), out_dir,
+                                derive=lambda state: word_ops.top_words(state, n),
+                                trigger=trigger or core.SERVICE_TRIGGER)
+
+
+def latest_top_words(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``rank, word, count`` from the newest snapshot of :func:`start_top_words`."""
+    return core.read_latest_snapshot(spark, out_dir, ["rank"], TOP_SCHEMA)

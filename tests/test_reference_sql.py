@@ -60,6 +60,7 @@ CASES = [
     (streams, "stream_word_count", streams.STREAM_WORD_COUNT_SQL),
     (streams, "stream_restart", streams.STREAM_RESTART_SQL),
     (streams, "stream_word_count_job", streams.STREAM_WORD_COUNT_JOB_SQL),
+    (streams, "stream_top_words", streams.STREAM_TOP_WORDS_SQL),
     (streams, "stream_dwell_time", streams.STREAM_DWELL_TIME_SQL),
     (streams, "stream_longest_stay", streams.STREAM_LONGEST_STAY_SQL),
 ]
