@@ -51,6 +51,23 @@ def cell_sites_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return cell.cell_sites_quarantine(_sites(spark, data_dir))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing log and station lines per reason: ``source, reason, lines, files``.
+
+    ``files`` counts the collector files the failing log lines arrived in (null for the
+    station list, which has none).
+    """
+    log = (cell.cell_log_quarantine(_log(spark, data_dir)).groupBy("reason")
+           .agg(F.count(F.lit(1)).alias("lines"),
+                F.count_distinct("file_name").alias("files"))
+           .select(F.lit("cell_log").alias("source"), "reason", "lines", "files"))
+    sites = (cell.cell_sites_quarantine(_sites(spark, data_dir)).groupBy("reason")
+             .agg(F.count(F.lit(1)).alias("lines"))
+             .select(F.lit("cell_sites").alias("source"), "reason", "lines",
+                     F.lit(None).cast("bigint").alias("files")))
+    return log.unionByName(sites)
+
+
 def dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed stay total per phone and station: ``phone, station_id, dwell``."""
     return _dwell(spark, data_dir)
@@ -259,3 +276,12 @@ SELECT regexp_extract(file_name, 'pings_([0-9]{{8}})_', 1) AS day, count(*) AS l
        count(DISTINCT phone) AS phones, count(DISTINCT station_id) AS stations,
        CAST(sum(signed_t) AS BIGINT) AS dwell
 FROM events GROUP BY 1"""
+
+QUARANTINE_SUMMARY_SQL = f"""WITH {_LOG_CTE}, {_SITES_CTE}
+SELECT 'cell_log' AS source,
+       CASE WHEN n < 4 THEN 'short' WHEN t IS NULL THEN 'bad_time' ELSE 'bad_flag' END AS reason,
+       count(*) AS lines, count(DISTINCT file_name) AS files
+FROM log_typed WHERE n < 4 OR t IS NULL OR flag IS NULL GROUP BY 2
+UNION ALL
+SELECT 'cell_sites' AS source, 'short' AS reason, count(*) AS lines, CAST(NULL AS BIGINT) AS files
+FROM site_split WHERE len(f) < 3 HAVING count(*) > 0"""

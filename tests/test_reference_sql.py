@@ -15,6 +15,7 @@ CASES = [
     (mobility, "cell_log_quarantine", mobility.CELL_LOG_QUARANTINE_SQL),
     (mobility, "load_cell_sites", mobility.LOAD_CELL_SITES_SQL),
     (mobility, "cell_sites_quarantine", mobility.CELL_SITES_QUARANTINE_SQL),
+    (mobility, "quarantine_summary", mobility.QUARANTINE_SUMMARY_SQL),
     (mobility, "dwell_time", mobility.DWELL_TIME_SQL),
     (mobility, "top_station", mobility.TOP_STATION_SQL),
     (mobility, "top_stations_per_phone", mobility.TOP_STATIONS_PER_PHONE_SQL),
