@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Upper bound on ranges, so the cut points and per-range offsets that pass through the driver
+# stay small (at 10^12 rows a range then holds ~10^7 narrow rows, still one task's sort).
+MAX_BUCKETS = 100_000
 
 
 def with_position(df: DataFrame, order_col: str, position_col: str = "position",
@@ -29,7 +32,7 @@ def with_position(df: DataFrame, order_col: str, position_col: str = "position",
     """
     if n is None:
         n = df.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
+    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
     bucket_col = "__bucket"
     if buckets == 1:
         ranged = df.withColumn(bucket_col, F.lit(0))
