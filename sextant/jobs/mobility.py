@@ -153,6 +153,16 @@ def dwell_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.arrival_day_summary(cell.cell_events(_log(spark, data_dir), with_day=True))
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day: ``day, lines, late, max_delay_days`` of valid log lines.
+
+    Late lines count in the day their file arrived (as in the daily merge), so this shows how
+    far such totals drift from event-time days.
+    """
+    events = cell.cell_events(_log(spark, data_dir), with_day=True, with_time=True)
+    return ops.late_arrivals(events)
+
+
 def run_dwell_merge(spark: SparkSession, log_path: str, store_dir: str,
                     staging_dir: str) -> DataFrame:
     """Merge the log into the dwell store at ``store_dir`` one arrival day at a time.
@@ -285,3 +295,16 @@ FROM log_typed WHERE n < 4 OR t IS NULL OR flag IS NULL GROUP BY 2
 UNION ALL
 SELECT 'cell_sites' AS source, 'short' AS reason, count(*) AS lines, CAST(NULL AS BIGINT) AS files
 FROM site_split WHERE len(f) < 3 HAVING count(*) > 0"""
+
+LATE_ARRIVALS_SQL = f"""WITH {_LOG_CTE},
+dated AS (
+  SELECT regexp_extract(file_name, 'pings_([0-9]{{8}})_', 1) AS day,
+         date_diff('day',
+                   CAST(CASE WHEN abs(t) < 253402300800 THEN to_timestamp(t) END AT TIME ZONE 'UTC'
+                        AS DATE),
+                   strptime(regexp_extract(file_name, 'pings_([0-9]{{8}})_', 1), '%Y%m%d')::DATE)
+           AS delay
+  FROM events)
+SELECT day, count(*) AS lines, count(*) FILTER (WHERE delay > 0) AS late,
+       CAST(coalesce(max(delay) FILTER (WHERE delay > 0), 0) AS INTEGER) AS max_delay_days
+FROM dated WHERE day <> '' GROUP BY day"""

@@ -124,3 +124,24 @@ def arrival_day_summary(events: DataFrame) -> DataFrame:
         F.count_distinct("phone").alias("phones"),
         F.count_distinct("station_id").alias("stations"),
         F.sum("signed_t").alias("dwell"))
+
+
+def late_arrivals(events: DataFrame) -> DataFrame:
+    """Per arrival day: ``day, lines, late, max_delay_days``.
+
+    ``events`` carry ``day`` (the collector file's date, ``YYYYMMDD``) and the time ``t`` in
+    epoch seconds. A line is late when its file's date is after the UTC date of its time;
+    ``max_delay_days`` is the largest such gap (0 when no line is late). Times that are not
+    plausible epoch seconds (for instance milliseconds) give a date far from the file's and
+    count as early, not late.
+    """
+    event_day = F.to_date(F.timestamp_seconds(
+        F.when(F.abs(F.col("t")) < F.lit(253402300800), F.col("t"))))
+    arrival = F.to_date(F.col("day"), "yyyyMMdd")
+    delay = F.datediff(arrival, event_day)
+    return (events.where(F.col("day") != "")
+                  .groupBy("day")
+                  .agg(F.count(F.lit(1)).alias("lines"),
+                       F.count(F.when(delay > 0, 1)).alias("late"),
+                       F.coalesce(F.max(F.when(delay > 0, delay)), F.lit(0))
+                        .cast("int").alias("max_delay_days")))

@@ -81,13 +81,13 @@ def cell_log_quarantine(lines: DataFrame) -> DataFrame:
 
 
 def cell_events(lines: DataFrame, with_flag: bool = False, with_day: bool = False,
-                dedupe: bool = True) -> DataFrame:
+                dedupe: bool = True, with_time: bool = False) -> DataFrame:
     """Narrow valid events for aggregation: ``phone, station_id, signed_t`` (+ options).
 
     ``signed_t`` is minus the time for an entry (flag 1) and plus the time for any other flag.
     ``with_day`` adds ``day``, the arrival date ``YYYYMMDD`` from the collector file name.
     ``dedupe=False`` skips the landing-id shuffle for jobs that only need distinct values.
-    Validity is one pattern test plus the 64/32-bit range checks of the two integers.
+    ``with_time`` adds the unsigned time ``t``. Validity is one pattern test plus the 64/32-bit range checks of the two integers.
     """
     f = F.split(F.col("value"), ",", 5)
     cols = [F.col("line_id"), f.alias("__f")]
@@ -103,6 +103,8 @@ def cell_events(lines: DataFrame, with_flag: bool = False, with_day: bool = Fals
         out.append(flag.alias("flag"))
     if with_day:
         out.append(F.col("day"))
+    if with_time:
+        out.append(t.alias("t"))
     events = base.where(t.isNotNull() & flag.isNotNull()).select(*out)
     if dedupe:
         events = events.distinct()

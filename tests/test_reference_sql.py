@@ -26,6 +26,7 @@ CASES = [
     (mobility, "open_visits", mobility.OPEN_VISITS_SQL),
     (mobility, "dwell_merge", mobility.DWELL_MERGE_SQL),
     (mobility, "dwell_by_arrival_day", mobility.DWELL_BY_ARRIVAL_DAY_SQL),
+    (mobility, "late_arrivals", mobility.LATE_ARRIVALS_SQL),
     (words, "tokenize", words.TOKENIZE_SQL),
     (words, "word_count", words.WORD_COUNT_SQL),
     (words, "top_words", words.TOP_WORDS_SQL),
