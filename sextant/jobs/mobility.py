@@ -140,7 +140,7 @@ def open_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_phones_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct phones per station: ``station_id, phones``."""
+    """Distinct phones per station: ``station_id, phones`` (counted exactly; see the operator)."""
     events = cell.cell_events(_log(spark, data_dir), dedupe=False)
     return ops.approx_phones_per_station(events)
 
