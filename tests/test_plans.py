@@ -7,6 +7,7 @@ import re
 import pytest
 
 from sextant.jobs import bayes, mobility, people, regression, trees, words
+from sextant.plans.joins import broadcast_if_small
 from sextant.plans.ordering import with_position
 
 JVM_ONLY = [
@@ -63,3 +64,15 @@ def test_positions_are_numbered_per_range(spark):
     plan = _plan(with_position(df, "line_id", rows_per_bucket=100))
     windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
     assert windows and all(_bracket_groups(line) == 3 for line in windows)
+
+
+def test_broadcast_only_within_the_checked_bound(spark):
+    small = spark.range(5).withColumnRenamed("id", "k")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in _plan(big.join(broadcast_if_small(small, 10), "k"))
+        beyond = _plan(big.join(broadcast_if_small(small, 4), "k"))
+        assert "BroadcastHashJoin" not in beyond and "SortMergeJoin" in beyond
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
