@@ -190,3 +190,14 @@ def test_naive_bayes_job_writes_outputs(spark, sf001, scratch):
         vectors.load_bayes_rows(spark.read.parquet(f"{sf001}/bayes_rows.parquet")).count()
     for part in ("quarantine", "model", "scored"):
         assert spark.read.parquet(f"{scratch}/{part}").count() > 0
+
+
+def test_connection_clusters_output_is_a_fixed_point(spark, sf001, scratch):
+    table = clustering.run_connection_kmeans(
+        spark, f"{sf001}/connection_records.parquet", scratch).orderBy("cluster").collect()
+    points = clustering.load_connection_features(spark, sf001)
+    assert sum(r["size"] for r in table) == points.count()
+    centres = kmeans.Centres(len(table), [list(r["centre"]) for r in table])
+    assert [r["cluster"] for r in table] == list(range(len(table)))
+    assert centres.centres == sorted(centres.centres)
+    _assert_fixed_point(points, centres)
