@@ -8,13 +8,15 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.plans.workspace import work_dir
 from sextant.sources.tables import table_path
 
-CHUNK_CHARS = 1_000_000
+CHUNK_BYTES = 16_000_000
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,16 +39,34 @@ def fold_of(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(1))
 
 
-def chunks(texts: list[str], size: int = CHUNK_CHARS) -> Iterator[tuple[int, list[str]]]:
-    """Consecutive slices of ``texts`` of about ``size`` characters, with their first index."""
-    start = total = 0
-    for i, text in enumerate(texts):
-        total += len(text)
-        if total >= size:
-            yield start, texts[start:i + 1]
-            start, total = i + 1, 0
-    if start < len(texts):
-        yield start, texts[start:]
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive slices of ``texts`` of about ``size`` bytes, with their first index.
+
+    Nulls become empty texts. A longer text is a slice of its own.
+    """
+    texts = pc.fill_null(texts, "")
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + size, "right")))
+        yield start, texts.slice(start, stop - start)
+        start = stop
+
+
+def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words between ASCII white space: the distinct ones, the number of each word of all texts
+    in a row, and each text's count. Texts must not be null."""
+    split = pc.ascii_split_whitespace(texts)
+    counts = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
+    coded = split.flatten().dictionary_encode()
+    words, codes = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
+    blank = np.flatnonzero(words == "")
+    if len(blank):  # white space at an end of a text leaves an empty word
+        is_word = codes != blank[0]
+        counts = per_text(is_word, counts).astype(np.int64)
+        codes = codes[is_word]
+    return words, codes, counts
 
 
 def kept_in_worker(name: str, make: Callable[[], Any]) -> Any:
@@ -91,16 +111,6 @@ class WordMemo(dict):
         return found, self.new
 
 
-def split_words(texts: list[str]) -> tuple[list[str], np.ndarray]:
-    """Whitespace-separated words of all texts in a row, and each text's number of words."""
-    words, counts = [], np.zeros(len(texts), dtype=np.int64)
-    for i, text in enumerate(texts):
-        own = text.split()
-        counts[i] = len(own)
-        words += own
-    return words, counts
-
-
 def per_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sums of per-word ``values`` for each text (zero for a text without words)."""
     ends = np.cumsum(counts)
