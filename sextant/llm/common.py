@@ -116,3 +116,22 @@ def per_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     ends = np.cumsum(counts)
     total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0)])
     return total[ends] - total[ends - counts]
+
+
+def logistic(x: float) -> float:
+    """1 / (1 + exp(-x)) without overflow."""
+    return 1 / (1 + np.exp(-min(max(x, -500.0), 500.0)))
+
+
+def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
+    """Slope and intercept of a one-variable logistic regression, lightly regularised."""
+    centre, spread = float(x.mean()), float(x.std()) or 1.0
+    design = np.stack([(x - centre) / spread, np.ones(len(x))], axis=1)
+    beta = np.zeros(2)
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
+        pull = design.T @ (y - p) - 1e-2 * beta
+        curve = (design * (p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(2)
+        step = np.linalg.solve(curve, pull)
+        beta += step * min(1.0, 5.0 / max(1e-9, float(np.abs(step).max())))
+    return beta[0] / spread, beta[1] - beta[0] * centre / spread
