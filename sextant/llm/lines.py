@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sextant.llm.common import read_documents, saved
 
@@ -128,8 +129,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 [pa.array(texts, pa.string()), pa.array(removed, pa.int64()), *batch.columns[2:]],
                 names=["text", "removed_lines", *batch.schema.names[2:]])
 
-    rest = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in joined.schema[2:])
-    return joined.mapInArrow(cut, "text string, removed_lines long" + rest).select(
+    own = StructType.fromDDL("text string, removed_lines long")
+    return joined.mapInArrow(cut, StructType(own.fields + joined.schema.fields[2:])).select(
         *names, "removed_lines")
 
 

@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sextant.llm.common import (
     WordMemo, chunks, distinct_words, fold_of, fit_logistic, kept_in_worker, logistic,
@@ -175,10 +176,10 @@ def scored_texts(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] =
     types = [pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct(
         [("start", pa.int64()), ("stop", pa.int64()), ("score", pa.float64()),
          ("e_value", pa.float64())]))]
-    chosen = docs.select(F.col("text").cast("string"), *keep)
-    own = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in chosen.schema[1:])
-    return chosen.mapInArrow(scored, own + "words long, best double, score double, passages "
+    chosen = docs.select(F.col("text").cast("string").alias("scored text"), *keep)
+    own = StructType.fromDDL("words long, best double, score double, passages "
                              "array<struct<start:long,stop:long,score:double,e_value:double>>")
+    return chosen.mapInArrow(scored, StructType(chosen.schema.fields[1:] + own.fields))
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = SAMPLE_ROWS) -> ToxicityModel:
@@ -236,8 +237,8 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """``docs`` without the rows whose text scores ``threshold`` or more."""
-    scores = scored_texts(docs, model, tuple(docs.columns))
-    return scores.where(F.col("score") < threshold).select(docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return scored_texts(rows, model, ("row",)).where(F.col("score") < threshold).select("row.*")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
