@@ -37,20 +37,30 @@ DRAIN_TRIGGER = {"availableNow": True}
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the landed table ``name`` from ``data_dir`` (files matching ``name.parquet``)."""
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    return (spark.readStream.schema(schema)
-                 .option("pathGlobFilter", f"{name}.parquet")
-                 .option("maxFilesPerTrigger", max_files_per_trigger)
-                 .parquet(data_dir))
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the landed table ``name`` from ``data_dir``.
+
+    A table is a folder of Parquet files, where new files become new micro-batches, or a single
+    file. All files that have landed go into one batch unless ``max_files_per_trigger`` is set.
+    """
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory():
+        return folder_stream(spark, path, schema, max_files_per_trigger)
+    return (_file_source(spark, schema, max_files_per_trigger)
+            .option("pathGlobFilter", f"{name}.parquet").parquet(data_dir))
 
 
 def folder_stream(spark: SparkSession, folder: str, schema: StructType,
-                  max_files_per_trigger: int = 1) -> DataFrame:
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream every Parquet file that lands in ``folder``."""
-    return (spark.readStream.schema(schema)
-                 .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+    return _file_source(spark, schema, max_files_per_trigger).parquet(folder)
+
+
+def _file_source(spark: SparkSession, schema: StructType, max_files: int | None):
+    source = spark.readStream.schema(schema)
+    return source if max_files is None else source.option("maxFilesPerTrigger", max_files)
 
 
 def start_change_log(df: DataFrame, out_dir: str, trigger: dict | None = None,

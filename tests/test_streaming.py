@@ -67,9 +67,19 @@ def test_compacted_change_log_reads_the_same(spark, scratch):
     batches = [[(1, "a b a")], [(2, "b c")], [(3, "c c d")], [(1, "a b a"), (4, "a")]]
     for rows in batches:
         _land(spark, source, rows)
-    q = swords.start_word_count(core.folder_stream(spark, source, SCHEMA), out,
+    q = swords.start_word_count(core.folder_stream(spark, source, SCHEMA, 1), out,
                                 compact_every=2)
     core.run_until_drained(q)
     assert spark.read.parquet(f"{out}/compactions").count() == 2
     assert dict(swords.current_counts(spark, out).collect()) == \
         {"a": 3, "b": 2, "c": 3, "d": 1}
+
+
+def test_tables_stream_whether_file_or_folder(spark, scratch):
+    _land(spark, f"{scratch}/text_lines.parquet", [(1, "a b a")])
+    _land(spark, f"{scratch}/text_lines.parquet", [(2, "b c")])
+    q = swords.start_word_count(core.table_stream(spark, scratch, "text_lines"),
+                                f"{scratch}/out")
+    core.run_until_drained(q)
+    assert dict(swords.current_counts(spark, f"{scratch}/out").collect()) == \
+        {"a": 2, "b": 2, "c": 1}
