@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from sextant.llm.common import (
     WordMemo, chunks, distinct_words, fold_of, fit_logistic, kept_in_worker, logistic,
-    read_documents)
+    read_documents, saved)
 from sextant.sources.tables import table_path
 
 BUCKETS = 1 << 21
@@ -107,14 +107,19 @@ def count_words(docs: DataFrame) -> DataFrame:
         F.sum("total").alias("total"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def word_weights(total: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """Log-odds under a Dirichlet prior of the corpus, shrunk by their standard error."""
-    mass = PRIOR_SHARE * (toxic.sum() + clean.sum())
-    prior = mass * total / max(1.0, total.sum()) + 1e-9
-    odds = [np.log((y + prior) / (y.sum() + mass - y - prior)) for y in (toxic, clean)]
-    error = np.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
+def word_weights(counts: DataFrame) -> DataFrame:
+    """``counts`` with each bucket's ``weight``: its log-odds under a Dirichlet prior of the
+    corpus, shrunk by their standard error. Most buckets weigh nothing."""
+    total, toxic, clean = (float(x or 0) for x in counts.agg(
+        *[F.sum(c) for c in ("total", "toxic", "clean")]).first())
+    mass = PRIOR_SHARE * (toxic + clean)
+    prior = F.col("total") * (mass / max(1.0, total)) + 1e-9
+    odds = [F.log((F.col(c) + prior) / (of + mass - F.col(c) - prior))
+            for c, of in (("toxic", toxic), ("clean", clean))]
+    error = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     delta = odds[0] - odds[1]
-    return np.sign(delta) * np.maximum(0, np.abs(delta) - ERRORS_OFF * error) - DRIFT
+    return counts.withColumn("weight", F.signum(delta) * F.greatest(
+        F.lit(0.0), F.abs(delta) - ERRORS_OFF * error))
 
 
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -196,13 +201,18 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = SAMPLE_ROWS) -> To
     calibrates = fold == CALIBRATION_FOLD
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     counts = count_words(texts.join(F.broadcast(chosen.where(~calibrates)), "doc_id", "left"))
-    found = counts.toPandas()
-    sums = np.zeros((3, BUCKETS))
-    sums[:, found["bucket"].to_numpy()] = found[["total", "toxic", "clean"]].to_numpy().T
-    if not sums[1].any() or not sums[2].any():
-        return ToxicityModel(np.full(BUCKETS, -DRIFT, dtype=np.float32))
-    model = ToxicityModel(word_weights(*sums).astype(np.float32))
-    model.scale = extreme_scale(model.weights, sums[2] / sums[2].sum())
+    counts = saved(counts, "toxicity-counts")
+    model = ToxicityModel(np.full(BUCKETS, -DRIFT, dtype=np.float32))
+    if not counts.where("toxic > 0").head(1) or not counts.where("clean > 0").head(1):
+        return model
+    weighted = word_weights(counts)
+    found = weighted.where("weight <> 0").select(
+        F.col("bucket").cast("int"), F.col("weight").cast("float")).toPandas()
+    model.weights[found["bucket"].to_numpy()] += found["weight"].to_numpy()
+    shares = weighted.groupBy(F.round("weight", 1).alias("weight")).agg(
+        F.sum("clean").alias("clean")).toPandas()
+    model.scale = extreme_scale(shares["weight"].to_numpy() - DRIFT,
+                                (shares["clean"] / shares["clean"].sum()).to_numpy())
     rows = scored_texts(texts.join(F.broadcast(chosen.where(calibrates)), "doc_id"), model,
                         ("toxic",)).select("toxic", "words", "best").toPandas()
     toxic = rows["toxic"].to_numpy()
