@@ -73,13 +73,15 @@ def kept_in_worker(name: str, make: Callable[[], Any]) -> Any:
     """The object called ``name`` in this Python worker, made on first use.
 
     Workers run many tasks one after another; what a task leaves here saves the next one work
-    but never changes its result.
+    but never changes its result. Only the latest object stays, so that jobs with several
+    operators don't add up their memory.
     """
     store = vars(sys.modules.setdefault("sextant_worker_store",
                                         types.ModuleType("sextant_worker_store")))
-    if name not in store:
-        store[name] = make()
-    return store[name]
+    if store.get("name") != name:
+        store.update(name=name, kept=None)
+        store["kept"] = make()
+    return store["kept"]
 
 
 class WordMemo(dict):
@@ -90,7 +92,7 @@ class WordMemo(dict):
     drop what it keeps per code.
     """
 
-    def __init__(self, limit: int = 1_000_000):
+    def __init__(self, limit: int = 500_000):
         super().__init__()
         self.limit, self.new = limit, []
 
