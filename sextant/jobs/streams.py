@@ -1,7 +1,7 @@
 """Streaming jobs over the landed ``text_lines`` and ``cell_log`` tables read as file streams.
 
-Each function starts its query with a fresh output folder (checkpoint and results) under the
-shared checkpoint root, on the service's five-second micro-batch trigger, lets it process
+Each function starts its query with an output folder (checkpoint and results), a fresh one under
+the shared checkpoint root unless it takes one, on the service's five-second micro-batch trigger, lets it process
 everything landed so far, stops it and returns the result table. The ``start_*`` functions in
 :mod:`sextant.streaming` run the same queries as long-lived services.
 """
@@ -44,13 +44,20 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return swords.current_counts(spark, out)
 
 
-def stream_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word-count service drained once: the last emitted complete state."""
-    out = work_dir(spark, "stream_word_count_service")
+def run_word_count_service(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Keep running word counts in ``out_dir``, up to what has landed by now.
+
+    A later call with the same folder resumes from its checkpoint and reads only new files.
+    """
     lines = core.table_stream(spark, data_dir, "text_lines")
     core.run_until_caught_up(
-        swords.start_word_count_service(lines, out, trigger=core.SERVICE_TRIGGER))
-    return swords.latest_emitted_counts(spark, out)
+        swords.start_word_count_service(lines, out_dir, trigger=core.SERVICE_TRIGGER))
+    return swords.latest_emitted_counts(spark, out_dir)
+
+
+def stream_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word-count service drained once: the last emitted complete state."""
+    return run_word_count_service(spark, data_dir, work_dir(spark, "stream_word_count_service"))
 
 
 def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,21 +68,35 @@ def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return swords.latest_top_words(spark, out)
 
 
+def run_dwell_stream(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Keep running dwell totals in ``out_dir``, up to what has landed by now.
+
+    A later call with the same folder resumes from its checkpoint and reads only new files.
+    """
+    log = core.table_stream(spark, data_dir, "cell_log")
+    core.run_until_caught_up(sdwell.start_dwell(log, out_dir, core.SERVICE_TRIGGER))
+    return sdwell.current_dwell(spark, out_dir)
+
+
 def stream_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running dwell totals over the phone-log stream: ``phone, station_id, dwell``."""
-    out = work_dir(spark, "stream_dwell_time")
+    return run_dwell_stream(spark, data_dir, work_dir(spark, "stream_dwell_time"))
+
+
+def run_longest_stay_stream(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Keep each phone's longest stay in ``out_dir``, up to what has landed by now.
+
+    A later call with the same folder resumes from its checkpoint and reads only new files.
+    """
     log = core.table_stream(spark, data_dir, "cell_log")
-    core.run_until_caught_up(sdwell.start_dwell(log, out, core.SERVICE_TRIGGER))
-    return sdwell.current_dwell(spark, out)
+    sites = cell.load_cell_sites(read_table(spark, data_dir, "cell_sites"))
+    core.run_until_caught_up(sdwell.start_longest_stay(log, sites, out_dir, core.SERVICE_TRIGGER))
+    return sdwell.current_longest_stay(spark, out_dir)
 
 
 def stream_longest_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest-stay stations refreshed over the phone-log stream."""
-    out = work_dir(spark, "stream_longest_stay")
-    log = core.table_stream(spark, data_dir, "cell_log")
-    sites = cell.load_cell_sites(read_table(spark, data_dir, "cell_sites"))
-    core.run_until_caught_up(sdwell.start_longest_stay(log, sites, out, core.SERVICE_TRIGGER))
-    return sdwell.current_longest_stay(spark, out)
+    return run_longest_stay_stream(spark, data_dir, work_dir(spark, "stream_longest_stay"))
 
 
 # DuckDB reference queries: the streams' final results equal the batch results.

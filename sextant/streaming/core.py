@@ -159,6 +159,9 @@ def start_snapshots(df: DataFrame, out_dir: str,
         out = derive(state) if derive else state
         (out.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
             .write.mode("append").partitionBy(BATCH_COL).parquet(f"{out_dir}/snapshots"))
+        # An empty snapshot has no rows to show which batch made it, so finished ones are listed.
+        (batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias(BATCH_COL))
+              .write.mode("append").parquet(f"{out_dir}/finished"))
         if display_rows:
             out.show(display_rows, truncate=False)
         state.unpersist()
@@ -174,10 +177,11 @@ def start_snapshots(df: DataFrame, out_dir: str,
 def read_latest_snapshot(spark: SparkSession, out_dir: str, keys: Sequence[str],
                          schema: StructType) -> DataFrame:
     """Rows of the newest snapshot; a replayed batch's repeated rows are dropped by ``keys``."""
+    finished = _read_or_empty(spark, f"{out_dir}/finished", schema)
     snaps = _read_or_empty(spark, f"{out_dir}/snapshots", schema)
-    if snaps is None:
+    if finished is None or snaps is None:
         return spark.createDataFrame([], schema)
-    last = snaps.agg(F.max(BATCH_COL)).first()[0]
+    last = finished.agg(F.max(BATCH_COL)).first()[0]
     latest = snaps.where(F.col(BATCH_COL) == last).dropDuplicates(list(keys))
     return latest.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 

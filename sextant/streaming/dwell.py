@@ -32,7 +32,8 @@ STAY_SCHEMA = StructType([StructField("phone", StringType()),
 
 def running_dwell(log_lines: DataFrame) -> DataFrame:
     """Streaming ``phone, station_id, dwell`` over deduplicated valid log lines."""
-    return ops.dwell_time(cell.cell_events(log_lines, dedupe=True))
+    events = cell.cell_events(log_lines, dedupe=False)
+    return ops.dwell_time(events.dropDuplicates(["line_id"]))
 
 
 # Batches between compactions of the dwell change log.

@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql.types import (LongType, StringType, StructField, StructType,
                                TimestampType)
 
+from sextant.jobs import streams
 from sextant.operators import words as word_ops
 from sextant.streaming import core
 from sextant.streaming import words as swords
@@ -83,3 +84,22 @@ def test_tables_stream_whether_file_or_folder(spark, scratch):
     core.run_until_drained(q)
     assert dict(swords.current_counts(spark, f"{scratch}/out").collect()) == \
         {"a": 2, "b": 2, "c": 1}
+
+
+def test_dwell_streams_resume_and_an_emptied_result_replaces_the_old(spark, scratch):
+    def land(table, rows):
+        df = spark.createDataFrame(rows, "line_id bigint, file_name string, value string")
+        df.coalesce(1).write.mode("append").parquet(f"{scratch}/{table}.parquet")
+
+    def run():
+        return ([tuple(r) for r in streams.run_dwell_stream(spark, scratch, f"{scratch}/dwell")
+                 .orderBy("station_id").collect()],
+                [tuple(r) for r in streams.run_longest_stay_stream(
+                    spark, scratch, f"{scratch}/stay").collect()])
+
+    land("cell_sites", [(1, "", "A,1,2")])
+    land("cell_log", [(1, "f", "p,10,A,1"), (2, "f", "p,30,A,0")])
+    assert run() == ([("p", "A", 20)], [("p", 20, "A", "1", "2")])
+    # The phone's longest stay moves to a station that is not listed.
+    land("cell_log", [(2, "f", "p,30,A,0"), (3, "f", "p,99,Z,0")])
+    assert run() == ([("p", "A", 20), ("p", "Z", 99)], [])
