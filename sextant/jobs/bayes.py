@@ -14,7 +14,7 @@ from sextant.ml import bayes, metrics, split
 from sextant.plans.partitioning import spread
 from sextant.plans.workspace import work_dir
 from sextant.sources import vectors
-from sextant.sources.tables import read_table
+from sextant.sources.tables import read_landing, read_table, table_path, write_load
 
 TRAIN_SHARE = 0.6
 # The ad-hoc count vector classified by the report.
@@ -37,9 +37,19 @@ def _model(spark: SparkSession, data_dir: str):
     return model, table, test
 
 
+def run_load_bayes_rows(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+    """Load the lines at ``lines_path`` into ``out_dir``: ``typed`` rows and a ``quarantine``.
+
+    Every line id is in exactly one of the two; the quarantine gives the reason.
+    """
+    lines = spread(read_landing(spark, lines_path))
+    return write_load(vectors.load_bayes_rows(lines), vectors.bayes_rows_quarantine(lines), out_dir)
+
+
 def load_bayes_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, label, features`` of valid count lines."""
-    return vectors.load_bayes_rows(_lines(spark, data_dir))
+    return run_load_bayes_rows(spark, table_path(data_dir, "bayes_rows"),
+                               work_dir(spark, "load_bayes_rows"))
 
 
 def nb_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +90,7 @@ def run_naive_bayes(spark: SparkSession, lines_path: str, out_dir: str,
 
     Returns one row: ``train_rows, test_rows, accuracy, vector_prediction``.
     """
-    lines = spread(spark.read.parquet(lines_path))
+    lines = spread(read_landing(spark, lines_path))
     parsed = vectors.parse_label_first(F.col("value"), vectors.BAYES_WIDTH, True)
     vectors.quarantine_rows(lines, parsed).write.mode("errorifexists").parquet(
         f"{out_dir}/quarantine")
@@ -99,7 +109,7 @@ def run_naive_bayes(spark: SparkSession, lines_path: str, out_dir: str,
 
 def naive_bayes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`run_naive_bayes` on ``bayes_rows`` into a fresh work folder."""
-    return run_naive_bayes(spark, f"{data_dir.rstrip('/')}/bayes_rows.parquet",
+    return run_naive_bayes(spark, table_path(data_dir, "bayes_rows"),
                            work_dir(spark, "naive_bayes"))
 
 

@@ -16,7 +16,7 @@ from sextant.ml import kmeans
 from sextant.plans.partitioning import spread
 from sextant.plans.workspace import work_dir
 from sextant.sources import vectors
-from sextant.sources.tables import read_table
+from sextant.sources.tables import read_landing, read_table, table_path, write_load
 
 POINTS_K = 3
 CONNECTIONS_K = 22
@@ -38,9 +38,19 @@ def point_clusters(points: DataFrame, centres: kmeans.Centres) -> DataFrame:
                         "size")
 
 
+def run_load_points(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+    """Load the lines at ``lines_path`` into ``out_dir``: ``typed`` rows and a ``quarantine``.
+
+    Every line id is in exactly one of the two; the quarantine gives the reason.
+    """
+    lines = spread(read_landing(spark, lines_path))
+    return write_load(vectors.load_points(lines), vectors.points_quarantine(lines), out_dir)
+
+
 def load_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, features`` of valid point lines."""
-    return _points(spark, data_dir)
+    return run_load_points(spark, table_path(data_dir, "point_lines"),
+                           work_dir(spark, "load_points"))
 
 
 def kmeans_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +77,7 @@ def run_kmeans_points(spark: SparkSession, lines_path: str, out_dir: str) -> Dat
 
     Returns ``k, cluster, x, y, z, size``.
     """
-    lines = spread(spark.read.parquet(lines_path))
+    lines = spread(read_landing(spark, lines_path))
     parsed = vectors.parse_points(F.col("value"))
     vectors.quarantine_rows(lines, parsed).write.mode("errorifexists").parquet(
         f"{out_dir}/quarantine")
@@ -86,13 +96,23 @@ def run_kmeans_points(spark: SparkSession, lines_path: str, out_dir: str) -> Dat
 
 def kmeans_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`run_kmeans_points` on ``point_lines`` into a fresh work folder."""
-    return run_kmeans_points(spark, f"{data_dir.rstrip('/')}/point_lines.parquet",
+    return run_kmeans_points(spark, table_path(data_dir, "point_lines"),
                              work_dir(spark, "kmeans_points"))
 
 
+def run_load_connection_features(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+    """Load the lines at ``lines_path`` into ``out_dir``: ``typed`` rows and a ``quarantine``.
+
+    Every line id is in exactly one of the two; the quarantine gives the reason.
+    """
+    lines = spread(read_landing(spark, lines_path))
+    return write_load(vectors.load_connection_features(lines), vectors.connection_features_quarantine(lines), out_dir)
+
+
 def load_connection_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, label, features`` of valid connection records."""
-    return _connections(spark, data_dir)
+    return run_load_connection_features(spark, table_path(data_dir, "connection_records"),
+                                        work_dir(spark, "load_connection_features"))
 
 
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +129,7 @@ def run_kmeans_sweep(spark: SparkSession, lines_path: str, out_dir: str,
 
     Returns ``k, cost``; no k is chosen.
     """
-    lines = spread(spark.read.parquet(lines_path))
+    lines = spread(read_landing(spark, lines_path))
     parsed = vectors.parse_connection(F.col("value"))
     vectors.quarantine_rows(lines, parsed).write.mode("errorifexists").parquet(
         f"{out_dir}/quarantine")
@@ -123,7 +143,7 @@ def run_kmeans_sweep(spark: SparkSession, lines_path: str, out_dir: str,
 
 def kmeans_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`run_kmeans_sweep` on ``connection_records`` into a fresh work folder."""
-    return run_kmeans_sweep(spark, f"{data_dir.rstrip('/')}/connection_records.parquet",
+    return run_kmeans_sweep(spark, table_path(data_dir, "connection_records"),
                             work_dir(spark, "kmeans_sweep"))
 
 
@@ -133,7 +153,7 @@ def run_connection_kmeans(spark: SparkSession, lines_path: str, out_dir: str,
 
     Returns ``cluster, size, centre``.
     """
-    points = vectors.load_connection_features(spread(spark.read.parquet(lines_path))) \
+    points = vectors.load_connection_features(spread(read_landing(spark, lines_path))) \
                     .select("features").persist(StorageLevel.MEMORY_AND_DISK)
     centres = kmeans.fit(points, k)
     points.agg(F.lit(k).alias("k"), kmeans.cost(points, centres).alias("cost")) \
@@ -146,7 +166,7 @@ def run_connection_kmeans(spark: SparkSession, lines_path: str, out_dir: str,
 
 def connection_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`run_connection_kmeans` on ``connection_records`` into a fresh work folder."""
-    return run_connection_kmeans(spark, f"{data_dir.rstrip('/')}/connection_records.parquet",
+    return run_connection_kmeans(spark, table_path(data_dir, "connection_records"),
                                  work_dir(spark, "connection_kmeans"))
 
 

@@ -16,7 +16,7 @@ from sextant.operators.merge import DwellStore
 from sextant.plans.partitioning import spread
 from sextant.plans.workspace import work_dir
 from sextant.sources import cell
-from sextant.sources.tables import read_table, table_path
+from sextant.sources.tables import read_landing, read_table, table_path, write_load
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +31,19 @@ def _dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.dwell_time(cell.cell_events(_log(spark, data_dir)))
 
 
+def run_load_cell_log(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+    """Load the lines at ``lines_path`` into ``out_dir``: ``typed`` rows and a ``quarantine``.
+
+    Every line id is in exactly one of the two; the quarantine gives the reason.
+    """
+    lines = spread(read_landing(spark, lines_path), "line_id")
+    return write_load(cell.load_cell_log(lines), cell.cell_log_quarantine(lines), out_dir)
+
+
 def load_cell_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed log: ``line_id, file_name, phone, t, station_id, flag``, one row per valid id."""
-    return cell.load_cell_log(_log(spark, data_dir))
+    return run_load_cell_log(spark, table_path(data_dir, "cell_log"),
+                             work_dir(spark, "load_cell_log"))
 
 
 def cell_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +51,19 @@ def cell_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return cell.cell_log_quarantine(_log(spark, data_dir))
 
 
+def run_load_cell_sites(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+    """Load the lines at ``lines_path`` into ``out_dir``: ``typed`` rows and a ``quarantine``.
+
+    Every line id is in exactly one of the two; the quarantine gives the reason.
+    """
+    lines = spread(read_landing(spark, lines_path))
+    return write_load(cell.load_cell_sites(lines), cell.cell_sites_quarantine(lines), out_dir)
+
+
 def load_cell_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station table: ``line_id, station_id, lon, lat`` as written."""
-    return cell.load_cell_sites(_sites(spark, data_dir))
+    return run_load_cell_sites(spark, table_path(data_dir, "cell_sites"),
+                               work_dir(spark, "load_cell_sites"))
 
 
 def cell_sites_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,11 +120,11 @@ def run_longest_stay(spark: SparkSession, log_path: str, sites_path: str,
     for the result, rather than written out typed in between: a second scan of the raw log
     costs less than writing and re-reading a typed copy of it.
     """
-    log = spread(spark.read.parquet(log_path), "line_id")
+    log = spread(read_landing(spark, log_path), "line_id")
     cell.cell_log_quarantine(log).write.mode("errorifexists").parquet(
         f"{out_dir}/log_quarantine")
 
-    site_lines = spark.read.parquet(sites_path)
+    site_lines = read_landing(spark, sites_path)
     cell.cell_sites_quarantine(site_lines).write.mode("errorifexists").parquet(
         f"{out_dir}/site_quarantine")
     cell.load_cell_sites(site_lines).write.mode("errorifexists").parquet(f"{out_dir}/sites")
@@ -140,7 +160,7 @@ def open_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_phones_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct phones per station: ``station_id, phones`` (counted exactly; see the operator)."""
+    """Estimated distinct phones per station, within 5%: ``station_id, phones``."""
     events = cell.cell_events(_log(spark, data_dir), dedupe=False)
     return ops.approx_phones_per_station(events)
 
@@ -171,9 +191,9 @@ def run_dwell_merge(spark: SparkSession, log_path: str, store_dir: str,
     ``staging_dir`` partitioned by arrival day, so each merge reads only its own day.
     Days already recorded in the store are skipped. Returns the store's current table.
     """
-    events = cell.cell_events(spread(spark.read.parquet(log_path), "line_id"), with_day=True)
-    (events.groupBy("day", "phone", "station_id").agg(F.sum("signed_t").alias("signed_t"))
-           .write.mode("errorifexists").partitionBy("day").parquet(staging_dir))
+    events = cell.cell_events(spread(read_landing(spark, log_path), "line_id"), with_day=True)
+    (events.groupBy("day", "phone", "station_id").agg(ops.exact_total().alias("signed_t"))
+           .hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(staging_dir))
     daily = spark.read.parquet(staging_dir).withColumn(
         "day", F.coalesce(F.col("day").cast("string"), F.lit("")))
     days = [r["day"] for r in daily.select("day").distinct().orderBy("day").collect()]

@@ -13,7 +13,7 @@ from sextant.operators import people as ops
 from sextant.plans.partitioning import spread
 from sextant.plans.workspace import work_dir
 from sextant.sources import people as src
-from sextant.sources.tables import read_table
+from sextant.sources.tables import read_landing, read_table, table_path, write_load
 
 # Statement run by people_sql_query when the caller gives none: people per age.
 DEFAULT_PEOPLE_SQL = ("SELECT age, count(*) AS people, min(name) AS first_name "
@@ -28,14 +28,34 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.load_people_typed(_lines(spark, data_dir))
 
 
+def run_load_people_strings(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+    """Load the lines at ``lines_path`` into ``out_dir``: ``typed`` rows and a ``quarantine``.
+
+    Every line id is in exactly one of the two; the quarantine gives the reason.
+    """
+    lines = spread(read_landing(spark, lines_path))
+    return write_load(src.load_people_strings(lines), src.people_short_lines(lines), out_dir)
+
+
 def load_people_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, id, name, age`` as text, for lines with at least three fields."""
-    return src.load_people_strings(_lines(spark, data_dir), src.DEFAULT_FIELDS)
+    return run_load_people_strings(spark, table_path(data_dir, "people_lines"),
+                                   work_dir(spark, "load_people_strings"))
+
+
+def run_load_people_typed(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+    """Load the lines at ``lines_path`` into ``out_dir``: ``typed`` rows and a ``quarantine``.
+
+    Every line id is in exactly one of the two; the quarantine gives the reason.
+    """
+    lines = spread(read_landing(spark, lines_path))
+    return write_load(src.load_people_typed(lines), src.people_quarantine(lines), out_dir)
 
 
 def load_people_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed records ``line_id, id, name, age``."""
-    return _typed(spark, data_dir)
+    return run_load_people_typed(spark, table_path(data_dir, "people_lines"),
+                                 work_dir(spark, "load_people_typed"))
 
 
 def people_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +69,7 @@ def run_people_names(spark: SparkSession, lines_path: str, quarantine_dir: str |
 
     Short lines go to ``quarantine_dir`` when one is given. Returns ``line``.
     """
-    lines = spread(spark.read.parquet(lines_path))
+    lines = spread(read_landing(spark, lines_path))
     if quarantine_dir:
         src.people_short_lines(lines).write.mode("errorifexists").parquet(quarantine_dir)
     ops.register_people(src.load_people_strings(lines, src.DEFAULT_FIELDS))
@@ -58,7 +78,7 @@ def run_people_names(spark: SparkSession, lines_path: str, quarantine_dir: str |
 
 def people_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line = 'name: ' + name`` for every loaded line, through SQL on ``People``."""
-    return run_people_names(spark, f"{data_dir.rstrip('/')}/people_lines.parquet",
+    return run_people_names(spark, table_path(data_dir, "people_lines"),
                             f"{work_dir(spark, 'people_names')}/quarantine")
 
 
@@ -68,7 +88,7 @@ def run_people_records(spark: SparkSession, lines_path: str,
 
     Lines that fail typing go to ``quarantine_dir`` when one is given. Returns ``line``.
     """
-    lines = spread(spark.read.parquet(lines_path))
+    lines = spread(read_landing(spark, lines_path))
     if quarantine_dir:
         src.people_quarantine(lines).write.mode("errorifexists").parquet(quarantine_dir)
     ops.register_people(src.load_people_typed(lines).select("id", "name", "age"))
@@ -77,7 +97,7 @@ def run_people_records(spark: SparkSession, lines_path: str,
 
 def people_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line = 'id: I name: N age: A'`` for every typed record, through SQL on ``People``."""
-    return run_people_records(spark, f"{data_dir.rstrip('/')}/people_lines.parquet",
+    return run_people_records(spark, table_path(data_dir, "people_lines"),
                               f"{work_dir(spark, 'people_records')}/quarantine")
 
 

@@ -16,7 +16,7 @@ from sextant.ml import metrics, regression, split
 from sextant.plans.partitioning import spread
 from sextant.plans.workspace import work_dir
 from sextant.sources import vectors
-from sextant.sources.tables import read_table
+from sextant.sources.tables import read_landing, read_table, table_path, write_load
 
 TRAIN_SHARE = 0.8
 
@@ -39,9 +39,19 @@ def _weights_row(spark: SparkSession, weights: list[float] | None) -> DataFrame:
                                  F.lit(w[1]).cast("double").alias("weight_1"))
 
 
+def run_load_regression_rows(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+    """Load the lines at ``lines_path`` into ``out_dir``: ``typed`` rows and a ``quarantine``.
+
+    Every line id is in exactly one of the two; the quarantine gives the reason.
+    """
+    lines = spread(read_landing(spark, lines_path))
+    return write_load(vectors.load_regression_rows(lines), vectors.regression_rows_quarantine(lines), out_dir)
+
+
 def load_regression_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, label, features`` of valid regression lines."""
-    return vectors.load_regression_rows(read_table(spark, data_dir, "regression_rows"))
+    return run_load_regression_rows(spark, table_path(data_dir, "regression_rows"),
+                                    work_dir(spark, "load_regression_rows"))
 
 
 def linreg_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +89,7 @@ def run_linear_regression(spark: SparkSession, lines_path: str, out_dir: str) ->
 
     Returns ``train_rows, test_rows, steps, weight_0, weight_1, test_mse``.
     """
-    lines = spread(spark.read.parquet(lines_path))
+    lines = spread(read_landing(spark, lines_path))
     parsed = vectors.parse_label_first(F.col("value"), vectors.REGRESSION_WIDTH)
     vectors.quarantine_rows(lines, parsed).write.mode("errorifexists").parquet(
         f"{out_dir}/quarantine")
@@ -99,7 +109,7 @@ def run_linear_regression(spark: SparkSession, lines_path: str, out_dir: str) ->
 
 def linear_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`run_linear_regression` on ``regression_rows`` into a fresh work folder."""
-    return run_linear_regression(spark, f"{data_dir.rstrip('/')}/regression_rows.parquet",
+    return run_linear_regression(spark, table_path(data_dir, "regression_rows"),
                                  work_dir(spark, "linear_regression"))
 
 

@@ -16,7 +16,7 @@ from sextant.ml import metrics, split, tree
 from sextant.plans.partitioning import spread
 from sextant.plans.workspace import work_dir
 from sextant.sources import vectors
-from sextant.sources.tables import read_table
+from sextant.sources.tables import read_landing, read_table, table_path, write_load
 
 CUTS = (0.8, 0.9)
 PART_NAMES = ("train", "validation", "test")
@@ -35,9 +35,19 @@ def _fitted(spark: SparkSession, data_dir: str):
     return model, train, validation
 
 
+def run_load_cover_rows(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+    """Load the lines at ``lines_path`` into ``out_dir``: ``typed`` rows and a ``quarantine``.
+
+    Every line id is in exactly one of the two; the quarantine gives the reason.
+    """
+    lines = spread(read_landing(spark, lines_path))
+    return write_load(vectors.load_cover_rows(lines), vectors.cover_rows_quarantine(lines), out_dir)
+
+
 def load_cover_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, label, features`` (label 0..6) of valid terrain lines."""
-    return vectors.load_cover_rows(read_table(spark, data_dir, "cover_rows"))
+    return run_load_cover_rows(spark, table_path(data_dir, "cover_rows"),
+                               work_dir(spark, "load_cover_rows"))
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +123,7 @@ def tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_decision_tree(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
     """Quarantine, split, fit the main tree, write its overall and per-class metrics
     and the grid ranking. Returns per-class ``class, precision, recall``."""
-    lines = spread(spark.read.parquet(lines_path))
+    lines = spread(read_landing(spark, lines_path))
     parsed = vectors.parse_label_last(F.col("value"), vectors.COVER_WIDTH,
                                       vectors.COVER_CLASSES)
     vectors.quarantine_rows(lines, parsed).write.mode("errorifexists").parquet(
@@ -136,7 +146,7 @@ def run_decision_tree(spark: SparkSession, lines_path: str, out_dir: str) -> Dat
 
 def decision_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`run_decision_tree` on ``cover_rows`` into a fresh work folder."""
-    return run_decision_tree(spark, f"{data_dir.rstrip('/')}/cover_rows.parquet",
+    return run_decision_tree(spark, table_path(data_dir, "cover_rows"),
                              work_dir(spark, "decision_tree"))
 
 

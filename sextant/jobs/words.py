@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sextant.jobs import duck
 from sextant.operators import words as ops
 from sextant.plans.partitioning import spread
-from sextant.plans.workspace import enable_checkpoints, work_dir
+from sextant.plans.workspace import enable_checkpoints, require_new_folder, work_dir
 from sextant.sources.tables import distinct_lines, read_lines, read_table, table_path
 
 
@@ -42,11 +42,12 @@ def run_word_count(spark: SparkSession, input_path: str, output_dir: str) -> Dat
     """Count the words at ``input_path`` and write ``(word,count)`` lines to ``output_dir``.
 
     ``input_path`` is a landed ``.parquet`` table (deduplicated by landing id) or a folder of
-    text files. The output is written most frequent first (ties by word) and the write fails,
-    writing nothing, when ``output_dir`` already exists. The counts are checkpointed once to
+    text files. The output is written most frequent first (ties by word). When ``output_dir``
+    exists, the job fails before it counts or writes anything. The counts are checkpointed once to
     the shared checkpoint folder, so writing the text and returning the table do not count
     twice. Returns ``word, count`` in the written order.
     """
+    require_new_folder(spark, output_dir)
     enable_checkpoints(spark)
     if input_path.rstrip("/").endswith(".parquet"):
         lines = distinct_lines(spread(read_lines(spark, input_path), "line_id"))

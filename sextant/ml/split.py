@@ -18,12 +18,6 @@ from sextant.functions.hashing import split_position
 SPLIT_SEED = 11
 
 
-def with_split_position(df: DataFrame, key: str = "line_id", seed: int = SPLIT_SEED,
-                        col: str = "u") -> DataFrame:
-    """Add ``u`` in ``[0, 1)``."""
-    return df.withColumn(col, split_position(F.col(key), seed))
-
-
 def part_of(u: F.Column, cuts: Sequence[float], names: Sequence[str]) -> F.Column:
     """Name of the part ``u`` falls in: ``names[i]`` for ``cuts[i-1] <= u < cuts[i]``."""
     if len(names) != len(cuts) + 1:

@@ -1,87 +1,97 @@
 """An upserted dwell table, merged one arrival day at a time.
 
-The store is a folder on shared storage holding immutable table versions and a merge log:
-
-* ``versions/<n>``   the dwell table after the n-th merge (``phone, station_id, dwell, days``)
-* ``merged``         one row per merged day: ``day, version``
-
-Merging a day sums its signed times per ``(phone, station_id)`` and folds them into the
-current version with a union and one grouped sum (totals add up, new pairs are inserted, the
-day counts once per pair it touches): a single shuffle with map-side partial sums instead of
-a full outer join. The next version is written, and only then is the day appended to the log. A day already in the
-log is skipped, so repeating a merge changes nothing, and a merge interrupted before its log
-entry leaves the current version untouched (its half-written version is never referenced).
-Nothing is overwritten or deleted. Merge order does not change the result.
+The store is a folder on shared storage:
+
+* ``parts/<id>``   sums per phone and station of one day, or of several days after compaction
+* ``merged``       the merge log: one row per finished merge, ``seq, part, days``
+
+A merge writes that day's sums to a part folder of its own and only then adds a row to the log.
+So a day costs what the day holds, not what the table holds. An interrupted merge leaves a part
+that no row names; the next attempt writes to a new folder. A day that is in the log is skipped.
+The current table adds up the parts. :meth:`DwellStore.compact` joins them into one, with a log
+row that takes the place of all earlier ones. Nothing is overwritten or deleted, and the order of
+merges does not matter.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sextant.operators.mobility import as_long
+
 KEYS = ["phone", "station_id"]
 TABLE_SCHEMA = "phone string, station_id string, dwell bigint, days int"
 
 
 class DwellStore:
-    """Versioned dwell table under ``root``.
+    """Dwell table under ``root``.
 
-    The merge log is read once when the store is opened and kept up to date in memory by
-    :meth:`merge_day`; one writer at a time is assumed.
+    The merge log is read once, when the store is opened; one writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        log = self._read_log()
-        if log is None:
-            self._days: set[str] = set()
-            self._version = 0
-        else:
-            rows = log.select("day", "version").collect()
-            self._days = {r["day"] for r in rows}
-            self._version = max((r["version"] for r in rows), default=0)
-
-    def _read_log(self) -> DataFrame | None:
+        #: The part that holds each merged day.
+        self._part_of: dict[str, str] = {}
+        self._seq = 0
+        for entry in self._read_log():
+            self._part_of.update(dict.fromkeys(entry["days"], entry["part"]))
+            self._seq = entry["seq"]
+
+    def _read_log(self) -> list:
         try:
-            return self.spark.read.parquet(f"{self.root}/merged")
+            return self.spark.read.parquet(f"{self.root}/merged").orderBy("seq").collect()
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return None
+            # The folder is absent before the first merge, and empty if that was interrupted.
+            if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return []
             raise
 
     def merged_days(self) -> set[str]:
-        return set(self._days)
+        return set(self._part_of)
+
+    def parts(self) -> list[str]:
+        """Names of the parts that make up the current table."""
+        return sorted(set(self._part_of.values()))
 
-    def current_version(self) -> int:
-        return self._version
+    def _sums(self) -> DataFrame:
+        stored = self.spark.read.parquet(*[f"{self.root}/parts/{part}" for part in self.parts()])
+        return stored.groupBy(*KEYS).agg(F.sum("total").cast("decimal(32,0)").alias("total"),
+                                         F.sum("days").cast("int").alias("days"))
 
     def table(self) -> DataFrame:
-        """The current dwell table."""
-        if self._version == 0:
+        """The current table: ``phone, station_id, dwell, days``."""
+        if not self._part_of:
             return self.spark.createDataFrame([], TABLE_SCHEMA)
-        return self.spark.read.parquet(f"{self.root}/versions/{self._version}")
+        return self._sums().select(*KEYS, as_long(F.col("total")).alias("dwell"), "days")
 
     def merge_day(self, day: str, day_events: DataFrame) -> bool:
-        """Upsert one arrival day's events (``phone, station_id, signed_t``).
+        """Add one arrival day's events (``phone, station_id, signed_t``).
 
         Returns False when the day was already merged (nothing is written).
         """
-        if day in self._days:
+        if day in self._part_of:
             return False
-        delta = (day_events.groupBy(*KEYS)
-                 .agg(F.sum("signed_t").alias("dwell"))
-                 .withColumn("days", F.lit(1)))
-        stored = self.table().select(*KEYS, "dwell", "days")
-        merged = (stored.unionByName(delta).groupBy(*KEYS)
-                  .agg(F.sum("dwell").cast("bigint").alias("dwell"),
-                       F.sum("days").cast("int").alias("days")))
-        nxt = self._version + 1
-        merged.write.mode("errorifexists").parquet(f"{self.root}/versions/{nxt}")
-        entry = self.spark.range(1).select(F.lit(day).alias("day"),
-                                           F.lit(nxt).cast("int").alias("version"))
-        entry.write.mode("append").parquet(f"{self.root}/merged")
-        self._days.add(day)
-        self._version = nxt
+        total = F.sum(F.col("signed_t").cast("decimal(28,0)")).cast("decimal(32,0)")
+        self._add(day_events.groupBy(*KEYS).agg(total.alias("total"), F.lit(1).alias("days")),
+                  [day])
         return True
+
+    def compact(self) -> None:
+        """Join all parts into one, so that reading the table opens few files."""
+        if len(self.parts()) > 1:
+            self._add(self._sums(), sorted(self._part_of))
+
+    def _add(self, sums: DataFrame, days: list[str]) -> None:
+        part = uuid.uuid4().hex
+        sums.write.parquet(f"{self.root}/parts/{part}")
+        entry = [(self._seq + 1, part, days)]
+        (self.spark.createDataFrame(entry, "seq bigint, part string, days array<string>")
+             .coalesce(1).write.mode("append").parquet(f"{self.root}/merged"))
+        self._part_of.update(dict.fromkeys(days, part))
+        self._seq += 1

@@ -12,15 +12,37 @@ grouped per phone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sextant.plans.joins import broadcast_if_small
+from sextant.sources.cell import MAX_LONG, MIN_LONG
+
+
+#: 2^14 registers: a standard error under 1%.
+SKETCH_BITS = 14
+
+
+def exact_total(signed_t: str = "signed_t") -> Column:
+    """Sum of 64-bit times as a decimal, exact also where a 64-bit sum would overflow.
+
+    The upper and lower 32 bits are summed apart, as plain integers, and joined per group.
+    """
+    high = F.sum(F.expr(f"{signed_t} div {2 ** 32}"))
+    low = F.sum(F.col(signed_t) % F.lit(2 ** 32))
+    return (high.cast("decimal(20,0)") * F.lit(2 ** 32) + low).cast("decimal(32,0)")
+
+
+def as_long(total: Column) -> Column:
+    """``total`` as a 64-bit integer; one beyond 64 bits is held at the nearest such integer."""
+    low, high = (F.lit(str(bound)).cast("decimal(32,0)") for bound in (MIN_LONG, MAX_LONG))
+    return F.greatest(F.least(total, high), low).cast("bigint")
+
 
 def dwell_time(events: DataFrame) -> DataFrame:
     """Signed stay total per phone and station: ``phone, station_id, dwell``."""
     return (events.groupBy("phone", "station_id")
-                  .agg(F.sum("signed_t").alias("dwell")))
+                  .agg(as_long(exact_total()).alias("dwell")))
 
 
 def top_station(dwell: DataFrame) -> DataFrame:
@@ -92,23 +114,20 @@ def open_visits(events: DataFrame) -> DataFrame:
     pairs = (events.groupBy("phone", "station_id")
                    .agg(F.count(F.when(is_entry, 1)).alias("entries"),
                         F.count(F.when(~is_entry, 1)).alias("exits"),
-                        F.sum("signed_t").alias("dwell")))
+                        as_long(exact_total()).alias("dwell")))
     return pairs.where(F.col("entries") != F.col("exits"))
 
 
 def approx_phones_per_station(events: DataFrame) -> DataFrame:
-    """Distinct phones per station: ``station_id, phones``, within any relative error bound.
-
-    The count is exact. Most stations see only a handful of phones, and there a 5% bound means
-    the exact value, which a sketch cannot promise (two phones sharing a register already
-    miss it). Spark plans the distinct count in two phases that stay balanced under skew:
-    ``(station_id, phone)`` pairs are deduplicated within each task and shuffled on both
-    columns, so a busy station spreads over many tasks, and each task then sends one partial
-    count per station. Repeated lines change no distinct count, so ``events`` need not be
-    deduplicated by landing id.
+    """Estimated distinct phones per station, within 5%: ``station_id, phones``.
+
+    Each task keeps one HyperLogLog sketch per station and only sketches are shuffled, so a busy
+    station costs no more than a quiet one. Sketches of few phones hold them exactly. Repeated
+    lines change no estimate, so ``events`` need not be deduplicated by landing id. Sketches
+    skip empty strings; the prefix makes an empty phone count like any other.
     """
-    return (events.groupBy("station_id")
-                  .agg(F.count_distinct("phone").alias("phones")))
+    sketch = F.hll_sketch_agg(F.concat(F.lit("p"), "phone"), SKETCH_BITS)
+    return events.groupBy("station_id").agg(F.hll_sketch_estimate(sketch).alias("phones"))
 
 
 def arrival_day_summary(events: DataFrame) -> DataFrame:
@@ -123,7 +142,7 @@ def arrival_day_summary(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("phone").alias("phones"),
         F.count_distinct("station_id").alias("stations"),
-        F.sum("signed_t").alias("dwell"))
+        as_long(exact_total()).alias("dwell"))
 
 
 def late_arrivals(events: DataFrame) -> DataFrame:

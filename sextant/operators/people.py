@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sextant.plans.ordering import contiguous_slice, with_position
+from sextant.plans.ordering import contiguous_slice
 
 # View name under which person tables are registered for SQL.
 PEOPLE_VIEW = "People"
@@ -58,10 +58,7 @@ def scale_by_constant(people: DataFrame, factor: int = SCALE_FACTOR) -> DataFram
 def with_slice(people: DataFrame, slices: int = SLICES, order_col: str = "line_id"
                ) -> DataFrame:
     """Add ``slice``: rows in ``order_col`` order cut into ``slices`` equal contiguous runs."""
-    n = people.count()
-    positioned = with_position(people, order_col, "__pos", n=n)
-    return positioned.withColumn("slice", contiguous_slice(F.col("__pos"), n, slices)) \
-                     .drop("__pos")
+    return people.withColumn("slice", contiguous_slice(people, order_col, slices))
 
 
 def tag_slices(people: DataFrame, slices: int = SLICES) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Execution helpers: work folders, size-checked broadcasts, positional indexes."""
+"""Execution helpers: work folders, size-checked broadcasts, slices in id order."""
 
-from sextant.plans.joins import broadcast_if_small, join_dimension
-from sextant.plans.ordering import contiguous_slice, with_position
+from sextant.plans.joins import broadcast_if_small
+from sextant.plans.ordering import contiguous_slice, id_at_rank
 from sextant.plans.workspace import checkpoint_root, enable_checkpoints, work_dir
 
-__all__ = ["broadcast_if_small", "join_dimension", "contiguous_slice", "with_position",
+__all__ = ["broadcast_if_small", "contiguous_slice", "id_at_rank",
            "checkpoint_root", "enable_checkpoints", "work_dir"]

@@ -19,9 +19,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
-                   max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension when it is small."""
-    return fact.join(broadcast_if_small(dim, max_rows), on=on, how=how)

@@ -1,67 +1,48 @@
-"""Distributed positional index over a sort order.
+"""Contiguous slices of a table in id order, found without sorting or numbering its rows.
 
-``row_number()`` over a window with no partition key moves every row into one task. Here the
-order key is cut into value ranges of roughly ``rows_per_bucket`` rows at approximate
-quantiles; a small aggregate gives each range's row count, prefix sums of those counts give
-each range's first position, and a window partitioned by range numbers rows inside it. Every
-step is a distributed job; only the range bounds and counts (one number per range) reach the
-driver. Positions are exact whatever the quantile error, which only affects balance.
+A slice starts at the row of a certain rank. The id of that row is found by counting: rows are
+counted per range of ids, the range that holds the rank is divided again, and so on until a range
+is a single id. Every pass is one aggregation with at most ``2 ** RANGE_BITS`` counts as its
+result, whatever the number of rows. Then a row's slice is a comparison with a few constants.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Upper bound on ranges, so the cut points and per-range offsets that pass through the driver
-# stay small (at 10^12 rows a range then holds ~10^7 narrow rows, still one task's sort).
-MAX_BUCKETS = 100_000
+RANGE_BITS = 12
 
 
-def with_position(df: DataFrame, order_col: str, position_col: str = "position",
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                  n: int | None = None) -> DataFrame:
-    """Add the 0-based position of each row in ascending ``order_col`` order.
+def id_at_rank(rows: DataFrame, id_col: str, rank: int) -> int:
+    """The id at 0-based ``rank`` in ascending order; ``id_col`` holds 64-bit integers.
 
-    ``order_col`` must be numeric and unique (a landing id, for example). ``n``, the row
-    count, is computed when not given.
+    ``rank`` must be below the number of rows whose id is not null.
     """
-    if n is None:
-        n = df.count()
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
-    bucket_col = "__bucket"
-    if buckets == 1:
-        ranged = df.withColumn(bucket_col, F.lit(0))
-    else:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * buckets))))
-        splits = [-math.inf, *cuts, math.inf]
-        key = "__order_key"
-        ranged = Bucketizer(splits=splits, inputCol=key, outputCol=bucket_col).transform(
-            df.withColumn(key, F.col(order_col).cast("double")))
-        ranged = ranged.withColumn(bucket_col, F.col(bucket_col).cast("int")).drop(key)
-    counts = {r[0]: r[1] for r in ranged.groupBy(bucket_col).count().collect()}
-    offsets, running = [], 0
-    for b in range(max(counts, default=0) + 1):
-        offsets.append(running)
-        running += counts.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets or [0]]),
-                          F.col(bucket_col) + 1)
-    w = Window.partitionBy(bucket_col).orderBy(order_col)
-    return (ranged.withColumn(position_col, offset + F.row_number().over(w) - 1)
-                  .drop(bucket_col))
-
-
-def contiguous_slice(position: F.Column, n: int, slices: int) -> F.Column:
-    """Slice of a 0-based position when ``n`` ordered rows are cut into ``slices`` runs.
-
-    Position ``i`` is in slice ``s`` when ``floor(s*n/p) <= i < floor((s+1)*n/p)``, i.e.
-    ``s = floor((p*(i+1) - 1) / n)``.
+    ids = rows.select(F.col(id_col).cast("bigint").alias("id"))
+    low, high = ids.agg(F.min("id"), F.max("id")).first()
+    shift = 0
+    while (high >> shift) - (low >> shift) >= 2 ** RANGE_BITS:
+        shift += 1
+    while True:
+        counts = (ids.where(F.col("id").between(low, high))
+                     .groupBy(F.shiftright("id", shift).alias("range")).count().collect())
+        for part, count in sorted(counts):
+            if rank < count:
+                break
+            rank -= count
+        if shift == 0:
+            return part
+        low, high = part << shift, ((part + 1) << shift) - 1
+        shift = max(0, shift - RANGE_BITS)
+
+
+def contiguous_slice(rows: DataFrame, id_col: str, slices: int) -> Column:
+    """Slice 0..slices-1 of each row when ``rows`` in id order are cut into equal runs.
+
+    Slice ``s`` starts at rank ``floor(s * n / slices)``. Rows that share an id share a slice.
     """
-    if n <= 0:
-        return F.lit(None).cast("int")
-    return F.floor((F.lit(slices) * (position + 1) - 1) / F.lit(n)).cast("int")
+    n = rows.where(F.col(id_col).isNotNull()).count()
+    starts = [id_at_rank(rows, id_col, s * n // slices) for s in range(1, slices)] if n else []
+    reached = [(F.col(id_col) >= F.lit(start)).cast("int") for start in starts]
+    return sum(reached, F.lit(0)).cast("int")

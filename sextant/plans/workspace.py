@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -36,6 +37,17 @@ def enable_checkpoints(spark: SparkSession) -> str:
     return root
 
 
+def require_new_folder(spark: SparkSession, path: str) -> None:
+    """Raise ``AnalysisException`` when ``path`` exists, before a job computes what goes there."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return
+        raise
+    raise AnalysisException(f"output folder {path} already exists")
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path for one run of job ``name``; the job creates it by writing."""
     return f"{checkpoint_root(spark)}/sextant/{name}/{uuid.uuid4().hex}"

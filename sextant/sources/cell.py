@@ -19,11 +19,7 @@ from pyspark.sql import functions as F
 from sextant.functions.parse import parse_int, parse_long
 from sextant.functions.text import field, field_count, split_fields
 
-# Quarantine reasons for log lines, in the order they are checked.
-LOG_REASONS = ("short", "bad_time", "bad_flag")
-# Quarantine reason for station lines.
-SITE_REASONS = ("short",)
-
+MIN_LONG, MAX_LONG = -2 ** 63, 2 ** 63 - 1
 _DAY_PATTERN = r"pings_([0-9]{8})_"
 # A valid log line in one test: four comma fields (more may follow), the second and fourth
 # base-10 integers. Equivalent to the field-by-field checks of reason_expr for valid lines
@@ -85,6 +81,7 @@ def cell_events(lines: DataFrame, with_flag: bool = False, with_day: bool = Fals
     """Narrow valid events for aggregation: ``phone, station_id, signed_t`` (+ options).
 
     ``signed_t`` is minus the time for an entry (flag 1) and plus the time for any other flag.
+    Minus the smallest 64-bit time, which has no 64-bit value, is held at the largest one.
     ``with_day`` adds ``day``, the arrival date ``YYYYMMDD`` from the collector file name.
     ``dedupe=False`` skips the landing-id shuffle for jobs that only need distinct values.
     ``with_time`` adds the unsigned time ``t``. Validity is one pattern test plus the 64/32-bit range checks of the two integers.
@@ -98,7 +95,7 @@ def cell_events(lines: DataFrame, with_flag: bool = False, with_day: bool = Fals
     flag = field(F.col("__f"), 3).try_cast("int")
     out = [F.col("line_id"), field(F.col("__f"), 0).alias("phone"),
            field(F.col("__f"), 2).alias("station_id"),
-           F.when(flag == 1, -t).otherwise(t).alias("signed_t")]
+           F.when(flag != 1, t).when(t == MIN_LONG, F.lit(MAX_LONG)).otherwise(-t).alias("signed_t")]
     if with_flag:
         out.append(flag.alias("flag"))
     if with_day:

@@ -37,6 +37,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.lit(None).cast("bigint").alias("line_id"), "value")
 
 
+def read_landing(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lines to parse, at least ``line_id`` and ``value``.
+
+    A ``.parquet`` path is a landed table. Any other path is a folder of text files: every
+    physical line gets an id of its own, and ``file_name`` is the name of its file.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"),
+                                        F.col("_metadata.file_name").alias("file_name"), "value")
+
+
+def write_load(typed: DataFrame, quarantine: DataFrame, out_dir: str) -> DataFrame:
+    """Write a load's two tables, ``typed`` and ``quarantine``, under ``out_dir``.
+
+    Fails when either exists. Returns the written typed table.
+    """
+    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    typed.write.mode("errorifexists").parquet(f"{out_dir}/typed")
+    return typed.sparkSession.read.parquet(f"{out_dir}/typed")
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Keep one copy per ``line_id`` of a landed table.
 

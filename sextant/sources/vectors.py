@@ -41,7 +41,6 @@ def parse_points(value: Column, dims: int = 3) -> Parsed:
 # Connection records: 18 comma fields; fields 1-3 are text (protocol, service, status) and the
 # last is the traffic label, so features are field 0 and fields 4-16 (0-based).
 CONNECTION_FIELDS = 18
-CONNECTION_TEXT_FIELDS = (1, 2, 3)
 
 
 def parse_connection(value: Column) -> Parsed:
@@ -141,3 +140,28 @@ def load_regression_rows(lines: DataFrame) -> DataFrame:
 def load_cover_rows(lines: DataFrame) -> DataFrame:
     """``line_id, label, features`` (12 doubles, label 0..6)."""
     return typed_rows(lines, parse_label_last(F.col("value"), COVER_WIDTH, COVER_CLASSES))
+
+
+def points_quarantine(lines: DataFrame) -> DataFrame:
+    """Lines that :func:`load_points` leaves out: ``line_id, value, reason``."""
+    return quarantine_rows(lines, parse_points(F.col("value")))
+
+
+def connection_features_quarantine(lines: DataFrame) -> DataFrame:
+    """Lines that :func:`load_connection_features` leaves out: ``line_id, value, reason``."""
+    return quarantine_rows(lines, parse_connection(F.col("value")))
+
+
+def bayes_rows_quarantine(lines: DataFrame) -> DataFrame:
+    """Lines that :func:`load_bayes_rows` leaves out: ``line_id, value, reason``."""
+    return quarantine_rows(lines, parse_label_first(F.col("value"), BAYES_WIDTH, True))
+
+
+def regression_rows_quarantine(lines: DataFrame) -> DataFrame:
+    """Lines that :func:`load_regression_rows` leaves out: ``line_id, value, reason``."""
+    return quarantine_rows(lines, parse_label_first(F.col("value"), REGRESSION_WIDTH))
+
+
+def cover_rows_quarantine(lines: DataFrame) -> DataFrame:
+    """Lines that :func:`load_cover_rows` leaves out: ``line_id, value, reason``."""
+    return quarantine_rows(lines, parse_label_last(F.col("value"), COVER_WIDTH, COVER_CLASSES))

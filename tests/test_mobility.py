@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 import oracle
-from sextant.jobs import mobility
+from sextant.jobs import bayes, clustering, mobility, people, regression, trees
 from sextant.operators import mobility as ops
+from sextant.operators.merge import DwellStore
 from sextant.sources import cell
 
 SITES = [(1, "A,10.50,50.1,extra"), (2, "B,11.0,51.2")]
@@ -95,7 +98,6 @@ def test_approx_phones_within_five_percent(spark, any_data):
 
 
 def test_dwell_merge_is_idempotent_and_order_free(spark, scratch):
-    from sextant.operators.merge import DwellStore
     log = _log(spark, ["p,10,A,1", "p,30,A,0"], "pings_20261001_c01.log").unionByName(
         _log(spark, ["p,50,A,1", "q,70,B,0"], "pings_20261002_c01.log")
         .withColumn("line_id", F.col("line_id") + 10))
@@ -112,6 +114,67 @@ def test_dwell_merge_is_idempotent_and_order_free(spark, scratch):
     assert results[0] == results[1] == [("p", "A", -30, 2), ("q", "B", 70, 1)]
 
 
+def test_an_interrupted_merge_can_be_repeated(spark, scratch):
+    day = cell.cell_events(_log(spark, ["p,10,A,1", "p,30,A,0"]))
+    # Made up for the test: a part that was half written, and a merge log without entries.
+    (Path(scratch) / "parts/half").mkdir(parents=True)
+    (Path(scratch) / "parts/half/part-0.parquet").write_bytes(b"PAR1")
+    (Path(scratch) / "merged").mkdir()
+    store = DwellStore(spark, scratch)
+    assert store.merge_day("20261001", day)
+    first = store.parts()
+    store.merge_day("20261002", day)
+    assert set(first) < set(store.parts())
+    store.compact()
+    reopened = DwellStore(spark, scratch)
+    assert len(reopened.parts()) == 1 and not reopened.merge_day("20261001", day)
+    assert [tuple(r) for r in reopened.table().collect()] == [("p", "A", 40, 2)]
+
+
+def test_times_near_the_64_bit_limits(spark):
+    top, low = 2**63 - 1, -2**63
+    lines = [f"p,{top},A,0", "p,5,A,0", "p,-10,A,0", f"q,{low},A,1", f"r,{top},A,0", f"r,{top},A,0",
+             f"s,{low},A,0", "s,1,A,1"]
+    got = {r["phone"]: r["dwell"] for r in
+           ops.dwell_time(cell.cell_events(_log(spark, lines))).collect()}
+    assert got == {"p": top - 5, "q": top, "r": top, "s": low}
+
+
+def test_a_busy_station_and_an_empty_phone_are_estimated(spark):
+    busy = spark.range(50_000).select(F.lit("A").alias("station_id"),
+                                      F.col("id").cast("string").alias("phone"))
+    events = busy.unionByName(spark.createDataFrame([("B", "")], "station_id string, phone string"))
+    got = dict(ops.approx_phones_per_station(events).collect())
+    assert abs(got["A"] - 50_000) <= 2_500 and got["B"] == 1
+
+
+LOADS = [(mobility.run_load_cell_log, "cell_log"), (mobility.run_load_cell_sites, "cell_sites"),
+         (people.run_load_people_strings, "people_lines"),
+         (people.run_load_people_typed, "people_lines"), (bayes.run_load_bayes_rows, "bayes_rows"),
+         (regression.run_load_regression_rows, "regression_rows"),
+         (clustering.run_load_points, "point_lines"),
+         (clustering.run_load_connection_features, "connection_records"),
+         (trees.run_load_cover_rows, "cover_rows")]
+
+
+@pytest.mark.parametrize("load,table", LOADS, ids=[load.__name__ for load, _ in LOADS])
+def test_every_line_is_loaded_or_quarantined(spark, sf001, scratch, load, table):
+    typed = load(spark, f"{sf001}/{table}.parquet", scratch)
+    bad = spark.read.parquet(f"{scratch}/quarantine")
+    assert bad.where("reason IS NULL").count() == 0
+    ids = typed.select("line_id").unionByName(bad.select("line_id"))
+    landed = spark.read.parquet(f"{sf001}/{table}.parquet").select("line_id").distinct()
+    assert ids.count() == ids.distinct().count() == landed.count()
+
+
+def test_longest_stay_reads_text_folders(spark, scratch):
+    for name, lines in [("log", ["p,100,A,1", "p,130,A,0", "broken"]), ("sites", ["A,1,2"])]:
+        spark.createDataFrame([(v,) for v in lines], "value string").write.text(f"{scratch}/{name}")
+    got = mobility.run_longest_stay(spark, f"{scratch}/log", f"{scratch}/sites", f"{scratch}/out")
+    assert [tuple(r) for r in got.collect()] == [("p", 30, "A", "1", "2")]
+    assert spark.read.parquet(f"{scratch}/out/log_quarantine").first()["value"] == "broken"
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = mobility.dwell_time(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<line_id:bigint,value:string>" in plan

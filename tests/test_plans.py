@@ -7,8 +7,9 @@ import re
 import pytest
 
 from sextant.jobs import bayes, mobility, people, regression, trees, words
+from sextant.operators import mobility as ops
 from sextant.plans.joins import broadcast_if_small
-from sextant.plans.ordering import with_position
+from sextant.sources import cell
 
 JVM_ONLY = [
     (mobility, "load_cell_log"), (mobility, "cell_log_quarantine"), (mobility, "dwell_time"),
@@ -51,19 +52,19 @@ def test_no_python_and_no_global_window(spark, sf001, module, name):
     if name == "top_words":
         # The ranking window only sees the ten rows kept by the preceding top-n.
         assert "TakeOrderedAndProject" in plan
-    elif name == "tag_partition":
-        # Positions are numbered per id range of at most DEFAULT_ROWS_PER_BUCKET rows; a table
-        # that fits one range is numbered in one task (see the multi-range check below).
-        assert len(unpartitioned) <= 1
     else:
         assert not unpartitioned, unpartitioned
 
 
-def test_positions_are_numbered_per_range(spark):
-    df = spark.range(0, 1000).withColumnRenamed("id", "line_id")
-    plan = _plan(with_position(df, "line_id", rows_per_bucket=100))
-    windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
-    assert windows and all(_bracket_groups(line) == 3 for line in windows)
+def test_slices_need_no_window_and_no_sort(spark, sf001):
+    plan = _plan(people.tag_partition(spark, sf001))
+    assert "Window" not in plan and "Sort" not in plan
+    assert "Window" not in _plan(people.sum_of_partition_max(spark, sf001))
+
+
+def test_phones_per_station_shuffle_sketches_once(spark, sf001):
+    events = cell.cell_events(spark.read.parquet(f"{sf001}/cell_log.parquet"), dedupe=False)
+    assert _plan(ops.approx_phones_per_station(events)).count("Exchange") == 1
 
 
 def test_broadcast_only_within_the_checked_bound(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -13,7 +14,7 @@ import oracle
 from sextant.jobs import people, words
 from sextant.operators import people as people_ops
 from sextant.operators import words as word_ops
-from sextant.plans.ordering import with_position
+from sextant.plans.ordering import contiguous_slice, id_at_rank
 from sextant.sources import people as people_src
 from sextant.sources.tables import distinct_lines
 
@@ -98,14 +99,29 @@ def test_slices_sum_and_sum_of_max(spark):
     assert people_ops.sum_of_slice_max(empty, 2).first()["total"] == 0
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 7, 50])
-def test_positions_match_brute_force(spark, rows_per_bucket):
-    rnd = random.Random(5)
-    ids = rnd.sample(range(10**6), 300)
+@pytest.mark.parametrize("ids", [
+    random.Random(5).sample(range(10**6), 300), [7], [-2**63, -1, 0, 2**63 - 1],
+    [i * 10**15 - 10**17 for i in range(200)]])
+def test_ids_at_ranks_match_a_sorted_list(spark, ids):
     df = spark.createDataFrame([(i,) for i in ids], "line_id bigint")
-    got = {r["line_id"]: r["position"] for r in
-           with_position(df, "line_id", rows_per_bucket=rows_per_bucket).collect()}
-    assert got == {v: i for i, v in enumerate(sorted(ids))}
+    for rank in {0, len(ids) // 3, len(ids) - 1}:
+        assert id_at_rank(df, "line_id", rank) == sorted(ids)[rank]
+
+
+@pytest.mark.parametrize("n,slices", [(1, 2), (7, 3), (9, 2), (2, 5)])
+def test_slices_are_equal_runs(spark, n, slices):
+    df = spark.range(n)
+    got = dict(df.select("id", contiguous_slice(df, "id", slices)).collect())
+    starts = [s * n // slices for s in range(1, slices)]
+    assert got == {i: sum(i >= start for start in starts) for i in range(n)}
+
+
+def test_an_existing_output_folder_stops_the_word_count_first(spark, scratch):
+    spark.createDataFrame([("a b",)], "value string").write.text(f"{scratch}/in")
+    (Path(scratch) / "out").mkdir()
+    with pytest.raises(AnalysisException, match="already exists"):
+        words.run_word_count(spark, f"{scratch}/in", f"{scratch}/out")
+    assert not list((Path(scratch) / "out").iterdir())
 
 
 def test_a_third_of_rows_copies_of_one_line(spark):
