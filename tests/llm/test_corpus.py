@@ -189,6 +189,27 @@ def test_leaks_are_found_inside_other_text(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(8)}
 
 
+def altered_items(spark, alter) -> tuple:
+    """Matches of 40 items of 30 to 49 words in texts that hold them altered, as id pairs."""
+    rng = random.Random(11)  # all words are made up for the test
+
+    def some(count: int) -> list[str]:
+        return [rng.choice(WORDS) + rng.choice(WORDS) for _ in range(count)]
+
+    items = [some(30 + i % 20) for i in range(40)]
+    texts = [some(60 + i % 4) + alter(words, some) + some(90) for i, words in enumerate(items)]
+    texts += [some(200) for _ in range(100)]
+    found = decontamination.benchmark_matches(*[spark.createDataFrame(
+        [(i, " ".join(t)) for i, t in enumerate(rows)], f"{name} long, text string")
+        for name, rows in (("doc_id", texts), ("item_id", items))]).collect()
+    return {(r["doc_id"], r["item_id"]) for r in found}, {(i, i) for i in range(40)}
+
+
+def test_items_without_their_opening_are_found(spark):
+    found, planted = altered_items(spark, lambda words, some: words[len(words) // 4:])
+    assert found == planted
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [(1, "response", "http://A.org/x?utm_source=f", 10, {"ETag": "1", "Age": "0"}, "one"),
             (2, "response", "https://a.org/x#top", 20, {"ETag": "2"}, "two"),
