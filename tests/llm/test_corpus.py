@@ -210,6 +210,12 @@ def test_items_without_their_opening_are_found(spark):
     assert found == planted
 
 
+def test_reworded_items_are_found(spark):
+    found, planted = altered_items(spark, lambda words, some: [
+        some(1)[0] if i % 5 in (1, 3) and i < 0.6 * len(words) else w for i, w in enumerate(words)])
+    assert found == planted
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [(1, "response", "http://A.org/x?utm_source=f", 10, {"ETag": "1", "Age": "0"}, "one"),
             (2, "response", "https://a.org/x#top", 20, {"ETag": "2"}, "two"),
