@@ -121,10 +121,10 @@ def rules() -> list[Rule]:
                    for a, k, w, p, c in found), key=lambda r: -r.priority)
 
 
-#: Every name above has one of these words, so texts without any need no rule at all.
-KEYWORDS = re.compile(r" (?:licen[cs]e[ds]?|licensed|spdx|copyright|permission|redistribution|"
-                      r"unencumbered|domain|reserved|cc|cc0|gpl|lgpl|agpl|apache|bsd|wtfpl|odbl|"
-                      r"eupl|0bsd|commons|unlicense|proprietary|gplv[23]|v[23]) ")
+#: Every rule's wording has one of these words, so texts without any need no rule at all.
+KEYWORDS = re.compile(r" (?:licen[cs]e(?:[ds]|v?[23])?|spdx|copyright|permission|"
+                      r"redistribution|unencumbered|domain|reserved|cc|cc0|(?:a|l)?gpl(?:v?[23])?|"
+                      r"apache|bsd|wtfpl|odbl|eupl|0bsd|commons|unlicense|proprietary|v[23]) ")
 DELIMITERS = bytes(b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20
                    for b in range(256))
 

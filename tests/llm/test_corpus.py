@@ -161,6 +161,29 @@ def test_license_phrases_and_containment():
     assert len([n for n in found["notices"] if n["label"] == "apache-2.0"]) == 1
 
 
+def shortest_example(wording: str) -> str:
+    """A text that ``wording`` matches: first alternatives, without what is optional."""
+    wording = wording.replace(r"(?: \S+){1,200}?", " x").replace(r"\d", "1")
+    while "(?:" in wording:
+        wording = re.sub(r"\(\?:([^()|]*)[^()]*\)(\??)", lambda m: "" if m[2] else m[1], wording)
+    return re.sub(r"\\", "", re.sub(r"[^\]]\?", "", re.sub(r"\[(.)[^\]]*\]", r"\1", wording)))
+
+
+def test_every_license_rule_is_reached():
+    for rule in licenses.rules():
+        text = shortest_example(rule.pattern.pattern[len("(?<= )"):-len("(?= )")])
+        assert rule.pattern.search(f" {text} "), (rule, text)
+        assert licenses.KEYWORDS.search(f" {text} "), text
+
+
+@pytest.mark.parametrize("name, label", [
+    ("LGPLv3", "lgpl-3.0"), ("LGPL3", "lgpl-3.0"), ("LGPLv2.1", "lgpl-2.1"), ("GPL2", "gpl-2.0"),
+    ("GPL3", "gpl-3.0"), ("AGPLv3", "agpl-3.0"), ("AGPL3", "agpl-3.0")])
+def test_short_license_names_are_enough(name, label):
+    found = licenses.scan(f"This tool is released under {name}")
+    assert found["labels"] == label and found["score"] == 0.95
+
+
 def test_segments_equal_the_best_sums():
     rng = np.random.default_rng(5)
     for _ in range(50):
