@@ -15,10 +15,11 @@ import argparse
 import inspect
 import sys
 
-from sextant.jobs import bayes, clustering, mobility, people, regression, streams, trees, words
+from sextant.jobs import (
+    bayes, clustering, mobility, people, regression, streams, trees, visits, words)
 from sextant.session import build_session
 
-_MODULES = (mobility, words, people, bayes, regression, clustering, trees, streams)
+_MODULES = (mobility, visits, words, people, bayes, regression, clustering, trees, streams)
 
 
 def available_jobs() -> dict:

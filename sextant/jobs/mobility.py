@@ -227,7 +227,7 @@ def dwell_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # DuckDB reference queries.
 
-_LOG_CTE = f"""
+EVENTS_CTE = f"""
 log_lines AS (SELECT DISTINCT line_id, file_name, value FROM cell_log),
 log_split AS (SELECT line_id, file_name, value, {duck.split('value', ',')} AS f FROM log_lines),
 log_typed AS (
@@ -237,7 +237,9 @@ log_typed AS (
 events AS (
   SELECT line_id, file_name, phone, station_id, t, flag,
          CASE WHEN flag = 1 THEN -t ELSE t END AS signed_t
-  FROM log_typed WHERE n >= 4 AND t IS NOT NULL AND flag IS NOT NULL),
+  FROM log_typed WHERE n >= 4 AND t IS NOT NULL AND flag IS NOT NULL)"""
+
+_LOG_CTE = f"""{EVENTS_CTE},
 dwell AS (
   SELECT phone, station_id, CAST(sum(signed_t) AS BIGINT) AS dwell
   FROM events GROUP BY phone, station_id),

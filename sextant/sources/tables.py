@@ -59,6 +59,12 @@ def write_load(typed: DataFrame, quarantine: DataFrame, out_dir: str) -> DataFra
     return typed.sparkSession.read.parquet(f"{out_dir}/typed")
 
 
+def stored(table: DataFrame, path: str) -> DataFrame:
+    """``table`` written to the new folder ``path`` and read back; fails when it exists."""
+    table.write.mode("errorifexists").parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Keep one copy per ``line_id`` of a landed table.
 
