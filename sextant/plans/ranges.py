@@ -8,9 +8,9 @@ carried there: the last row of the range before and the first row of the range a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: A long group is cut into at most this many ranges.
@@ -78,3 +78,22 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return (both.withColumn("previous", F.lag(row).over(by_row))
                 .withColumn("next", F.lead(row).over(by_row))
                 .where("side = 1").drop("side", "part"))
+
+
+def with_running(cut: DataFrame, keys: Sequence[str], order: Sequence[str], name: str,
+                 aggregate: Callable[[str], Column], value: str,
+                 join: Callable[[Column, Column], Column]) -> DataFrame:
+    """``cut`` with ``name``: the running ``aggregate`` of ``value`` up to and with each row.
+
+    ``cut`` comes from :func:`cut_long_groups`, cut by the first column of ``order``. ``join``
+    puts the aggregates of two parts together: ``+`` for sums. Keys are not null.
+    """
+    own = Window.partitionBy(*keys, "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (cut.where("part > 0").groupBy(*keys, "part").agg(aggregate(value).alias("__total"))
+                 .select(*keys, "part", aggregate("__total").over(earlier).alias("__before"))
+                 .where("__before is not null"))
+    both = cut.withColumn(name, aggregate(value).over(own)).join(
+        F.broadcast(before), [*keys, "part"], "left")
+    return both.withColumn(name, F.when(F.col("__before").isNull(), F.col(name)).otherwise(
+        join(F.col(name), F.col("__before")))).drop("__before")
