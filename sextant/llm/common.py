@@ -24,13 +24,13 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read back.
+def saved(df: DataFrame, name: str, **options: int) -> DataFrame:
+    """``df`` written once to the shared work folder, with writer ``options``, and read back.
 
     Cuts the lineage: a lost executor costs a re-read of this table, not of what made it.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -29,24 +29,21 @@ from sextant.llm.common import chunks, distinct_words, read_documents, saved
 from sextant.sources.tables import table_path
 
 TOP = 10
-SEGMENT_POSTINGS = 500_000
+SEGMENT_BYTES = 3_000_000
+#: A segment is one row of some megabytes. Files are written, and read, a few such rows at a time.
+FEW_ROWS = {"parquet.page.size.row.check.min": 4, "parquet.block.size": 32 << 20}
 ITEM_BLOCK = 10_000
-CHUNK_BYTES = 4_000_000
 #: Lower-cases A-Z and blanks every other ASCII character but digits and letters.
 TERM_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else ord(" ")
                    for b in range(256))
 
 
-def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct terms, the number of each term of all texts in a row, and each text's count.
-
-    Terms are runs of ASCII letters and digits and of any other characters beyond ASCII.
-    """
+def plain(texts: pa.Array) -> pa.Array:
+    """``texts`` in lower case, with blanks for all characters that belong to no term."""
     ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
-    plain = bytes(memoryview(data)[ends[0]:ends[-1]] if data else b"").translate(TERM_BYTES)
-    return distinct_words(pa.StringArray.from_buffers(
-        len(texts), pa.py_buffer(ends - ends[0]), pa.py_buffer(plain)))
+    kept = bytes(memoryview(data)[ends[0]:ends[-1]] if data else b"").translate(TERM_BYTES)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(ends - ends[0]), pa.py_buffer(kept))
 
 
 def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -54,25 +51,21 @@ def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def counted_terms(docs: DataFrame) -> DataFrame:
-    """``doc_id, length, terms, tfs`` per document: its terms, each once, and their counts."""
+def measured(docs: DataFrame) -> DataFrame:
+    """``doc_id, length, text`` per document: its number of terms, and its :func:`plain` text.
+
+    Terms are runs of ASCII letters and digits and of any characters beyond ASCII.
+    """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in chunks(batch.column(1), CHUNK_BYTES):
-                words, codes, lengths = terms(texts)
-                doc = np.repeat(np.arange(len(texts)), lengths)
-                found, tfs = np.unique(doc * max(1, len(words)) + codes, return_counts=True)
-                doc, code = np.divmod(found, max(1, len(words)))
-                ends = pa.array(np.searchsorted(doc, np.arange(len(texts) + 1)), pa.int32())
+            for first, texts in chunks(batch.column(1), SEGMENT_BYTES):
+                kept = plain(texts)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(texts)), pa.array(lengths),
-                     pa.ListArray.from_arrays(ends, pa.array(words, pa.string()).take(pa.array(code))),
-                     pa.ListArray.from_arrays(ends, pa.array(tfs, pa.int32()))],
-                    names=["doc_id", "length", "terms", "tfs"])
+                    [batch.column(0).slice(first, len(texts)), pa.array(distinct_words(kept)[2]), kept],
+                    names=["doc_id", "length", "text"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
-        "doc_id is not null").mapInArrow(
-        counted, "doc_id long, length long, terms array<string>, tfs array<int>")
+        "doc_id is not null").mapInArrow(counted, "doc_id long, length long, text string")
 
 
 @dataclass
@@ -83,28 +76,29 @@ class SearchIndex:
     documents: int
 
 
-def segment(rows: pa.RecordBatch, documents: int, all_terms: int) -> dict[str, np.ndarray | pa.Array]:
-    """The index of some documents: postings by term, normaliser and count.
+def segment(ids: pa.Array, texts: pa.Array, documents: int, all_terms: int
+            ) -> dict[str, np.ndarray | pa.Array]:
+    """The index of some documents, given by :func:`plain` texts: postings by term, ``m`` and ``tf``.
 
     ``runs`` of postings with equal term, ``m`` and ``tf`` are listed per term, the highest
     ``tf`` of each stratum first. ``places`` are the documents' places in ``doc_ids``.
     """
-    sizes = pc.list_value_length(rows.column(2)).to_numpy(zero_copy_only=False)
-    place = np.repeat(np.arange(len(rows), dtype=np.int32), sizes)
-    m = 10 + 90 * rows.column(1).to_numpy() * documents // all_terms
-    tf = rows.column(3).flatten().to_numpy()
-    coded = rows.column(2).flatten().dictionary_encode()
-    code = coded.indices.to_numpy()
+    words, codes, lengths = distinct_words(texts)
+    m = 10 + 90 * lengths * documents // all_terms
+    found, tf = np.unique(np.repeat(np.arange(len(ids)), lengths) * len(words) + codes, return_counts=True)
+    place, code = np.divmod(found, len(words))
+    # Words that only stood in blanks have no postings; the others are numbered without gaps.
+    used, code = np.unique(code, return_inverse=True)
     order = np.lexsort((-tf, m[place], code))
     place, tf, code = place[order], tf[order], code[order]
     stratum = m[place]
     new = np.ones(len(code), bool)
     new[1:] = (np.diff(code) != 0) | (np.diff(stratum) != 0) | (np.diff(tf) != 0)
     starts = np.flatnonzero(new)
-    return {"terms": coded.dictionary, "frequencies": np.bincount(code),
+    return {"terms": words[used], "frequencies": np.bincount(code),
             "runs": np.bincount(code[starts]), "run_m": stratum[starts], "run_tf": tf[starts],
             "run_size": np.diff(np.append(starts, len(code))), "places": place,
-            "doc_ids": rows.column(0)}
+            "doc_ids": ids}
 
 
 SEGMENT_TYPES = {
@@ -121,27 +115,22 @@ def build_index(docs: DataFrame) -> SearchIndex:
     Texts that are null or have no terms, and rows without an id, are left out. Rows that share
     an id are documents of their own. Other columns are ignored.
     """
-    counted = saved(counted_terms(docs).where("length > 0"), "search-terms")
+    counted = saved(measured(docs).where("length > 0"), "search-texts")
     documents, all_terms = counted.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
 
     def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends = np.cumsum(pc.list_value_length(batch.column(2)).to_numpy(zero_copy_only=False),
-                             dtype=np.int64)
-            start = 0
-            while start < len(batch):
-                done = ends[start - 1] if start else 0
-                stop = max(start + 1, int(np.searchsorted(ends, done + SEGMENT_POSTINGS, "right")))
-                made = segment(batch.slice(start, stop - start), documents, all_terms)
+            for first, texts in chunks(batch.column(1), SEGMENT_BYTES):
+                made = segment(batch.column(0).slice(first, len(texts)), texts, documents, all_terms)
                 yield pa.RecordBatch.from_arrays(
                     [pa.ListArray.from_arrays(pa.array([0, len(made[name])], pa.int32()),
                                               pa.array(made[name]).cast(t))
                      for name, t in SEGMENT_TYPES.items()], names=list(SEGMENT_TYPES))
-                start = stop
 
     by_length = counted.repartitionByRange("length", "doc_id").sortWithinPartitions(
-        "length", "doc_id")
-    return SearchIndex(saved(by_length.mapInArrow(built, SEGMENT_SCHEMA), "search-index"), documents)
+        "length", "doc_id").select("doc_id", "text")
+    return SearchIndex(saved(
+        by_length.mapInArrow(built, SEGMENT_SCHEMA), "search-index", **FEW_ROWS), documents)
 
 
 def document_frequencies(index: SearchIndex, vocabulary: pa.Array) -> np.ndarray:
@@ -241,7 +230,7 @@ def search(index: SearchIndex, items: DataFrame, top: int = TOP) -> DataFrame:
 
 def _search_block(index: SearchIndex, rows: tuple, queries: DataFrame, top: int) -> DataFrame:
     spark = queries.sparkSession
-    words, codes, lengths = terms(pa.array([row["text"] for row in rows], pa.string()))
+    words, codes, lengths = distinct_words(plain(pa.array([row["text"] for row in rows], pa.string())))
     items = [np.unique(part) for part in np.split(codes, np.cumsum(lengths)[:-1])]
     vocabulary = pa.array(words, pa.string())
     df = document_frequencies(index, vocabulary)

@@ -12,16 +12,16 @@ from sextant.llm import ranked_search as rs
 DOCS = "doc_id long, text string, score long"
 
 
-@pytest.mark.parametrize("size", [rs.SEGMENT_POSTINGS, 3000])
+@pytest.mark.parametrize("size", [rs.SEGMENT_BYTES, 20_000])
 def test_matches_reference_sql(spark, any_data, monkeypatch, size):
-    monkeypatch.setattr(rs, "SEGMENT_POSTINGS", size)
+    monkeypatch.setattr(rs, "SEGMENT_BYTES", size)
     oracle.assert_matches(rs.ranked_documents(spark, any_data), any_data, rs.RANKED_DOCUMENTS_SQL)
 
 
 def test_terms():
     import pyarrow as pa
     texts = pa.array(["skip", "A-b ÉcÉ\x00d9_", "", " b "]).slice(1)
-    words, codes, counts = rs.terms(texts)
+    words, codes, counts = rs.distinct_words(rs.plain(texts))
     assert [words[c] for c in codes] == ["a", "b", "ÉcÉ", "d9", "b"] and counts.tolist() == [4, 0, 1]
 
 
