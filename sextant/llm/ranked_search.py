@@ -101,12 +101,24 @@ def segment(ids: pa.Array, texts: pa.Array, documents: int, all_terms: int
             "doc_ids": ids}
 
 
-SEGMENT_TYPES = {
-    "terms": pa.string(), "frequencies": pa.int32(), "runs": pa.int32(), "run_m": pa.int64(),
-    "run_tf": pa.int32(), "run_size": pa.int32(), "places": pa.int32(), "doc_ids": pa.int64()}
-SEGMENT_SCHEMA = ", ".join(
-    f"{name} array<{'string' if t == pa.string() else 'long' if t == pa.int64() else 'int'}>"
-    for name, t in SEGMENT_TYPES.items())
+#: Columns of the index. Terms are one string, with blanks between them; numbers are packed.
+SEGMENT_TYPES = {"terms": None, "frequencies": np.int32, "runs": np.int32, "run_m": np.int64,
+                 "run_tf": np.int32, "run_size": np.int32, "places": np.int32, "doc_ids": np.int64}
+SEGMENT_SCHEMA = ", ".join(f"{name} {'binary' if t else 'string'}" for name, t in SEGMENT_TYPES.items())
+
+
+def packed(part: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
+    """A segment as a row of the index."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array([np.asarray(part[name]).astype(t).tobytes() if t else " ".join(part[name])])
+         for name, t in SEGMENT_TYPES.items()], names=list(SEGMENT_TYPES))
+
+
+def unpacked(column: pa.Array, row: int, name: str) -> np.ndarray | pa.Array:
+    """One column of a segment, from row ``row`` of a batch."""
+    if SEGMENT_TYPES[name]:
+        return np.frombuffer(column[row].as_buffer(), SEGMENT_TYPES[name])
+    return pc.split_pattern(column.slice(row, 1), " ").flatten()
 
 
 def build_index(docs: DataFrame) -> SearchIndex:
@@ -121,11 +133,8 @@ def build_index(docs: DataFrame) -> SearchIndex:
     def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in chunks(batch.column(1), SEGMENT_BYTES):
-                made = segment(batch.column(0).slice(first, len(texts)), texts, documents, all_terms)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(pa.array([0, len(made[name])], pa.int32()),
-                                              pa.array(made[name]).cast(t))
-                     for name, t in SEGMENT_TYPES.items()], names=list(SEGMENT_TYPES))
+                yield packed(segment(batch.column(0).slice(first, len(texts)), texts,
+                                     documents, all_terms))
 
     by_length = counted.repartitionByRange("length", "doc_id").sortWithinPartitions(
         "length", "doc_id").select("doc_id", "text")
@@ -138,10 +147,11 @@ def document_frequencies(index: SearchIndex, vocabulary: pa.Array) -> np.ndarray
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(vocabulary), np.int64)
         for batch in batches:
-            number = pc.index_in(batch.column(0).flatten(), value_set=vocabulary)
-            known = number.is_valid().to_numpy(zero_copy_only=False)
-            totals += np.bincount(number.drop_null().to_numpy(), minlength=len(totals),
-                                  weights=batch.column(1).flatten().to_numpy()[known]).astype(np.int64)
+            for row in range(len(batch)):
+                number = pc.index_in(unpacked(batch.column(0), row, "terms"), value_set=vocabulary)
+                known = number.is_valid().to_numpy(zero_copy_only=False)
+                totals[number.drop_null().to_numpy()] += unpacked(
+                    batch.column(1), row, "frequencies")[known]
         met = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(totals[met])], names=["term", "df"])
 
@@ -243,10 +253,10 @@ def _search_block(index: SearchIndex, rows: tuple, queries: DataFrame, top: int)
         best = [Best(top) for _ in items]
         for batch in batches:
             for row in range(len(batch)):
-                part = {name: batch.column(i)[row].values for i, name in enumerate(SEGMENT_TYPES)}
-                number = pc.index_in(part.pop("terms"), value_set=vocabulary).fill_null(-1)
-                search_segment({name: column.to_numpy() for name, column in part.items()},
-                               number.to_numpy(), weights, items, best)
+                part = {name: unpacked(column, row, name)
+                        for name, column in zip(SEGMENT_TYPES, batch.columns)}
+                number = pc.index_in(part["terms"], value_set=vocabulary).fill_null(-1).to_numpy()
+                search_segment(part, number, weights, items, best)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.repeat(np.arange(len(best)), [len(b.ids) for b in best])),
              pa.array(np.concatenate([b.ids for b in best])),
