@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sextant.plans.workspace import work_dir
 from sextant.sources.tables import table_path
 
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 3_000_000
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ class WordMemo(dict):
     drop what it keeps per code.
     """
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit, self.new = limit, []
 
