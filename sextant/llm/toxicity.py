@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,7 +38,9 @@ PRIOR_SHARE = 0.01
 ERRORS_OFF = 1.0
 DRIFT = 1.0
 SAMPLE_ROWS = 50_000
-FOLDS, HELD_OUT_FOLD, CALIBRATION_FOLD = 5, 0, 4
+FOLDS, HELD_OUT_FOLD = 5, 0
+#: One in so many labelled texts of each kind calibrates instead of teaching weights.
+CALIBRATION_SHARE = 4
 EULER = 0.5772156649
 EDGES = ".,;:!?\"'()[]{}*#%&$|<>-_"
 
@@ -88,7 +90,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = kept_in_worker("toxicity buckets", BucketMemo)
-        sums = np.zeros((3, BUCKETS), dtype=np.int64)
+        sums = np.zeros((3, BUCKETS), dtype=np.int32)
         for batch in batches:
             labels = batch.column(1).fill_null(-1).to_numpy(zero_copy_only=False)
             for first, texts in chunks(batch.column(0)):
@@ -99,7 +101,7 @@ def count_words(docs: DataFrame) -> DataFrame:
                 for row, part in ((0, own), (1, own[label == 1]), (2, own[label == 0])):
                     sums[row] += np.bincount(part, minlength=BUCKETS)
         met = np.flatnonzero(sums[0])
-        yield pa.RecordBatch.from_arrays([pa.array(met), *map(pa.array, sums[:, met])],
+        yield pa.RecordBatch.from_arrays([pa.array(met), *map(pa.array, sums[:, met].astype(np.int64))],
                                          names=["bucket", "total", "toxic", "clean"])
 
     return docs.select("text", "toxic").mapInArrow(
@@ -126,30 +128,31 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments ``(start, stop, score)``, best first, in linear time.
 
     Each stays on a list with the sums before and after it; a new positive score merges with
-    earlier ones as long as that raises the sum.
+    earlier ones as long as that raises the sum. ``lower`` is the nearest earlier segment that
+    starts from a lower sum, so a search passes over the segments between only once.
     """
     ends = np.cumsum(scores)
-    held: list[tuple[int, int, float, float]] = []
+    held: list[tuple[int, int, float, float, int]] = []
     for i in np.flatnonzero(scores > 0):
         start, stop, before, after = int(i), int(i) + 1, float(ends[i] - scores[i]), float(ends[i])
         while True:
-            j = len(held) - 1
-            skipped = []
-            while j >= 0 and held[j][2] >= before:
-                skipped.append(held[j])
-                j -= 1
-            if j < 0 or held[j][3] >= after:
+            lower = len(held) - 1
+            while lower >= 0 and held[lower][2] >= before:
+                lower = held[lower][4]
+            if lower < 0 or held[lower][3] >= after:
                 break
-            start, before = held[j][0], held[j][2]
-            del held[j:]
-        held.append((start, stop, before, after))
-    return sorted(((a, b, r - l) for a, b, l, r in held), key=lambda s: (-s[2], s[0]))
+            start, before = held[lower][0], held[lower][2]
+            del held[lower:]
+        held.append((start, stop, before, after, lower))
+    return sorted(((a, b, r - l) for a, b, l, r, _ in held), key=lambda s: (-s[2], s[0]))
 
 
 def scored_texts(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = (),
-                 max_e_value: float = 0.01) -> DataFrame:
+                 max_e_value: float = 0.01, with_text: bool = False) -> DataFrame:
     """Per row of ``docs``: ``keep`` columns, ``words``, ``best``, ``score`` and ``passages``.
 
+    ``with_text`` adds the text that was scored, as ``scored text``, before them.
+
     ``best`` is the highest segment sum, ``passages`` all segments that fewer than
     ``max_e_value`` clean texts of that length would show: ``start`` and ``stop`` in words,
     ``score`` and ``e_value``.
@@ -173,34 +176,38 @@ def scored_texts(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] =
                                  [{"start": a, "stop": b, "score": s, "e_value": e}
                                   for a, b, s in found
                                   if (e := math.exp(log_size - m["scale"] * s)) <= max_e_value]))
-                kept = [c.slice(first, len(texts)) for c in batch.columns[1:]]
+                kept = [c.slice(first, len(texts)) for c in batch.columns[skipped:]]
                 yield pa.RecordBatch.from_arrays(
                     [*kept, *(pa.array(c, t) for c, t in zip(zip(*rows), types))],
-                    names=[*keep, "words", "best", "score", "passages"])
+                    names=[*batch.schema.names[skipped:], "words", "best", "score", "passages"])
 
     types = [pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct(
         [("start", pa.int64()), ("stop", pa.int64()), ("score", pa.float64()),
          ("e_value", pa.float64())]))]
+    skipped = 0 if with_text else 1
     chosen = docs.select(F.col("text").cast("string").alias("scored text"), *keep)
     own = StructType.fromDDL("words long, best double, score double, passages "
                              "array<struct<start:long,stop:long,score:double,e_value:double>>")
-    return chosen.mapInArrow(scored, StructType(chosen.schema.fields[1:] + own.fields))
+    return chosen.mapInArrow(scored, StructType(chosen.schema.fields[skipped:] + own.fields))
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn from ``labels(doc_id, toxic)``, apart from fold 0 of the ids.
 
     At most ``max_rows`` labelled documents are used, chosen by a hash of their id; the prior
-    counts all documents. Several labels of one id count as toxic if any is. Without labels of
-    both kinds nothing is toxic.
+    counts all documents. A quarter of each kind, one text at least, calibrates the score. Several
+    labels of one id count as toxic if any is. Without two labels of both kinds nothing is toxic.
     """
     fold = fold_of(F.col("doc_id"), FOLDS)
     chosen = (labels.where("doc_id is not null and toxic in (0, 1)").where(fold != HELD_OUT_FOLD)
               .groupBy(F.col("doc_id").cast("long")).agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    calibrates = fold == CALIBRATION_FOLD
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = saved(chosen.withColumn("place", place), "toxicity-labels")
+    calibrates = F.col("place") % CALIBRATION_SHARE == 2
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    counts = count_words(texts.join(F.broadcast(chosen.where(~calibrates)), "doc_id", "left"))
+    counts = count_words(texts.join(
+        F.broadcast(chosen.where(~calibrates).drop("place")), "doc_id", "left"))
     counts = saved(counts, "toxicity-counts")
     model = ToxicityModel(np.full(BUCKETS, -DRIFT, dtype=np.float32))
     if not counts.where("toxic > 0").head(1) or not counts.where("clean > 0").head(1):
@@ -247,8 +254,10 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """``docs`` without the rows whose text scores ``threshold`` or more."""
-    rows = docs.select("text", F.struct("*").alias("row"))
-    return scored_texts(rows, model, ("row",)).where(F.col("score") < threshold).select("row.*")
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    scored = scored_texts(docs.select("text", others), model, ("row",), with_text=True)
+    return scored.where(F.col("score") < threshold).select(
+        *[F.col("scored text").alias(c) if c == "text" else F.col(f"row.{c}") for c in docs.columns])
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
