@@ -8,7 +8,8 @@ places shares a fingerprint between them.
 Fingerprints found in one place only are dropped. Around the others the matches are extended
 both ways over all windows that selected them. A window whose lines already stand at an earlier
 place, by document id and then position, is removed. Together the windows of a repeated passage
-cover it from its first line to its last, and its first occurrence stays.
+cover it from its first line to its last, and its first occurrence stays. Where a passage repeats
+within one document, windows of the repeat can reach into the first occurrence; its lines stay.
 """
 
 from __future__ import annotations
@@ -77,16 +78,22 @@ def line_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def repeated_windows(found: DataFrame) -> DataFrame:
-    """The windows of ``found`` whose lines stand at an earlier place too."""
+    """The windows of ``found`` whose lines stand at an earlier place too, with ``stays`` false.
+
+    The first windows of contents that repeat within their document come along, ``stays`` true.
+    """
     shared = found.where("selected").groupBy("fingerprint").agg(F.count("*").alias("n")).where(
         "n > 1").select("fingerprint")
     around = found.join(shared, "fingerprint", "left_semi")
-    place = F.struct("doc_id", "text_key", "first_line")
-    firsts = around.groupBy("content").agg(F.min(place).alias("first_place"),
-                                           F.max(place).alias("last_place"))
-    repeated = firsts.where(~F.col("first_place").eqNullSafe(F.col("last_place")))
-    return around.join(repeated, "content").where(~place.eqNullSafe(F.col("first_place"))).select(
-        "doc_id", "text_key", "first_line", "last_line")
+    place = F.struct("doc_id", "text_key", "first_line", "last_line")
+    firsts = around.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    repeated = firsts.where(~F.col("first").eqNullSafe(F.col("last"))).drop("last")
+    later = around.join(repeated, "content").where(~place.eqNullSafe(F.col("first")))
+    within = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    return later.select(F.explode(F.array(
+        F.struct(place.alias("window"), F.lit(False).alias("stays")),
+        F.when(within, F.struct(F.col("first").alias("window"), F.lit(True).alias("stays"))))).alias("w")
+        ).where("w is not null").select("w.window.*", "w.stays")
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -103,7 +110,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     found = saved(line_windows(keyed.select(F.col("__id").alias("doc_id"), F.col("__key").alias(
         "text_key"), F.col("text").cast("string").alias("text")), min_words), "line-windows")
     spans = repeated_windows(found).groupBy("doc_id", "text_key").agg(
-        F.collect_set(F.struct("first_line", "last_line")).alias("__spans"))
+        F.collect_set(F.struct("first_line", "last_line", "stays")).alias("__spans"))
     joined = keyed.join(spans, keyed["__id"].eqNullSafe(spans["doc_id"])
                         & (keyed["__key"] == spans["text_key"]), "left").select(
         keyed["text"].cast("string").alias("__text"), spans["__spans"],
@@ -116,11 +123,12 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 gone = 0
                 if own:
                     lines = text.split("\n")
-                    change = np.zeros(len(lines) + 1, dtype=np.int64)
+                    change = np.zeros((2, len(lines) + 1), dtype=np.int64)
                     for span in own:
-                        change[span["first_line"]] += 1
-                        change[span["last_line"] + 1] -= 1
-                    stays = np.cumsum(change[:-1]) == 0
+                        change[int(span["stays"]), span["first_line"]] += 1
+                        change[int(span["stays"]), span["last_line"] + 1] -= 1
+                    repeats, firsts = np.cumsum(change[:, :-1], axis=1)
+                    stays = (repeats == 0) | (firsts > 0)
                     text = "\n".join(x for x, s in zip(lines, stays) if s)
                     gone = int((~stays).sum())
                 texts.append(text)

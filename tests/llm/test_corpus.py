@@ -6,6 +6,7 @@ import collections
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -147,6 +148,14 @@ def test_repeated_passages_go_and_first_ones_stay(docs):
     assert found[4] == found[5] == prose(1, 40)
 
 
+def test_a_passage_that_repeats_inside_a_text_keeps_its_first_occurrence(spark):
+    a, b, c = (prose(50 + i, 25) for i in range(3))
+    texts = [[a] * 6, [b, c] * 3, [a, a, c], [b, c, "end"]]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.text.split("\n") for r in lines.remove_repeats(docs).collect()}
+    assert got == {0: [a, a], 1: [b, c, b], 2: [c], 3: ["end"]}
+
+
 def test_passage_of_short_lines_is_cut_to_its_last_line():
     passage = "\n".join(prose(20 + i, 20) for i in range(4))
     spans = [(a, b) for a, b, *_ in lines.windows("own\n" + passage + "\nother")]
@@ -195,7 +204,36 @@ def test_segments_equal_the_best_sums():
         assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
 
 
-def test_learns_toxic_words_and_languages(spark, data_root):
+def test_a_million_words_are_scanned_in_seconds():
+    # Positive scores that start ever lower and end ever higher used to be compared with all before.
+    for drift in (-0.5, 0.0, 0.5):
+        scores = np.random.default_rng(0).normal(drift, 1, 1_000_000)
+        began = time.monotonic()
+        toxicity.segments(scores)
+        assert time.monotonic() - began < 30
+
+
+def test_toxic_texts_score_higher_than_clean_ones(spark):
+    # Words and labels are made up for the test.
+    rng = random.Random(4)
+    rows = []
+    for i in range(400):
+        words = prose(i, 120).split()
+        if i % 4 == 0:
+            at = rng.randrange(100)
+            words[at:at + 10] = rng.choices(["vexolt", "grubnak", "snarvit"], k=10)
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    scored = toxicity.score_documents(docs, model).where("crc32(cast(doc_id as string)) % 5 = 0").collect()
+    toxic, clean = ([r.score for r in scored if (r.doc_id % 4 == 0) == kind] for kind in (True, False))
+    assert min(toxic) > max(clean) and min(toxic) >= 0.5 > max(clean)
+    kept = toxicity.without_toxic(docs, model)
+    assert kept.columns == docs.columns and {r.text for r in kept.collect()} == {
+        t for i, t, toxic in rows if not toxic}
+
+
+def test_learns_languages(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     found = language.identify(docs.where("doc_id % 4 = 0"), language.train(
         docs.where("doc_id % 4 > 0"))).join(docs.select("doc_id", "lang"), "doc_id")
