@@ -29,7 +29,7 @@ from sextant.llm.common import chunks, distinct_words, read_documents, saved
 from sextant.sources.tables import table_path
 
 TOP = 10
-SEGMENT_BYTES = 3_000_000
+SEGMENT_BYTES = 2_000_000
 #: A segment is one row of some megabytes. Files are written, and read, a few such rows at a time.
 FEW_ROWS = {"parquet.page.size.row.check.min": 4, "parquet.block.size": 32 << 20}
 ITEM_BLOCK = 10_000
@@ -135,6 +135,7 @@ def build_index(docs: DataFrame) -> SearchIndex:
             for first, texts in chunks(batch.column(1), SEGMENT_BYTES):
                 yield packed(segment(batch.column(0).slice(first, len(texts)), texts,
                                      documents, all_terms))
+            del batch, texts  # before the next batch arrives
 
     by_length = counted.repartitionByRange("length", "doc_id").sortWithinPartitions(
         "length", "doc_id").select("doc_id", "text")

@@ -32,65 +32,65 @@ def sq_distances(x: np.ndarray, c: np.ndarray) -> np.ndarray:
     return acc
 
 
-def stats_schema(width: int) -> str:
-    sums = ", ".join(f"s{j} double" for j in range(width))
-    return f"model int, cluster int, n long, cost double, {sums}"
+STATS_SCHEMA = ("model int, cluster int, part int, n long, cost double, sums array<double>, "
+                "far double, farthest array<double>")
+_STATS = pa.schema([("model", pa.int32()), ("cluster", pa.int32()), ("part", pa.int32()),
+                    ("n", pa.int64()), ("cost", pa.float64()), ("sums", pa.list_(pa.float64())),
+                    ("far", pa.float64()), ("farthest", pa.list_(pa.float64()))])
+
+
+def _part() -> int:
+    from pyspark import TaskContext
+    context = TaskContext.get()
+    return context.partitionId() if context else 0
 
 
 def partial_stats(models: list[np.ndarray], width: int):
-    """mapInArrow function: per task, per model and nearest cluster, count, cost and sums."""
+    """mapInArrow function over ``features, weight``: one row per task, model and nearest cluster.
+
+    Gives the weight, the cost and coordinate sums. The row of the cluster with the task's point
+    farthest from its centre has that point and its squared distance; other rows have -1 there.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = [np.zeros(len(c), dtype=np.int64) for c in models]
         cost = [np.zeros(len(c)) for c in models]
         sums = [np.zeros((len(c), width)) for c in models]
+        far = [(-1.0, 0, []) for _ in models]
         for batch in batches:
             if len(batch) == 0:
                 continue
             x = matrix(batch, width)
+            weight = batch.column("weight").to_numpy().astype(np.float64)
             for m, c in enumerate(models):
                 d = sq_distances(x, c)
                 idx = d.argmin(axis=1)
                 best = d[np.arange(len(idx)), idx]
-                n[m] += np.bincount(idx, minlength=len(c))
-                cost[m] += np.bincount(idx, weights=best, minlength=len(c))
+                n[m] += np.bincount(idx, weights=weight, minlength=len(c)).astype(np.int64)
+                cost[m] += np.bincount(idx, weights=best * weight, minlength=len(c))
                 for j in range(width):
-                    sums[m][:, j] += np.bincount(idx, weights=x[:, j], minlength=len(c))
-        cols: dict[str, list] = {"model": [], "cluster": [], "n": [], "cost": []}
-        for j in range(width):
-            cols[f"s{j}"] = []
-        for m, c in enumerate(models):
-            for i in np.nonzero(n[m])[0]:
-                cols["model"].append(m)
-                cols["cluster"].append(int(i))
-                cols["n"].append(int(n[m][i]))
-                cols["cost"].append(float(cost[m][i]))
-                for j in range(width):
-                    cols[f"s{j}"].append(float(sums[m][i, j]))
-        schema = pa.schema([("model", pa.int32()), ("cluster", pa.int32()),
-                            ("n", pa.int64()), ("cost", pa.float64())]
-                           + [(f"s{j}", pa.float64()) for j in range(width)])
-        yield pa.RecordBatch.from_pydict(cols, schema=schema)
+                    sums[m][:, j] += np.bincount(idx, weights=x[:, j] * weight, minlength=len(c))
+                top = int(best.argmax())
+                if best[top] > far[m][0]:
+                    far[m] = float(best[top]), int(idx[top]), x[top].tolist()
+        rows, part = [], _part()
+        for m in range(len(models)):
+            for i in np.flatnonzero(n[m]).tolist():
+                holds = far[m][1] == i
+                rows.append({"model": m, "cluster": i, "part": part, "n": int(n[m][i]),
+                             "cost": float(cost[m][i]), "sums": sums[m][i].tolist(),
+                             "far": far[m][0] if holds else -1.0, "farthest": far[m][2] if holds else []})
+        yield pa.RecordBatch.from_pylist(rows, _STATS)
     return run
 
 
-def sampler(centres: np.ndarray, width: int, scale: float, seed: int):
-    """mapInArrow function: keep each point with probability ``min(1, scale * d^2)``.
-
-    The generator is seeded by ``seed`` and the partition number, so a recomputed task keeps
-    the same points.
-    """
+def sampler(centres: np.ndarray, width: int, scale: float):
+    """mapInArrow function over ``features, weight, u``: keep each point with probability
+    ``min(1, scale * weight * d^2)``, which it does when its ``u`` in [0, 1) lies below that."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-        ctx = TaskContext.get()
-        rng = np.random.default_rng([seed, ctx.partitionId() if ctx else 0])
-        schema = pa.schema([("features", pa.list_(pa.float64()))])
         for batch in batches:
             if len(batch) == 0:
                 continue
-            x = matrix(batch, width)
-            d = sq_distances(x, centres).min(axis=1)
-            keep = rng.random(len(x)) < np.minimum(1.0, scale * d)
-            chosen = x[keep]
-            if len(chosen):
-                yield pa.RecordBatch.from_pydict({"features": chosen.tolist()}, schema=schema)
+            d = sq_distances(matrix(batch, width), centres).min(axis=1)
+            keep = batch.column("u").to_numpy() < scale * d * batch.column("weight").to_numpy()
+            yield batch.select(["features"]).filter(pa.array(keep))
     return run

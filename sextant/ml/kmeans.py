@@ -1,22 +1,26 @@
 """k-means clustering of ``features array<double>`` rows, for one k or many at once.
 
-Fitting is distributed Lloyd iteration. Every pass over the (persisted) points serves all
-models being fitted: each task assigns its points to the nearest centre of every model with
-numpy (``mapInArrow``, whole Arrow batches at a time) and emits one partial row per model and
-cluster (point count, coordinate sums, squared-distance sum). Spark sums the partials per
-``(model, cluster)``; only those ``sum(k)`` rows reach the driver, where the new centres are
-the means. A sweep over k = 1..30 therefore costs one pass per iteration, not one per model
-and iteration.
-
-Initialisation is k-means|| (Bahmani et al., 2012): a random first centre, then a few rounds
-that keep each point with probability ``min(1, l * d^2 / cost)``; the candidates are weighted
+Fitting is distributed Lloyd iteration over the distinct vectors, each weighted by its number of
+rows. Every pass over them serves all models being fitted: each task assigns its points to the
+nearest centre of every model with numpy (``mapInArrow``, whole Arrow batches at a time) and emits
+one partial row per model and cluster. Spark sums the partials per ``(model, cluster)``; only
+those ``sum(k)`` rows reach the driver, where the new centres are the means. A sweep over
+k = 1..30 therefore costs one pass per iteration, not one per model and iteration.
+
+Initialisation is k-means|| (Bahmani et al., 2012): a first centre, then rounds that keep each
+point with probability ``min(1, l * d^2 / cost)`` and always the farthest one, until there are
+enough candidates for the largest k or every distinct vector is one. The candidates are weighted
 by the points closest to them, and each model is seeded by weighted k-means++ on that small
-candidate set (``l`` is twice the largest k). A model stops when its centres no longer move
-(they are then the means of their points) or after ``max_iter`` passes.
+candidate set (``l`` is twice the largest k). A centre that loses all its points moves to the point
+farthest from its centre, so a model has k clusters whenever there are k distinct vectors.
 
-Each k is fitted from a few differently seeded starts in the same passes (they share every
-scan, so they add computation per row but no passes). The result for a k is a start that
-reached a fixed point, the cheapest such start when several did, else the cheapest start.
+A start settles when its centres no longer move: they are then the means of their points. Each k is
+fitted from a few differently seeded starts in the same passes, for ``max_iter`` passes. Where none
+has settled by then, the cheapest one is taken up again as a new start. The result for a k is its
+cheapest settled start.
+
+Vectors are dealt by hash and summed in a fixed order, and chance comes from hashes of the
+vectors, so results don't depend on the number of cores or on how the input is split.
 
 Results are renumbered in ascending lexicographic order of the centres. Membership, sizes and
 cost of a fitted model are computed with column expressions (:meth:`Centres.nearest`): the
@@ -45,7 +49,7 @@ MAX_ITER = 20
 SEED = 42
 # Library default number of clusters.
 DEFAULT_K = 2
-# Rounds of k-means|| sampling, and expected candidates kept per round per cluster.
+# Least rounds of k-means|| sampling, and expected candidates kept per round per cluster.
 INIT_ROUNDS = 5
 OVERSAMPLE = 2.0
 # Local Lloyd iterations of the weighted candidates after k-means++ seeding.
@@ -54,9 +58,8 @@ LOCAL_ITER = 30
 RESTARTS = 3
 # A centre whose coordinates move by at most this (relative to its size) has converged.
 MOVE_TOLERANCE = 1e-12
-# Per-task partials (one row per task, model and cluster) are summed on the driver when there
-# are at most this many; beyond it they are summed by a Spark aggregation first.
-DRIVER_REDUCE_ROWS = 100_000
+# Distinct vectors per partition.
+PARTITION_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -84,26 +87,31 @@ class Centres:
 # ---------------------------------------------------------------------------------------
 # Driver-side steps (each is one distributed pass plus arithmetic on small results).
 
+def _weighted(points: DataFrame) -> DataFrame:
+    """Distinct ``features`` with their number of rows, in an order that only they decide."""
+    distinct = points.groupBy("features").agg(F.count(F.lit(1)).alias("weight"))
+    parts = max(8, points.count() // PARTITION_ROWS)
+    return distinct.repartition(parts, "features").sortWithinPartitions("features")
+
+
 def _stats(points: DataFrame, models: list[np.ndarray], width: int) -> list[dict]:
-    """Count, cost and coordinate sums per model and cluster: one pass over ``points``.
+    """Per model and cluster: count, cost, coordinate sums and farthest point, in one pass.
 
-    Like a tree aggregate: per-task partials are bounded by tasks x centres (never by rows);
-    few enough are summed on the driver, more are summed by Spark first.
+    Tasks send one partial row each, and these are added in the order of the partitions.
     """
-    partials = points.mapInArrow(kernels.partial_stats(models, width),
-                                kernels.stats_schema(width))
-    value_cols = ["n", "cost"] + [f"s{j}" for j in range(width)]
-    tasks = points.rdd.getNumPartitions()
-    if tasks * sum(len(c) for c in models) <= DRIVER_REDUCE_ROWS:
-        totals: dict[tuple[int, int], np.ndarray] = {}
-        for r in partials.collect():
-            key = (r["model"], r["cluster"])
-            vals = np.array([r[c] for c in value_cols], dtype=float)
-            totals[key] = totals[key] + vals if key in totals else vals
-        return [{"model": m, "cluster": c, **dict(zip(value_cols, v))}
-                for (m, c), v in totals.items()]
-    agg = partials.groupBy("model", "cluster").agg(*[F.sum(c).alias(c) for c in value_cols])
-    return [r.asDict() for r in agg.collect()]
+    partials = points.select("features", "weight").mapInArrow(
+        kernels.partial_stats(models, width), kernels.STATS_SCHEMA)
+    zero = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("cost"),
+                    F.array_repeat(F.lit(0.0), width).alias("sums"))
+    total = F.aggregate("parts", zero, lambda acc, x: F.struct(
+        (acc["n"] + x["n"]).alias("n"), (acc["cost"] + x["cost"]).alias("cost"),
+        F.zip_with(acc["sums"], x["sums"], lambda a, b: a + b).alias("sums")))
+    rows = partials.groupBy("model", "cluster").agg(
+        F.sort_array(F.collect_list(F.struct("part", "n", "cost", "sums"))).alias("parts"),
+        F.max(F.struct("far", "farthest")).alias("top")).select(
+        "model", "cluster", total.alias("total"), "top")
+    return [{"model": r["model"], "cluster": r["cluster"], **r["total"].asDict(), **r["top"].asDict()}
+            for r in sorted(rows.collect(), key=lambda r: (r["model"], r["cluster"]))]
 
 
 def _kmeans_pp(cands: np.ndarray, weights: np.ndarray, k: int,
@@ -135,34 +143,28 @@ def _kmeans_pp(cands: np.ndarray, weights: np.ndarray, k: int,
     return centres
 
 
-def _init(points: DataFrame, n: int, width: int, ks: Sequence[int], seed: int,
-          restarts: int) -> dict[tuple[int, int], np.ndarray]:
-    """k-means|| candidates shared by all models, then weighted k-means++ per k and start."""
-    oversample = OVERSAMPLE * max(ks)
-    first = None
-    fraction = min(1.0, 10.0 / max(n, 1))
-    while first is None:
-        picked = points.sample(fraction=fraction, seed=seed).limit(1).collect()
-        if picked:
-            first = picked[0]["features"]
-        fraction = min(1.0, fraction * 10)
-    cands = np.array([first], dtype=float)
-    for r in range(INIT_ROUNDS):
-        total = sum(s["cost"] for s in _stats(points, [cands], width))
-        if total <= 0:
-            break
-        sampled = points.mapInArrow(kernels.sampler(cands, width, oversample / total,
-                                                    seed + 1 + r),
-                                    "features array<double>").collect()
-        if sampled:
-            cands = np.vstack([cands, np.array([s["features"] for s in sampled])])
-    weights = np.zeros(len(cands))
-    for s in _stats(points, [cands], width):
-        weights[s["cluster"]] = s["n"]
-    keep = weights > 0
-    cands, weights = cands[keep], weights[keep]
-    return {(k, r): _kmeans_pp(cands, weights, k, np.random.default_rng([seed, k, r]))
-            for k in ks for r in range(restarts)}
+def _candidates(points: DataFrame, width: int, most: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """k-means|| candidates for up to ``most`` clusters, and the number of points nearest to each."""
+    def chance(turn: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), F.lit(turn), "features"), F.lit(2 ** 32)) / 2.0 ** 32
+
+    first = points.select(F.min(F.struct(chance(0).alias("u"), "features")).alias("p")).first()["p"]
+    found = np.array([first["features"]], dtype=float)
+    turn = 0
+    while True:
+        stats = _stats(points, [found], width)
+        cost = sum(row["cost"] for row in stats)
+        if cost <= 0 or (turn >= INIT_ROUNDS and len(found) >= most):
+            weights = np.zeros(len(found))
+            for row in stats:
+                weights[row["cluster"]] = row["n"]
+            return found[weights > 0], weights[weights > 0]
+        turn += 1
+        sampled = points.select("features", "weight", chance(turn).alias("u")).mapInArrow(
+            kernels.sampler(found, width, OVERSAMPLE * most / cost), "features array<double>")
+        farthest = max((row["far"], row["farthest"]) for row in stats)[1]
+        found = np.unique(np.vstack([found, [farthest], *[[r["features"]] for r in sampled.collect()]]),
+                          axis=0)
 
 
 def _width(points: DataFrame) -> int:
@@ -174,56 +176,55 @@ def fit_many(points: DataFrame, ks: Sequence[int], max_iter: int = MAX_ITER,
              seed: int = SEED, restarts: int = RESTARTS) -> dict[int, Centres]:
     """Fit one model per k in ``ks`` with shared passes over ``points``.
 
-    The points are read once per pass, so they are persisted for the fit unless the caller
-    has already persisted them.
+    A model has fewer than k centres only if there are fewer distinct vectors.
     """
-    owned = points.storageLevel == StorageLevel.NONE
-    data = points.select("features")
-    if owned:
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = _weighted(points.select("features")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        shape = data.agg(F.count(F.lit(1)).alias("n"),
-                         F.max(F.size("features")).alias("w")).first()
-        n, width = shape["n"], shape["w"] or 0
-        out: dict[int, Centres] = {}
-        if n == 0 or width == 0:
+        width = _width(data)
+        if width == 0:
             return {k: Centres(k, []) for k in ks}
-        for k in ks:
-            if k == 1:
-                out[1] = _mean_centre(data, width)
-        multi = [k for k in ks if k > 1]
-        if not multi:
-            return out
-        centres = _init(data, n, width, multi, seed, max(1, restarts))
-        active = list(centres)
-        converged: set[tuple[int, int]] = set()
-        cost: dict[tuple[int, int], float] = {}
-        for _ in range(max_iter):
-            if not active:
-                break
-            stats = _stats(data, [centres[key] for key in active], width)
-            by_model: dict[int, list[dict]] = {}
-            for row in stats:
-                by_model.setdefault(row["model"], []).append(row)
-            for m, key in enumerate(active):
-                old = centres[key]
-                new = old.copy()
-                for row in by_model.get(m, []):
-                    new[row["cluster"]] = [row[f"s{j}"] / row["n"] for j in range(width)]
-                cost[key] = sum(row["cost"] for row in by_model.get(m, []))
-                if not np.any(np.abs(new - old) > MOVE_TOLERANCE * np.maximum(1.0, np.abs(old))):
-                    converged.add(key)
-                centres[key] = new
-            active = [key for key in active if key not in converged]
-        for k in multi:
-            starts = [key for key in centres if key[0] == k]
-            best = min(starts, key=lambda key: (key not in converged, cost.get(key, np.inf)))
-            unique = np.unique(centres[best], axis=0)
-            out[k] = Centres(k, sorted([float(v) for v in c] for c in unique))
-        return out
+        cands, weights = _candidates(data, width, max(ks), seed)
+        starts = {(k, r): _kmeans_pp(cands, weights, k, np.random.default_rng([seed, k, r]))
+                  for k in ks for r in range(max(1, restarts) if k > 1 else 1)}
+        settled: dict[int, list[tuple[float, np.ndarray]]] = {k: [] for k in ks}
+        while starts:
+            moving = _lloyd(data, starts, width, max_iter, settled)
+            starts = {(k, 0): min((m for key, m in moving.items() if key[0] == k), key=lambda m: m[0])[1]
+                      for k in ks if not settled[k]}
+        best = {k: min(found, key=lambda f: f[0])[1] for k, found in settled.items()}
+        return {k: Centres(k, sorted([float(v) for v in c] for c in best[k])) for k in ks}
     finally:
-        if owned:
-            data.unpersist()
+        data.unpersist()
+
+
+def _lloyd(data: DataFrame, starts: dict[tuple[int, int], np.ndarray], width: int, max_iter: int,
+           settled: dict[int, list[tuple[float, np.ndarray]]]) -> dict[tuple[int, int], tuple[float, np.ndarray]]:
+    """At most ``max_iter`` iterations of all ``starts``, keyed by k and number.
+
+    Adds the cost and centres of those that settle to ``settled`` and returns the others' ones.
+    """
+    moving = {key: (np.inf, centres) for key, centres in starts.items()}
+    for _ in range(max_iter):
+        if not moving:
+            break
+        by_model: dict[int, list[dict]] = {}
+        for row in _stats(data, [centres for _, centres in moving.values()], width):
+            by_model.setdefault(row["model"], []).append(row)
+        for m, (key, (_, old)) in enumerate(list(moving.items())):
+            new, rows = old.copy(), by_model[m]
+            for row in rows:
+                new[row["cluster"]] = np.array(row["sums"]) / row["n"]
+            empty = sorted(set(range(len(old))) - {row["cluster"] for row in rows})
+            for i, row in zip(empty, sorted(rows, key=lambda row: -row["far"])):
+                if row["far"] > 0:
+                    new[i] = row["farthest"]
+            cost = sum(row["cost"] for row in rows)
+            if np.any(np.abs(new - old) > MOVE_TOLERANCE * np.maximum(1.0, np.abs(old))):
+                moving[key] = (cost, new)
+            else:
+                settled[key[0]].append((cost, new))
+                del moving[key]
+    return moving
 
 
 def fit(points: DataFrame, k: int, max_iter: int = MAX_ITER, seed: int = SEED) -> Centres:
@@ -231,11 +232,6 @@ def fit(points: DataFrame, k: int, max_iter: int = MAX_ITER, seed: int = SEED) -
     return fit_many(points, [k], max_iter, seed)[k]
 
 
-def _mean_centre(points: DataFrame, width: int) -> Centres:
-    row = points.agg(*[F.avg(F.get("features", j)).alias(f"m{j}") for j in range(width)]).first()
-    return Centres(1, [[row[f"m{j}"] for j in range(width)]])
-
-
 # ---------------------------------------------------------------------------------------
 # Membership, sizes and cost of fitted models.
 
@@ -294,9 +290,8 @@ def sweep_costs(points: DataFrame, fitted: Sequence[tuple[int, Centres]]) -> Dat
     """``k, cost`` for every fitted model in one pass (k = 1 by its closed form)."""
     width = _width(points)
     models = [(k, c) for k, c in fitted if k > 1 and c.centres]
-    partials = points.select("features").mapInArrow(
-        kernels.partial_stats([np.array(c.centres) for _, c in models], width),
-        kernels.stats_schema(width))
+    partials = points.select("features", F.lit(1).alias("weight")).mapInArrow(
+        kernels.partial_stats([np.array(c.centres) for _, c in models], width), kernels.STATS_SCHEMA)
     per_model = partials.groupBy("model").agg(F.sum("cost").alias("cost"))
     index = points.sparkSession.createDataFrame([(m, k) for m, (k, _) in enumerate(models)],
                                                 "model int, k int")

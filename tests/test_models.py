@@ -136,10 +136,20 @@ def test_every_swept_model_is_a_fixed_point(spark, sf001):
     points = clustering.load_connection_features(spark, sf001).select("features")
     fitted = kmeans.fit_many(points, list(range(2, 31)))
     models = [np.array(fitted[k].centres) for k in range(2, 31)]
-    for row in kmeans._stats(points, models, 14):
+    for row in kmeans._stats(points.withColumn("weight", F.lit(1)), models, 14):
         centre = models[row["model"]][row["cluster"]]
-        mean = np.array([row[f"s{j}"] for j in range(14)]) / row["n"]
-        assert np.max(np.abs(mean - centre)) <= 1e-4
+        assert np.max(np.abs(np.array(row["sums"]) / row["n"] - centre)) <= 1e-4
+
+
+def test_widely_spread_vectors_each_get_a_cluster(spark):
+    rows = [([10.0 ** i, -(10.0 ** i)],) for i in range(12)] * 3
+    fitted = kmeans.fit_many(spark.createDataFrame(rows, "features array<double>"), [8, 12, 20])
+    assert {k: len(m.centres) for k, m in fitted.items()} == {8: 8, 12: 12, 20: 12}
+
+
+def test_clusters_do_not_depend_on_how_the_input_is_split(spark, sf001):
+    points = clustering.load_connection_features(spark, sf001).select("features")
+    assert kmeans.fit(points.repartition(2), 9) == kmeans.fit(points.repartition(13), 9)
 
 
 def test_metrics_with_a_never_predicted_class(spark):
