@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.jobs import duck
-from sextant.ml import kmeans
+from sextant.ml import kmeans, standard
 from sextant.plans.partitioning import spread
 from sextant.plans.workspace import work_dir
 from sextant.sources import vectors
-from sextant.sources.tables import read_landing, read_table, table_path, write_load
+from sextant.sources.tables import read_landing, read_table, stored, table_path, write_load
 
 POINTS_K = 3
 CONNECTIONS_K = 22
 SWEEP_KS = tuple(range(1, 31))
+ANOMALIES = 100
+MODEL_SCHEMA = ("means array<double>, deviations array<double>, centres array<array<double>>, "
+                "limit double")
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,6 +173,46 @@ def connection_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
                                  work_dir(spark, "connection_kmeans"))
 
 
+def run_connection_anomalies(spark: SparkSession, lines_path: str, out_dir: str,
+                             k: int = CONNECTIONS_K, most: int = ANOMALIES) -> DataFrame:
+    """Cluster connections on standardised features and flag the ``most`` farthest from their mean.
+
+    Writes ``quarantine``, ``scored`` (returned: ``line_id, label, cluster, distance, anomaly``), the
+    flagged rows as ``alerts``, and ``model``, with which :func:`score_connections` judges later
+    records. Ties with the last flagged distance are flagged too.
+    """
+    lines = spread(read_landing(spark, lines_path))
+    stored(vectors.connection_features_quarantine(lines), f"{out_dir}/quarantine")
+    rows = stored(vectors.load_connection_features(lines), f"{out_dir}/rows")
+    scale = standard.fit(rows)
+    centres = kmeans.fit(rows.select(scale.apply(F.col("features")).alias("features")), k)
+    if not centres.centres:
+        return rows.select("line_id", "label", *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("cluster", "int"), ("distance", "double"), ("anomaly", "boolean"))])
+    near = standard.distances(rows, scale, centres)
+    limit = near.select("distance").orderBy(F.desc("distance")).limit(most).agg(F.min("distance")).first()[0]
+    spark.createDataFrame([(scale.means, scale.deviations, centres.centres, limit)], MODEL_SCHEMA) \
+         .write.mode("errorifexists").parquet(f"{out_dir}/model")
+    scored = stored(near.withColumn("anomaly", F.col("distance") >= limit), f"{out_dir}/scored")
+    stored(scored.where("anomaly"), f"{out_dir}/alerts")
+    return scored
+
+
+def score_connections(spark: SparkSession, lines_path: str, model_dir: str) -> DataFrame:
+    """New connections by a stored model: ``line_id, label, cluster, distance, anomaly``."""
+    model = spark.read.parquet(model_dir).first()
+    rows = vectors.load_connection_features(read_landing(spark, lines_path))
+    near = standard.distances(rows, standard.Scale(model["means"], model["deviations"]),
+                              kmeans.Centres(len(model["centres"]), model["centres"]))
+    return near.withColumn("anomaly", F.col("distance") >= model["limit"])
+
+
+def connection_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections and how far they lie from their cluster: ``line_id, label, cluster, distance, anomaly``."""
+    return run_connection_anomalies(spark, table_path(data_dir, "connection_records"),
+                                    work_dir(spark, "connection_anomalies"))
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB reference queries (loaders and label counts; clusterings are randomised).
 

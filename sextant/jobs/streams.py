@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sextant.jobs import mobility, words
+from sextant.jobs import duck, mobility, words
 from sextant.plans.workspace import work_dir
 from sextant.sources import cell
 from sextant.sources.tables import read_table
 from sextant.streaming import core
 from sextant.streaming import dwell as sdwell
+from sextant.streaming import feeds, logs
 from sextant.streaming import words as swords
 
 
@@ -99,6 +100,32 @@ def stream_longest_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_longest_stay_stream(spark, data_dir, work_dir(spark, "stream_longest_stay"))
 
 
+def run_log_files_stream(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Load the phone log text files of ``folder`` into ``out_dir``, up to what has landed by now.
+
+    A later call with the same ``out_dir`` reads only new files. Returns all lines loaded so far:
+    ``phone, t, station_id, flag``.
+    """
+    for query in logs.start_log_load(logs.text_stream(spark, folder), out_dir, core.SERVICE_TRIGGER):
+        core.run_until_caught_up(query)
+    return logs.loaded_log(spark, out_dir).drop("file_name")
+
+
+def run_feed_hours(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Keep hourly feed volumes in ``out_dir``, up to what has landed by now.
+
+    A later call with the same folder resumes from its checkpoint and reads only new files.
+    """
+    lines = core.table_stream(spark, data_dir, "text_lines")
+    core.run_until_caught_up(feeds.start_feed_hours(lines, out_dir, core.SERVICE_TRIGGER))
+    return feeds.current_feed_hours(spark, out_dir)
+
+
+def stream_feed_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and words per feed and hour over the text stream: ``feed, hour, lines, words``."""
+    return run_feed_hours(spark, data_dir, work_dir(spark, "stream_feed_hours"))
+
+
 # DuckDB reference queries: the streams' final results equal the batch results.
 STREAM_WORD_COUNT_SQL = words.WORD_COUNT_SQL
 STREAM_RESTART_SQL = words.WORD_COUNT_SQL
@@ -107,3 +134,8 @@ STREAM_TOP_WORDS_SQL = words.TOP_WORDS_SQL
 STREAM_DWELL_TIME_SQL = mobility.DWELL_TIME_SQL
 STREAM_LONGEST_STAY_SQL = mobility.LONGEST_STAY_SQL
 STREAM_LINES_SQL = "SELECT DISTINCT line_id, feed, received_at, value FROM text_lines"
+STREAM_FEED_HOURS_SQL = f"""
+WITH lines AS (SELECT DISTINCT line_id, feed, received_at, value FROM text_lines)
+SELECT feed, CAST(date_trunc('hour', received_at) AS TIMESTAMP) AS hour, count(*) AS lines,
+       CAST(sum(coalesce(len({duck.split('value', ' ')}), 0)) AS BIGINT) AS words
+FROM lines GROUP BY ALL"""

@@ -8,6 +8,7 @@ bins; the tuning report fits eight trees over impurity, depth and bins.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from sextant.ml import metrics, split, tree
 from sextant.plans.partitioning import spread
 from sextant.plans.workspace import work_dir
 from sextant.sources import vectors
-from sextant.sources.tables import read_landing, read_table, table_path, write_load
+from sextant.sources.tables import read_landing, read_table, stored, table_path, write_load
 
 CUTS = (0.8, 0.9)
 PART_NAMES = ("train", "validation", "test")
@@ -150,6 +151,42 @@ def decision_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
                              work_dir(spark, "decision_tree"))
 
 
+def run_tree_final(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+    """Choose a tree setting by validation accuracy, refit it and judge it once on the test rows.
+
+    The setting is refitted to training and validation rows together. Writes ``quarantine``, the
+    ``setting`` with both accuracies, the fitted ``model`` (see :func:`classify_cover_rows`) and
+    ``confusion``, which is returned: ``label, prediction, test_rows`` for every pair of classes.
+    """
+    lines = spread(read_landing(spark, lines_path))
+    stored(vectors.cover_rows_quarantine(lines), f"{out_dir}/quarantine")
+    rows = stored(vectors.load_cover_rows(lines), f"{out_dir}/rows")
+    train, validation, test = (tree.as_training(part, vectors.COVER_CLASSES)
+                               for part in split.split_parts(rows, list(CUTS)))
+    best = grid_ranking(spark, train, validation).where("rank = 1").first()
+    model = tree.fit(train.unionByName(validation),
+                     tree.TreeSettings(best["impurity"], best["max_depth"], best["max_bins"]))
+    model.write().save(f"{out_dir}/model")
+    scored = stored(tree.score(model, test), f"{out_dir}/scored")
+    stored(metrics.accuracy(scored).select(
+        *[F.lit(best[c]).alias(c) for c in ("impurity", "max_depth", "max_bins")],
+        F.lit(best["accuracy"]).alias("validation_accuracy"),
+        F.col("accuracy").alias("test_accuracy")), f"{out_dir}/setting")
+    return stored(metrics.confusion(spark, scored, vectors.COVER_CLASSES), f"{out_dir}/confusion")
+
+
+def classify_cover_rows(spark: SparkSession, lines_path: str, model_dir: str) -> DataFrame:
+    """Classes of new terrain lines by a stored model: ``line_id, label, prediction``."""
+    rows = vectors.load_cover_rows(read_landing(spark, lines_path))
+    return tree.score(DecisionTreeClassificationModel.load(model_dir),
+                      tree.as_training(rows, vectors.COVER_CLASSES))
+
+
+def tree_final_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows of the chosen tree per class and prediction: ``label, prediction, test_rows``."""
+    return run_tree_final(spark, table_path(data_dir, "cover_rows"), work_dir(spark, "tree_final"))
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB reference queries (loader and split; fitted trees are not restated in SQL).
 

@@ -65,3 +65,13 @@ def mean_squared_error(scored: DataFrame) -> DataFrame:
     """``rows, mse`` (mse null without rows)."""
     err = F.pow(F.col("label") - F.col("prediction"), 2)
     return scored.agg(F.count(F.lit(1)).alias("rows"), F.avg(err).alias("mse"))
+
+
+def confusion(spark: SparkSession, scored: DataFrame, classes: int) -> DataFrame:
+    """``label, prediction, test_rows`` for every pair of classes ``0..classes-1``."""
+    counts = scored.groupBy(F.col("label").cast("int"), F.col("prediction").cast("int")).agg(
+        F.count("*").alias("n"))
+    pairs = spark.range(classes * classes).select(
+        F.expr(f"cast(id div {classes} as int)").alias("label"), (F.col("id") % classes).cast("int").alias("prediction"))
+    return pairs.join(F.broadcast(counts), ["label", "prediction"], "left").select(
+        "label", "prediction", F.coalesce("n", F.lit(0)).cast("long").alias("test_rows"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A dimension side up to this many rows is shipped to every task instead of shuffling the
@@ -19,3 +19,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def join_facts(rows: DataFrame, facts: DataFrame, key: str, is_busy: Column) -> DataFrame:
+    """``rows`` with the columns of ``facts``, one row per ``key``, without a task per busy key.
+
+    ``is_busy`` marks the facts of keys that very many rows have. The caller chooses it so that
+    few can be: those are sent to every task, and only the other rows are shuffled by their key.
+    Both tables are read twice, so they should be stored.
+    """
+    busy = F.broadcast(facts.where(is_busy))
+    others = rows.join(busy.select(key), key, "left_anti")
+    return rows.join(busy, key).unionByName(others.join(facts.where(~is_busy), key))
