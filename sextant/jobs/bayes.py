@@ -33,8 +33,7 @@ def _parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _model(spark: SparkSession, data_dir: str):
     train, test = _parts(spark, data_dir)
-    model, table = bayes.fit(train, vectors.BAYES_WIDTH)
-    return model, table, test
+    return bayes.fit(train, vectors.BAYES_WIDTH), test
 
 
 def run_load_bayes_rows(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
@@ -54,33 +53,31 @@ def load_bayes_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nb_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model parameters: ``label, feature, log_prior, log_theta``."""
-    return _model(spark, data_dir)[1]
+    return _model(spark, data_dir)[0].table
 
 
 def nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows with predictions: ``line_id, label, prediction``."""
-    model, _, test = _model(spark, data_dir)
+    model, test = _model(spark, data_dir)
     return bayes.score(model, test)
 
 
 def nb_predict_vector(spark: SparkSession, data_dir: str,
                       vector: tuple[float, ...] = PROBE_VECTOR) -> DataFrame:
     """Prediction for one ad-hoc count vector: ``prediction``."""
-    model, _, _ = _model(spark, data_dir)
-    probe = spark.range(1).select(F.array(*[F.lit(float(v)) for v in vector]).alias("f"))
-    return probe.select(model.predict(F.col("f")).alias("prediction"))
+    return bayes.predict_vector(_model(spark, data_dir)[0], vector)
 
 
 def nb_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """``test_rows, correct, accuracy`` on the held-out rows."""
-    model, _, test = _model(spark, data_dir)
+    model, test = _model(spark, data_dir)
     acc = metrics.accuracy(bayes.score(model, test))
     return acc.select(F.col("rows").alias("test_rows"), "correct", "accuracy")
 
 
 def filter_correct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows predicted right: ``line_id, label, prediction``."""
-    model, _, test = _model(spark, data_dir)
+    model, test = _model(spark, data_dir)
     return metrics.correct_rows(bayes.score(model, test))
 
 
@@ -96,12 +93,12 @@ def run_naive_bayes(spark: SparkSession, lines_path: str, out_dir: str,
         f"{out_dir}/quarantine")
     rows = vectors.typed_rows(lines, parsed)
     train, test = split.split_parts(rows, [TRAIN_SHARE])
-    model, table = bayes.fit(train, vectors.BAYES_WIDTH)
-    table.write.mode("errorifexists").parquet(f"{out_dir}/model")
+    model = bayes.fit(train, vectors.BAYES_WIDTH)
+    model.table.write.mode("errorifexists").parquet(f"{out_dir}/model")
     bayes.score(model, test).write.mode("errorifexists").parquet(f"{out_dir}/scored")
     scored = spark.read.parquet(f"{out_dir}/scored")
     acc = metrics.accuracy(scored)
-    probe = model.predict(F.array(*[F.lit(float(v)) for v in vector]))
+    probe = F.lit(bayes.predict_vector(model, vector).first()["prediction"]).cast("double")
     return acc.select(F.lit(model.train_rows).cast("bigint").alias("train_rows"),
                       F.col("rows").alias("test_rows"), "accuracy",
                       probe.alias("vector_prediction"))

@@ -9,48 +9,42 @@ and a shuffle of at most ``classes x tasks`` partial rows. With ``C`` training l
   over label ``c``.
 
 The prediction is the label maximising ``log_prior_c + x . log_theta_c``, ties to the smaller
-label, and is the label value itself (not an index). Scoring is a projection with the model's
-``C x d`` numbers as literals, so it needs no join or shuffle and stays in generated code.
+label, and is the label value itself (not an index).
+
+The model is a stored table with a row per label and feature, however many labels there are.
+With few labels, scoring is a projection with the parameters as literals, which stays in
+generated code. With many, blocks of labels are compared with all rows one after another, and
+each row carries its best label from block to block, so memory is bounded by one block.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from sextant.ml import kernels
+from sextant.plans.workspace import work_dir
+
+cloudpickle.register_pickle_by_value(kernels)
+
 SMOOTHING = 1.1
-# Model parameters are brought to the driver to score rows; a label count beyond this means
-# the label column is not a class label.
-MAX_CLASSES = 10_000
+#: Up to this many labels are written into the scoring expression.
+LITERAL_LABELS = 50
+#: Labels compared with the rows in one pass: a few megabytes of parameters per task.
+BLOCK_LABELS = 50_000
 
 
 @dataclass(frozen=True)
 class NaiveBayesModel:
-    labels: list[float]
-    log_prior: list[float]
-    log_theta: list[list[float]]
-    train_rows: int
+    """A fitted model: ``table`` holds ``label, feature, log_prior, log_theta``."""
 
-    def scores(self, features: Column) -> list[Column]:
-        out = []
-        for prior, theta in zip(self.log_prior, self.log_theta):
-            s = F.lit(prior)
-            for j, t in enumerate(theta):
-                s = s + F.get(features, j) * F.lit(t)
-            out.append(s)
-        return out
-
-    def predict(self, features: Column) -> Column:
-        """Best label for a feature array column (null when the model has no classes)."""
-        if not self.labels:
-            return F.lit(None).cast("double")
-        if len(self.labels) == 1:
-            return F.lit(self.labels[0])
-        best = F.greatest(*[F.struct(s.alias("score"), F.lit(-lab).alias("neg_label"))
-                            for s, lab in zip(self.scores(features), self.labels)])
-        return -best["neg_label"] + F.lit(0.0)
+    table: DataFrame
+    width: int
+    labels: int
+    train_rows: int
 
 
 def class_statistics(train: DataFrame, width: int) -> DataFrame:
@@ -77,32 +71,57 @@ def model_table(stats: DataFrame, rows: int, classes: int,
          .alias("log_theta"))
 
 
-def fit(train: DataFrame, width: int, smoothing: float = SMOOTHING
-        ) -> tuple[NaiveBayesModel, DataFrame]:
-    """Fit on ``label, features``; returns the model and its parameter table.
-
-    The per-label statistics (one row per label) are the only thing brought to the driver.
-    """
-    stats = class_statistics(train, width).collect()
-    if len(stats) > MAX_CLASSES:
-        raise ValueError("too many distinct labels for a class label column")
-    rows = sum(r["n"] for r in stats)
-    classes = len(stats)
+def fit(train: DataFrame, width: int, smoothing: float = SMOOTHING) -> NaiveBayesModel:
+    """Fit on ``label, features``. The statistics are stored once, a row per label."""
     spark = train.sparkSession
-    stats_df = spark.createDataFrame(stats, "label double, n bigint, sums array<double>")
-    table = model_table(stats_df, rows, classes, smoothing)
-    labels: list[float] = []
-    priors: list[float] = []
-    thetas: list[list[float]] = []
-    for r in table.orderBy("label", "feature").collect():
-        if not labels or labels[-1] != r["label"]:
-            labels.append(r["label"])
-            priors.append(r["log_prior"])
-            thetas.append([])
-        thetas[-1].append(r["log_theta"])
-    return NaiveBayesModel(labels, priors, thetas, rows), table
-
-
-def score(model: NaiveBayesModel, rows: DataFrame) -> DataFrame:
-    """``line_id, label, prediction`` for labelled rows."""
-    return rows.select("line_id", "label", model.predict(F.col("features")).alias("prediction"))
+    path = work_dir(spark, "naive_bayes_statistics")
+    class_statistics(train, width).write.parquet(path)
+    stats = spark.read.parquet(path)
+    labels, rows = stats.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    return NaiveBayesModel(model_table(stats, rows, labels, smoothing), width, labels, rows)
+
+
+def _best_label(parameters: list[Row], width: int) -> Column:
+    """The best label for ``features``, from parameters ordered by label and feature."""
+    best = []
+    for at in range(0, len(parameters), width):
+        score = F.lit(parameters[at]["log_prior"])
+        for j, row in enumerate(parameters[at:at + width]):
+            score = score + F.get("features", j) * F.lit(row["log_theta"])
+        best.append(F.struct(score.alias("score"), F.lit(-parameters[at]["label"]).alias("minus")))
+    if not best:
+        return F.lit(None).cast("double")
+    return -(F.greatest(*best) if len(best) > 1 else best[0])["minus"] + F.lit(0.0)
+
+
+def score(model: NaiveBayesModel, rows: DataFrame, block_labels: int = BLOCK_LABELS) -> DataFrame:
+    """``line_id, label, prediction`` for rows with ``features``.
+
+    The prediction is null where the model has no labels.
+    """
+    ordered = model.table.orderBy("label", "feature")
+    if model.labels <= min(LITERAL_LABELS, block_labels):
+        best = _best_label(ordered.collect(), model.width)
+        return rows.select("line_id", "label", best.alias("prediction"))
+    spark = rows.sparkSession
+    blocks = -(-model.labels // block_labels)
+    found = rows.select("line_id", "label", "features", F.lit(None).cast("double").alias("best"),
+                        F.lit(None).cast("double").alias("prediction"))
+    for block in range(blocks):
+        part = ordered.where(F.pmod(F.xxhash64("label"), F.lit(blocks)) == block).toPandas()
+        shared = spark.sparkContext.broadcast((
+            part["label"].to_numpy()[::model.width], part["log_prior"].to_numpy()[::model.width],
+            part["log_theta"].to_numpy().reshape(-1, model.width)))
+        path = work_dir(spark, "naive_bayes_scores")
+        found.mapInArrow(kernels.better_labels(shared), found.schema).write.parquet(path)
+        shared.unpersist()
+        found = spark.read.parquet(path)
+    return found.select("line_id", "label", "prediction")
+
+
+def predict_vector(model: NaiveBayesModel, vector: tuple[float, ...]) -> DataFrame:
+    """The ``prediction`` for one vector."""
+    one = model.table.sparkSession.range(1).select(
+        F.col("id").alias("line_id"), F.lit(None).cast("double").alias("label"),
+        F.array(*[F.lit(float(v)) for v in vector]).alias("features"))
+    return score(model, one).select("prediction")

@@ -94,3 +94,34 @@ def sampler(centres: np.ndarray, width: int, scale: float):
             keep = batch.column("u").to_numpy() < scale * d * batch.column("weight").to_numpy()
             yield batch.select(["features"]).filter(pa.array(keep))
     return run
+
+
+def better_labels(shared, cells: int = 2_000_000):
+    """mapInArrow function over ``line_id, label, features, best, prediction``: compares each row
+    with one more block of naive Bayes labels.
+
+    ``shared`` is a broadcast of ``(labels, log_prior, log_theta)``. A row's ``best`` score and
+    its ``prediction`` change where a label scores higher, or equal and is smaller. At most
+    ``cells`` scores are held at once.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels, prior, theta = shared.value
+        size = max(1, cells // max(1, len(labels)))
+        for batch in batches:
+            for at in range(0, len(batch) if len(labels) else 0, size):
+                part = batch.slice(at, size)
+                x = matrix(part, theta.shape[1])
+                scores = np.repeat(prior[None, :], len(x), axis=0)
+                for j in range(theta.shape[1]):
+                    scores += x[:, j:j + 1] * theta[None, :, j]
+                top = scores.max(axis=1)
+                label = np.where(scores == top[:, None], labels, np.inf).min(axis=1)
+                best = part.column("best").to_numpy(zero_copy_only=False)
+                old = part.column("prediction").to_numpy(zero_copy_only=False)
+                wins = np.isnan(old) | (top > best) | ((top == best) & (label < old))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:3], pa.array(np.where(wins, top, best)),
+                     pa.array(np.where(wins, label, old))], names=part.schema.names)
+            if not len(labels):
+                yield batch
+    return run

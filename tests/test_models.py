@@ -31,23 +31,48 @@ def test_split_is_disjoint_covering_and_partition_free(spark, sf001):
 def test_naive_bayes_closed_form(spark):
     rows = vectors.load_bayes_rows(_rows(spark, ["0,1 0 2 0", "0,2 0 1 0", "0,1 1 1 0",
                                                  "1,0 2 0 1", "1,0 1 0 2"]))
-    model, table = bayes.fit(rows, 4)
-    assert model.labels == [0.0, 1.0]
-    assert model.log_prior[0] == pytest.approx(-0.563094, abs=1e-6)
-    assert model.log_prior[1] == pytest.approx(-0.842679, abs=1e-6)
-    theta = model.log_theta[0][0]
-    assert theta == pytest.approx(math.log((4 + 1.1) / (9 + 4.4)))
-    probe = spark.range(1).select(model.predict(F.array(*[F.lit(v) for v in
-                                                          (0.0, 2.0, 0.0, 1.0)])).alias("p"))
-    assert probe.first()["p"] == 1.0
-    assert table.count() == 8
+    model = bayes.fit(rows, 4)
+    found = [tuple(r) for r in model.table.orderBy("label", "feature").collect()]
+    assert [(label, feature) for label, feature, *_ in found] == [
+        (label, j) for label in (0.0, 1.0) for j in range(4)]
+    assert found[0][2] == pytest.approx(-0.563094, abs=1e-6)
+    assert found[4][2] == pytest.approx(-0.842679, abs=1e-6)
+    assert found[0][3] == pytest.approx(math.log((4 + 1.1) / (9 + 4.4)))
+    assert bayes.predict_vector(model, (0.0, 2.0, 0.0, 1.0)).first()[0] == 1.0
 
 
 def test_naive_bayes_returns_label_values_and_ties_to_smaller(spark):
     rows = vectors.load_bayes_rows(_rows(spark, ["7,1 1 1 1", "3,1 1 1 1"]))
-    model, _ = bayes.fit(rows, 4)
-    probe = spark.range(1).select(model.predict(F.array(*[F.lit(1.0)] * 4)).alias("p"))
-    assert probe.first()["p"] == 3.0
+    model = bayes.fit(rows, 4)
+    assert bayes.predict_vector(model, (1.0, 1.0, 1.0, 1.0)).first()[0] == 3.0
+    assert [r["prediction"] for r in bayes.score(model, rows, block_labels=1).collect()] == [3.0, 3.0]
+
+
+def test_naive_bayes_without_training_rows_predicts_nothing(spark):
+    rows = vectors.load_bayes_rows(_rows(spark, ["7,1 1 1 1"]))
+    model = bayes.fit(rows.limit(0), 4)
+    assert [r["prediction"] for r in bayes.score(model, rows).collect()] == [None]
+
+
+def test_naive_bayes_with_very_many_labels(spark):
+    """20,000 labels in three blocks give the labels that a plain comparison with all gives."""
+    rows = spark.range(40_000).select(
+        F.col("id").alias("line_id"), (F.col("id") % 20_000).cast("double").alias("label"),
+        F.array(*[(F.abs(F.xxhash64("id", F.lit(j))) % 9).cast("double") for j in range(4)])
+        .alias("features"))
+    model = bayes.fit(rows, 4)
+    assert (model.labels, model.train_rows) == (20_000, 40_000)
+    table = model.table.toPandas().sort_values(["label", "feature"])
+    theta, prior = table["log_theta"].to_numpy().reshape(-1, 4), table["log_prior"].to_numpy()[::4]
+    tested = rows.where("line_id % 97 = 0")
+    found = {r["line_id"]: r["prediction"]
+             for r in bayes.score(model, tested, block_labels=7_000).collect()}
+    assert len(found) == tested.count()
+    for line_id, _, x in tested.collect():
+        scores = prior + x[0] * theta[:, 0]
+        for j in (1, 2, 3):
+            scores = scores + x[j] * theta[:, j]
+        assert found[line_id] == float(scores.argmax())
 
 
 def test_bayes_loader_rejects_bad_rows(spark):
