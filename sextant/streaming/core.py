@@ -12,6 +12,8 @@ Sinks
     * :func:`start_change_log` runs an aggregation in ``update`` mode and appends each
       batch's changed keys with the batch id; :func:`read_current` folds the log into the
       current state (the newest value per key). A batch writes only what changed.
+    * :func:`start_revisions` runs an aggregation in ``update`` mode and appends per batch a
+      small table revised from the one before and the changed keys.
     * :func:`start_snapshots` runs a query in ``complete`` mode and appends a derived table
       per batch (for results, such as a top-1 per group, that need the whole state);
       :func:`read_latest_snapshot` returns the newest one.
@@ -65,21 +67,26 @@ def _file_source(spark: SparkSession, schema: StructType, max_files: int | None)
 
 def start_change_log(df: DataFrame, out_dir: str, trigger: dict | None = None,
                      name: str | None = None, compact_every: int = 0,
-                     keys: Sequence[str] = (), schema: StructType | None = None
+                     keys: Sequence[str] = (), schema: StructType | None = None,
+                     mode: str = "update", derive: Callable[[DataFrame], DataFrame] | None = None
                      ) -> StreamingQuery:
     """Run aggregation ``df`` in update mode, appending changed rows to ``out_dir/changes``.
 
+    A stateful ``df`` that itself emits the changed rows runs in ``mode`` "append". ``derive``
+    turns each batch's changed rows into those that are stored.
+
     With ``compact_every`` > 0 (and the result ``keys`` and ``schema``), every that many
     batches the current state is also written as a compaction, so readers fold only the
     changes made since (see :func:`read_current`).
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-              .write.mode("append").partitionBy(BATCH_COL).parquet(f"{out_dir}/changes"))
+        changed = derive(batch) if derive else batch
+        (changed.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+                .write.mode("append").partitionBy(BATCH_COL).parquet(f"{out_dir}/changes"))
         if compact_every and schema is not None and (batch_id + 1) % compact_every == 0:
             compact(batch.sparkSession, out_dir, keys, schema, batch_id)
 
-    writer = (df.writeStream.outputMode("update").foreachBatch(write)
+    writer = (df.writeStream.outputMode(mode).foreachBatch(write)
                 .option("checkpointLocation", f"{out_dir}/checkpoint")
                 .trigger(**(trigger or DRAIN_TRIGGER)))
     if name:
@@ -146,6 +153,32 @@ def compact(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: Stru
          .write.mode("append").parquet(f"{out_dir}/compactions")
 
 
+def start_revisions(df: DataFrame, out_dir: str, keys: Sequence[str], schema: StructType,
+                    revise: Callable[[DataFrame, DataFrame], DataFrame],
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Run aggregation ``df`` in update mode; per batch append ``revise(previous, changed)``.
+
+    ``previous`` is the snapshot before the batch, empty at first, and ``changed`` holds the keys
+    that the batch changed, so a batch never reads the complete state.
+    :func:`read_latest_snapshot` returns the newest snapshot.
+    """
+    def write(changed: DataFrame, batch_id: int) -> None:
+        previous = read_latest_snapshot(changed.sparkSession, out_dir, keys, schema, batch_id)
+        _append_snapshot(revise(previous, changed), out_dir, batch_id)
+
+    return (df.writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", f"{out_dir}/checkpoint")
+              .trigger(**(trigger or DRAIN_TRIGGER)).start())
+
+
+def _append_snapshot(out: DataFrame, out_dir: str, batch_id: int) -> None:
+    (out.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+        .write.mode("append").partitionBy(BATCH_COL).parquet(f"{out_dir}/snapshots"))
+    # An empty snapshot has no rows to show which batch made it, so finished ones are listed.
+    (out.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias(BATCH_COL))
+        .write.mode("append").parquet(f"{out_dir}/finished"))
+
+
 def start_snapshots(df: DataFrame, out_dir: str,
                     derive: Callable[[DataFrame], DataFrame] | None = None,
                     trigger: dict | None = None, display_rows: int = 0,
@@ -157,11 +190,7 @@ def start_snapshots(df: DataFrame, out_dir: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         state = batch.persist()
         out = derive(state) if derive else state
-        (out.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-            .write.mode("append").partitionBy(BATCH_COL).parquet(f"{out_dir}/snapshots"))
-        # An empty snapshot has no rows to show which batch made it, so finished ones are listed.
-        (batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias(BATCH_COL))
-              .write.mode("append").parquet(f"{out_dir}/finished"))
+        _append_snapshot(out, out_dir, batch_id)
         if display_rows:
             out.show(display_rows, truncate=False)
         state.unpersist()
@@ -175,12 +204,17 @@ def start_snapshots(df: DataFrame, out_dir: str,
 
 
 def read_latest_snapshot(spark: SparkSession, out_dir: str, keys: Sequence[str],
-                         schema: StructType) -> DataFrame:
-    """Rows of the newest snapshot; a replayed batch's repeated rows are dropped by ``keys``."""
+                         schema: StructType, before: int | None = None) -> DataFrame:
+    """Rows of the newest snapshot; a replayed batch's repeated rows are dropped by ``keys``.
+
+    With ``before``, only snapshots of earlier batches count.
+    """
     finished = _read_or_empty(spark, f"{out_dir}/finished", schema)
     snaps = _read_or_empty(spark, f"{out_dir}/snapshots", schema)
     if finished is None or snaps is None:
         return spark.createDataFrame([], schema)
+    if before is not None:
+        finished = finished.where(F.col(BATCH_COL) < before)
     last = finished.agg(F.max(BATCH_COL)).first()[0]
     latest = snaps.where(F.col(BATCH_COL) == last).dropDuplicates(list(keys))
     return latest.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

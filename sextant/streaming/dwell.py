@@ -2,17 +2,21 @@
 
 Log lines are deduplicated by landing id, parsed as in the batch jobs, and summed per
 ``(phone, station_id)`` in Spark's state store with no expiry (late lines count normally).
-The longest-stay view needs every station of a phone, so it runs the aggregation in complete
-mode and derives the top station per phone, joined to the static station table, after each
-batch.
+A total can fall, so a phone's longest stay depends on all its stations: that query keeps them
+together as the phone's state and emits the longest stay of those phones only that a batch
+changed. Each is stored with the coordinates of its station.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import Any
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from sextant.operators import mobility as ops
 from sextant.plans.joins import broadcast_if_small
@@ -22,12 +26,11 @@ from sextant.streaming import core
 DWELL_SCHEMA = StructType([StructField("phone", StringType()),
                            StructField("station_id", StringType()),
                            StructField("dwell", LongType())])
-STAY_SCHEMA = StructType([StructField("phone", StringType()),
-                          StructField("dwell", LongType()),
-                          StructField("station_id", StringType()),
-                          StructField("lon", StringType()),
-                          StructField("lat", StringType()),
-                          StructField("site_line", LongType())])
+STAY_SCHEMA = StructType([
+    StructField("phone", StringType()), StructField("dwell", LongType()),
+    StructField("station_id", StringType()),
+    StructField("sites", ArrayType(StructType([StructField("lon", StringType()),
+                                               StructField("lat", StringType())])))])
 
 
 def running_dwell(log_lines: DataFrame) -> DataFrame:
@@ -53,25 +56,56 @@ def current_dwell(spark: SparkSession, out_dir: str) -> DataFrame:
     return core.read_current(spark, out_dir, ["phone", "station_id"], DWELL_SCHEMA)
 
 
+def running_longest_stay(log_lines: DataFrame) -> DataFrame:
+    """Streaming ``phone, station_id, dwell``: the longest stay of each phone a batch changed.
+
+    Times are split into high and low 32 bits, whose sums can't overflow, and added up within
+    each task before the shuffle, so a busy phone sends one row per station and Arrow batch. Its
+    state holds one total per station, as text, since totals can exceed 64 bits.
+    """
+    def combined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.groupby(["phone", "station_id"], as_index=False).sum()
+
+    def updated(key: tuple, parts: Iterator[pd.DataFrame], state: Any) -> Iterator[pd.DataFrame]:
+        totals = {k: int(v) for k, v in zip(*state.get)} if state.exists else {}
+        for part in parts:
+            for station, high, low in zip(part["station_id"], part["high"], part["low"]):
+                totals[station] = totals.get(station, 0) + (int(high) << 32) + int(low)
+        state.update((list(totals), [str(v) for v in totals.values()]))
+        held = {k: max(-1 << 63, min(v, (1 << 63) - 1)) for k, v in totals.items()}
+        top = min(held, key=lambda k: (-held[k], k.encode()))
+        yield pd.DataFrame({"phone": [key[0]], "station_id": [top], "dwell": [held[top]]})
+
+    events = cell.cell_events(log_lines, dedupe=False).dropDuplicates(["line_id"]).select(
+        "phone", "station_id", F.shiftright("signed_t", 32).alias("high"),
+        F.col("signed_t").bitwiseAND(F.lit(0xFFFFFFFF)).alias("low"))
+    return events.mapInPandas(combined, events.schema).groupBy("phone").applyInPandasWithState(
+        updated, "phone string, station_id string, dwell long",
+        "stations array<string>, totals array<string>", "append", "NoTimeout")
+
+
 def start_longest_stay(log_lines: DataFrame, sites: DataFrame, out_dir: str,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Refresh each phone's longest-stay station with coordinates after every batch.
+                       trigger: dict | None = None,
+                       compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Keep each phone's longest-stay station with coordinates current after every batch.
 
     ``sites`` is the static station table (``line_id, station_id, lon, lat``); its size is
     checked once, before the query starts, to decide whether it is broadcast.
     """
-    coords = broadcast_if_small(sites.select(F.col("line_id").alias("site_line"),
-                                             "station_id", "lon", "lat"))
-
-    def derive(state: DataFrame) -> DataFrame:
-        top = ops.top_station(state)
-        return top.join(coords, "station_id").select(*[f.name for f in STAY_SCHEMA.fields])
-
-    return core.start_snapshots(running_dwell(log_lines), out_dir, derive=derive,
-                                trigger=trigger)
+    coords = broadcast_if_small(sites.groupBy("station_id").agg(
+        F.collect_list(F.struct("lon", "lat")).alias("sites")))
+    return core.start_change_log(
+        running_longest_stay(log_lines), out_dir, trigger, compact_every=compact_every,
+        keys=["phone"], schema=STAY_SCHEMA, mode="append",
+        derive=lambda changed: changed.join(coords, "station_id", "left"))
 
 
 def current_longest_stay(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``phone, dwell, station_id, lon, lat`` from the newest refresh."""
-    latest = core.read_latest_snapshot(spark, out_dir, ["phone", "site_line"], STAY_SCHEMA)
-    return latest.drop("site_line")
+    """``phone, dwell, station_id, lon, lat`` as of the newest batch.
+
+    A phone whose longest stay is at an unlisted station has no row, one at a station listed
+    several times has a row for each.
+    """
+    stays = core.read_current(spark, out_dir, ["phone"], STAY_SCHEMA)
+    return stays.select("phone", "dwell", "station_id", F.inline("sites"))

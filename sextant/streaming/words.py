@@ -86,10 +86,18 @@ def start_line_stream(lines: DataFrame, out_dir: str, trigger: dict | None = Non
 
 def start_top_words(lines: DataFrame, out_dir: str, n: int = 10,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Keep the ``n`` most frequent words current: a ranked snapshot after every batch."""
-    return core.start_snapshots(running_counts(lines), out_dir,
-                                derive=lambda state: word_ops.top_words(state, n),
-                                trigger=trigger or core.SERVICE_TRIGGER)
+    """Keep the ``n`` most frequent words current: a ranked snapshot after every batch.
+
+    Counts never fall, so the new leaders are among the old ones and the ``n`` most frequent of
+    the words that the batch changed. Nothing else is read.
+    """
+    def revise(previous: DataFrame, changed: DataFrame) -> DataFrame:
+        leaders = word_ops.by_frequency(changed).limit(n).unionByName(
+            previous.select("word", "count"))
+        return word_ops.top_words(leaders.groupBy("word").agg(F.max("count").alias("count")), n)
+
+    return core.start_revisions(running_counts(lines), out_dir, ["rank"], TOP_SCHEMA, revise,
+                                trigger or core.SERVICE_TRIGGER)
 
 
 def latest_top_words(spark: SparkSession, out_dir: str) -> DataFrame:

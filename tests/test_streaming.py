@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime
+import random
 
 from pyspark.sql.types import (LongType, StringType, StructField, StructType,
                                TimestampType)
 
-from sextant.jobs import streams
+from sextant.jobs import mobility, streams
 from sextant.operators import words as word_ops
 from sextant.streaming import core
 from sextant.streaming import words as swords
@@ -103,3 +104,31 @@ def test_dwell_streams_resume_and_an_emptied_result_replaces_the_old(spark, scra
     # The phone's longest stay moves to a station that is not listed.
     land("cell_log", [(2, "f", "p,30,A,0"), (3, "f", "p,99,Z,0")])
     assert run() == ([("p", "A", 20), ("p", "Z", 99)], [])
+
+
+def test_longest_stays_follow_totals_that_fall_and_keep_exact_sums(spark, scratch):
+    """One file per batch; every batch's result equals the batch computation over all so far."""
+    rng = random.Random(4)
+    rows = [(i, "f", f"p{min(rng.randrange(9), 3)},{rng.choice([5, 70, 2**62, -2**63, 2**63 - 1])},"
+                     f"{rng.choice('ABCé')},{rng.randrange(2)}") for i in range(120)]
+    sites = [(1, "", "A,1,2"), (2, "", "A,1,3"), (3, "", "B,4,5"), (4, "", "é,6,7")]
+    schema = "line_id bigint, file_name string, value string"
+    spark.createDataFrame(sites, schema).write.parquet(f"{scratch}/cell_sites.parquet")
+    for upto in (40, 80, 120):
+        spark.createDataFrame(rows[max(0, upto - 45):upto], schema).coalesce(1).write.mode(
+            "append").parquet(f"{scratch}/cell_log.parquet")
+        found = streams.run_longest_stay_stream(spark, scratch, f"{scratch}/stay")
+        assert found.count() > 1
+        assert sorted(found.collect()) == sorted(mobility.longest_stay_job(spark, scratch).select(
+            found.columns).collect())
+
+
+def test_top_words_are_revised_from_the_changed_ones(spark, scratch):
+    source, out = f"{scratch}/in", f"{scratch}/out"
+    for rows in ([(1, "a a a b b c")], [(2, "c c d")], [(3, "d"), (1, "a a a b b c")], [(4, "b b")]):
+        _land(spark, source, rows)
+        core.run_until_drained(swords.start_top_words(
+            core.folder_stream(spark, source, SCHEMA, 1), out, 2, core.DRAIN_TRIGGER))
+        batch = spark.read.parquet(source).distinct()
+        want = word_ops.top_words(word_ops.word_count(batch), 2)
+        assert sorted(swords.latest_top_words(spark, out).collect()) == sorted(want.collect())
