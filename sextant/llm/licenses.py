@@ -5,8 +5,8 @@ regular expressions over the words, each gated by a keyword: only rules whose ke
 the text are tried. Where detections overlap, one that lies within another of the same or a
 higher priority is dropped.
 
-The rules are made from a table of licenses and the forms in which they are named: identifier
-tags, grants, links and plain mentions.
+The rules stand in :mod:`sextant.llm.license_rules`: sentences of the license texts, links,
+identifier tags and names. A name is more certain where the words before it grant a license.
 """
 
 from __future__ import annotations
@@ -19,135 +19,70 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sextant.llm import license_rules
 from sextant.llm.common import kept_in_worker, read_documents
 
 #: Phrases that are always reported under their own label, wherever they stand.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl",
                 "all rights reserved": "reserved"}
 
-#: SPDX identifier in lower case: how the license is named in running text (as words).
-LICENSES = {
-    "apache-2.0": r"apache(?: software)? license(?: version)? 2(?: 0)?|apache 2(?: 0)?",
-    "apache-1.1": r"apache(?: software)? license(?: version)? 1 1",
-    "mit": r"mit license|mit x11 license|expat license",
-    "bsd-2-clause": r"(?:simplified|2 clause|freebsd) bsd license|bsd 2 clause(?: license)?",
-    "bsd-3-clause": r"(?:new|revised|modified|3 clause) bsd license|bsd 3 clause(?: license)?",
-    "isc": r"isc license",
-    "zlib": r"zlib(?: libpng)? license",
-    "bsl-1.0": r"boost software license(?: version)?(?: 1 0)?",
-    "mpl-1.1": r"mozilla public license(?: version)?(?: v)? 1 1",
-    "mpl-2.0": r"mozilla public license(?: version)?(?: v)? 2(?: 0)?",
-    "epl-1.0": r"eclipse public license(?: version)?(?: v)? 1(?: 0)?",
-    "epl-2.0": r"eclipse public license(?: version)?(?: v)? 2(?: 0)?",
-    "gpl-2.0": r"(?:gnu )?(?:general public license|gpl)(?: version)?(?: v)? ?v?2(?: 0)?",
-    "gpl-3.0": r"(?:gnu )?(?:general public license|gpl)(?: version)?(?: v)? ?v?3(?: 0)?",
-    "lgpl-2.1": r"(?:gnu )?(?:lesser general public license|lgpl)(?: version)?(?: v)? ?v?2 1",
-    "lgpl-3.0": r"(?:gnu )?(?:lesser general public license|lgpl)(?: version)?(?: v)? ?v?3(?: 0)?",
-    "agpl-3.0": r"(?:gnu )?(?:affero general public license|agpl)(?: version)?(?: v)? ?v?3(?: 0)?",
-    "gfdl-1.3": r"gnu free documentation license(?: version)?(?: 1 [123])?",
-    "cddl-1.0": r"common development and distribution license(?: version)?(?: 1 0)?",
-    "artistic-2.0": r"artistic license(?: version)?(?: 2(?: 0)?)?",
-    "python-2.0": r"(?:python software foundation|psf) license(?: version)?(?: 2)?",
-    "unlicense": r"the unlicense",
-    "wtfpl": r"do what the fuck you want to public license|wtfpl",
-    "cc0-1.0": r"cc0(?: 1 0)?(?: universal)?|creative commons zero",
-    "cc-by-4.0": r"(?:creative commons attribution|cc by)(?: international)?(?: license)? 4(?: 0)?",
-    "cc-by-3.0": r"(?:creative commons attribution|cc by)(?: unported)?(?: license)? 3(?: 0)?",
-    "cc-by-sa-4.0": r"(?:creative commons attribution share ?alike|cc by sa)(?: license)? 4(?: 0)?",
-    "cc-by-sa-3.0": r"(?:creative commons attribution share ?alike|cc by sa)(?: license)? 3(?: 0)?",
-    "cc-by-nc-4.0": r"(?:creative commons attribution non ?commercial|cc by nc)(?: license)? 4(?: 0)?",
-    "cc-by-nd-4.0": r"(?:creative commons attribution no ?derivatives|cc by nd)(?: license)? 4(?: 0)?",
-    "cc-by-nc-sa-4.0": r"cc by nc sa(?: license)?(?: 4(?: 0)?)?",
-    "cc-by-nc-nd-4.0": r"cc by nc nd(?: license)?(?: 4(?: 0)?)?",
-    "odbl-1.0": r"open database license|odbl",
-    "ofl-1.1": r"sil open font license(?: version)?(?: 1 1)?",
-    "openssl": r"openssl license",
-    "postgresql": r"postgresql license",
-    "ruby": r"ruby license",
-    "php-3.01": r"php license(?: version)?(?: 3 01)?",
-    "vim": r"vim license",
-    "eupl-1.2": r"european union public licen[cs]e(?: v)?(?: 1 2)?|eupl(?: 1 2)?",
-    "ms-pl": r"microsoft public license",
-    "osl-3.0": r"open software license(?: version)?(?: 3 0)?",
-    "afl-3.0": r"academic free license(?: version)?(?: 3 0)?",
-    "ncsa": r"university of illinois ncsa open source license|ncsa license",
-    "unicode-dfs-2016": r"unicode license(?: agreement)?",
-    "upl-1.0": r"universal permissive license",
-    "0bsd": r"zero clause bsd license|0bsd",
-    "proprietary": r"proprietary (?:and confidential|license)|confidential and proprietary",
-}
-
-#: Notices that quote a license instead of naming it: label, keyword and wording.
-QUOTED = [
-    ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining"),
-    ("isc", "permission", r"permission to use copy modify and or distribute this software"),
-    ("bsd-3-clause", "redistribution",
-     r"redistribution and use in source and binary forms(?: \S+){1,200}? neither the name"),
-    ("bsd-2-clause", "redistribution", r"redistribution and use in source and binary forms"),
-    ("unlicense", "unencumbered", r"free and unencumbered software released into the public domain"),
-    ("public-domain", "domain", r"(?:released|placed|dedicated) (?:in)?to the public domain"),
-    ("copyright", "copyright", r"copyright (?:c )?(?:19|20)\d\d"),
-]
+#: Words that make a name after them a grant, or the value of an identifier tag.
+GRANTED = re.compile(r" (?:licen[cs]ed?|released|distributed|redistributed?|available|published|"
+                     r"covered|governed|provided)(?: \S+)? under (?:the )?(?:terms )?"
+                     r"(?:and conditions )?(?:of )?(?:the |an? )?$")
+TAG = " spdx license identifier "
+BEFORE = 90
 
 
 class Rule(NamedTuple):
+    """One signature: a text with none of its ``keywords`` is not searched for it."""
+
     label: str
-    keyword: str
+    keywords: frozenset[bytes]
     pattern: re.Pattern
     priority: int
     certainty: float
+    is_name: bool
 
 
 def rules() -> list[Rule]:
-    """All rules, highest priority first."""
-    found = []
-    for label, name in LICENSES.items():
-        words = re.escape(re.sub(r"[^a-z0-9]+", " ", label)).replace(r"\ ", " ")
-        slug = words.replace(" ", "(?: |)")
-        for keyword, wording, priority, certainty in (
-                ("spdx", rf"spdx license identifier {words}(?: only| or later)?", 5, 1.0),
-                ("licensed", rf"licensed under (?:the )?(?:terms of )?(?:the )?(?:{name})", 4, 0.95),
-                ("released", rf"released under (?:the )?(?:terms of )?(?:the )?(?:{name})", 4, 0.95),
-                ("distributed", rf"distributed under (?:the )?(?:terms of )?(?:the )?(?:{name})",
-                 4, 0.95),
-                ("license", rf"license {words}", 3, 0.8),
-                ("licenses", rf"(?:org|com|net) licenses {slug}(?: html| txt| php)?", 3, 0.9),
-                ("", rf"(?:{name})", 2, 0.6)):
-            found.append((label, keyword, wording, priority, certainty))
-    found += [(label, keyword, wording, 4, 0.9) for label, keyword, wording in QUOTED]
-    found += [(label, phrase.split()[-1], phrase, 1, 0.5) for phrase, label in
-              BASE_PHRASES.items()]
-    return sorted((Rule(a, k, re.compile(rf"(?<= )(?:{w})(?= )"), p, c)
-                   for a, k, w, p, c in found), key=lambda r: -r.priority)
-
-
-#: Every rule's wording has one of these words, so texts without any need no rule at all.
-KEYWORDS = re.compile(r" (?:licen[cs]e(?:[ds]|v?[23])?|spdx|copyright|permission|"
-                      r"redistribution|unencumbered|domain|reserved|cc|cc0|(?:a|l)?gpl(?:v?[23])?|"
-                      r"apache|bsd|wtfpl|odbl|eupl|0bsd|commons|unlicense|proprietary|v[23]) ")
+    """All rules, highest priority first. Those without a label only suppress others."""
+    base = [(label, phrase.split()[-1], phrase) for phrase, label in BASE_PHRASES.items()]
+    kinds = ((6, 0.0, [("", *rule) for rule in license_rules.OTHERS]), (5, 1.0, license_rules.TAGGED),
+             (4, 0.98, license_rules.TEXTS), (3, 0.9, license_rules.LINKS),
+             (2, 0.6, license_rules.NAMES), (1, 0.5, base))
+    return [Rule(label, frozenset(keywords.encode().split()),
+                 re.compile(rf"(?<= )(?:{wording})(?= )"), priority, certainty, priority == 2)
+            for priority, certainty, kind in kinds for label, keywords, wording in kind]
+
+
+#: Texts without any of these words hold no notice.
+KEYWORDS = frozenset().union(*(rule.keywords for rule in rules()))
 DELIMITERS = bytes(b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20
                    for b in range(256))
 
 
-def detections(padded: str) -> list[tuple[int, int, Rule]]:
-    """Surviving ``(start, stop, rule)`` in characters of a text given as `` word word ``."""
-    found: list[tuple[int, int, Rule]] = []
-    if not KEYWORDS.search(padded):
-        return found
-    present: dict[str, bool] = {"": True}
-    for rule in kept_in_worker("license rules", rules):
-        if rule.keyword not in present:
-            present[rule.keyword] = f" {rule.keyword} " in padded
-        if present[rule.keyword]:
-            found += [(m.start(), m.end(), rule) for m in rule.pattern.finditer(padded)]
-    kept, reach = [], -1
-    by_priority = sorted(found, key=lambda d: (d[0], -d[1], -d[2].priority))
-    highest: list[tuple[int, int]] = []  # (stop, priority) of detections that may contain later ones
-    for start, stop, rule in by_priority:
-        highest = [h for h in highest if h[0] > start]
-        if not any(h[0] >= stop and h[1] >= rule.priority for h in highest):
-            kept.append((start, stop, rule))
-        highest.append((stop, rule.priority))
+def detections(padded: str, words: list[bytes]) -> list[tuple[int, int, float, Rule]]:
+    """Surviving ``(start, stop, certainty, rule)`` in characters of `` word word ``.
+
+    ``words`` are those of the text. A detection within another of the same or a higher priority
+    is dropped; of two that match the same words, the one whose rule comes first stays.
+    """
+    present = KEYWORDS.intersection(words)
+    if not present:
+        return []
+    found = [(m.start(), m.end(), rule) for rule in kept_in_worker("license rules", rules)
+             if not rule.keywords.isdisjoint(present) for m in rule.pattern.finditer(padded)]
+    kept = []
+    outer: list[tuple[int, int]] = []  # (stop, priority) of detections that may contain later ones
+    for start, stop, rule in sorted(found, key=lambda d: (d[0], -d[1], -d[2].priority)):
+        outer = [o for o in outer if o[0] > start]
+        if rule.label and not any(o[0] >= stop and o[1] >= rule.priority for o in outer):
+            before = padded[max(0, start - BEFORE):start] if rule.is_name else ""
+            certainty = (1.0 if before.endswith(TAG) else 0.95 if GRANTED.search(before)
+                         else rule.certainty)
+            kept.append((start, stop, certainty, rule))
+        outer.append((stop, rule.priority))
     return kept
 
 
@@ -162,20 +97,20 @@ def scan(text: str | None) -> dict:
             places.append(at)
             base.add(label)
             at = padded.find(f" {phrase} ", at + 1)
-    found = detections(padded)
+    found = detections(padded, words)
     word_at, seen, upto = {}, 0, 0
-    for at in sorted({*places, *(s - 1 for s, _, _ in found)}):
+    for at in sorted({*places, *(s - 1 for s, *_ in found)}):
         seen += padded.count(" ", upto, at)
         word_at[at], upto = seen, at
     starts = [word_at[p] for p in places]
     return {"n_words": len(words), "n_base": len(places),
             "first_word": min(starts, default=None), "last_word": max(starts, default=None),
             "base_labels": ",".join(sorted(base)),
-            "labels": ",".join(sorted(base | {r.label for _, _, r in found})),
-            "score": max((r.certainty for _, _, r in found), default=0.0),
+            "labels": ",".join(sorted(base | {r.label for *_, r in found})),
+            "score": max((c for _, _, c, _ in found), default=0.0),
             "notices": [{"label": r.label, "start": word_at[s - 1],
                          "words": padded.count(" ", s, e) + 1, "priority": r.priority}
-                        for s, e, r in found]}
+                        for s, e, _, r in found]}
 
 
 SCANNED = pa.schema([

@@ -182,7 +182,7 @@ def test_every_license_rule_is_reached():
     for rule in licenses.rules():
         text = shortest_example(rule.pattern.pattern[len("(?<= )"):-len("(?= )")])
         assert rule.pattern.search(f" {text} "), (rule, text)
-        assert licenses.KEYWORDS.search(f" {text} "), text
+        assert rule.keywords & set(text.encode().split()), (rule, text)
 
 
 @pytest.mark.parametrize("name, label", [
@@ -193,6 +193,43 @@ def test_short_license_names_are_enough(name, label):
     assert found["labels"] == label and found["score"] == 0.95
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("It runs on an Apache 2.4 web server", ""), ("Apache HTTP Server 2.0", ""),
+    ("GNU Lesser General Public License version 2", "gpl,lgpl-2.0"),
+    ("GNU Lesser General Public License, version 2.1 or later", "gpl,lgpl-2.1"),
+    ("the Artistic License 1.0", "artistic-1.0"), ("the Artistic License", "artistic"),
+    ("licensed under the GPL", "gpl"), ("a BSD license", "bsd"), ("GFDL", "gfdl"),
+    ("SPDX-License-Identifier: MIT", "mit"), ("SPDX-License-Identifier: GPL-2.0-only", "gpl-2.0"),
+    ("you can redistribute it under the same terms as Perl itself", "perl"),
+    ("see https://creativecommons.org/licenses/by-sa/4.0/", "cc-by-sa-4.0"),
+    ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
+     "except in compliance with the License.", "apache-2.0"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+     "software", "mit"),
+    ("Redistribution and use in source and binary forms are permitted. Neither the name of the "
+     "author", "bsd-3-clause"),
+    ("This file is not released under the GPL", ""), ("a common license to open the gate", "")])
+def test_licenses_are_told_apart(text, labels):
+    assert licenses.scan(text)["labels"] == labels
+
+
+def test_license_base_counts_equal_a_plain_search():
+    """Random words, many of them parts of the phrases, with odd separators between them."""
+    rng = random.Random(8)
+    pool = ["cc", "by", "CC", "general", "public", "License", "all", "rights", "reserved", "é", "x1"]
+    for _ in range(300):
+        text = "".join(rng.choice(pool) + rng.choice([" ", "-", "\n", ", "]) for _ in range(60))
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        places = [(i, label) for phrase, label in licenses.BASE_PHRASES.items()
+                  for i in range(len(words)) if words[i:i + len(phrase.split())] == phrase.split()]
+        found = licenses.scan(text)
+        assert (found["n_words"], found["n_base"]) == (len(words), len(places))
+        assert found["base_labels"] == ",".join(sorted({label for _, label in places}))
+        starts = [i for i, _ in places]
+        assert (found["first_word"], found["last_word"]) == (
+            min(starts, default=None), max(starts, default=None))
+
+
 def test_segments_equal_the_best_sums():
     rng = np.random.default_rng(5)
     for _ in range(50):
