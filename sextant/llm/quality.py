@@ -9,15 +9,19 @@ distance, goes as well.
 
 All of it is DataFrame work. Covariances have a floor, so that a statistic that hardly varies
 within a source does not reject everything that differs from it a little. Sources with few rows
-are judged together with the other small sources of their language.
+are judged together with the other small sources of their language; where these are few rows too,
+by the whole language, and else by all rows.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sextant.llm.common import read_documents, saved
+from sextant.plans.joins import broadcast_if_small
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -28,10 +32,12 @@ CONSISTENCY = 1.485
 FLOOR = (0.05, 0.15, 0.15, 0.15)
 #: Root of the 0.995 quantile of the chi-squared distribution with 4 degrees of freedom.
 MAX_DISTANCE = 3.855
-MAX_STEPS = 20
+#: A step counts as progress where it lowers the log determinant by more than this.
+LEAST_FALL = 1e-3
 BINS_PER_E = 32
 GROUP = ["language", "origin"]
 X = [f"x{i}" for i in range(4)]
+KEYS = ["pool", "start"]
 PAIRS = [(i, j) for i in range(4) for j in range(i + 1)]
 
 
@@ -117,10 +123,10 @@ def _distance() -> Column:
 
 def _starts(vectors: DataFrame) -> DataFrame:
     """Start 0: mean and covariance of all rows. Start 1: medians and interquartile ranges."""
-    plain = _moments(vectors, GROUP)
-    quartiles = vectors.groupBy(*GROUP).agg(*[F.percentile_approx(
+    plain = _moments(vectors, ["pool"])
+    quartiles = vectors.groupBy("pool").agg(*[F.percentile_approx(
         x, [0.25, 0.5, 0.75], 1000).alias(x) for x in X])
-    robust = quartiles.select(*GROUP, *[F.col(x)[1].alias(f"m{i}") for i, x in enumerate(X)], *[
+    robust = quartiles.select("pool", *[F.col(x)[1].alias(f"m{i}") for i, x in enumerate(X)], *[
         (F.pow((F.col(X[i])[2] - F.col(X[i])[0]) / 1.349, 2) + FLOOR[i] ** 2 if i == j
          else F.lit(0.0)).alias(f"c{i}{j}") for i, j in PAIRS])
     return _factors(plain.withColumn("start", F.lit(0)).unionByName(
@@ -128,39 +134,69 @@ def _starts(vectors: DataFrame) -> DataFrame:
 
 
 def nearest_estimates(vectors: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant estimate of each group of ``vectors``.
+    """Minimum-covariance-determinant estimate of each ``pool`` of ``vectors``.
 
-    The nearest rows are found from counts of distances in narrow logarithmic bins, so no group
-    is ever sorted or held in one task. Stops when no determinant falls any more, which takes a
-    few steps; ``MAX_STEPS`` only guards against rounding that never settles.
+    The nearest rows are found from counts of distances in narrow logarithmic bins, so no pool
+    is ever sorted or held in one task. Only pools and starts whose determinant still falls take
+    another step. Since covariances have a floor, every one of them settles. The lowest
+    determinant of all steps counts.
     """
-    keys = [*GROUP, "start"]
-    state = saved(_starts(vectors), "quality-estimates")
-    for _ in range(MAX_STEPS):
-        near = vectors.join(state, GROUP).select(*keys, *X, F.floor(
+    falling, steps = saved(_starts(vectors), "quality-estimates"), []
+    while True:
+        near = vectors.join(broadcast_if_small(falling), "pool").select(*KEYS, *X, F.floor(
             F.log(_distance() + 1e-9) * BINS_PER_E).alias("bin"))
-        upto = Window.partitionBy(*keys).orderBy("bin")
-        limits = near.groupBy(*keys, "bin").agg(F.count("*").alias("n")).select(
-            *keys, "bin", (F.sum("n").over(upto) - F.col("n")).alias("before"),
-            F.sum("n").over(Window.partitionBy(*keys)).alias("all")).where(
-            F.col("before") < NEAREST_SHARE * F.col("all")).groupBy(*keys).agg(
-            F.max("bin").alias("limit"))
-        step = saved(_factors(_moments(near.join(limits, keys).where("bin <= limit"), keys)),
-                     "quality-estimates")
-        old = state.select(*keys, F.col("log_det").alias("old"))
-        falls = step.join(old, keys).where("log_det < old - 1e-3")
-        state, settled = step, falls.isEmpty()
-        if settled:
+        upto = Window.partitionBy(*KEYS).orderBy("bin")
+        limits = saved(near.groupBy(*KEYS, "bin").agg(F.count("*").alias("n")).select(
+            *KEYS, "bin", (F.sum("n").over(upto) - F.col("n")).alias("before"),
+            F.sum("n").over(Window.partitionBy(*KEYS)).alias("all")).where(
+            F.col("before") < NEAREST_SHARE * F.col("all")).groupBy(*KEYS).agg(
+            F.max("bin").alias("limit")), "quality-limits")
+        step = _factors(_moments(near.join(broadcast_if_small(limits), KEYS).where("bin <= limit"),
+                                 KEYS))
+        old = falling.select(*KEYS, (F.col("log_det") if steps else F.lit(float("inf"))).alias("old"))
+        steps.append(saved(step.join(old, KEYS), "quality-estimates"))
+        falling = steps[-1].where(F.col("log_det") < F.col("old") - LEAST_FALL).drop("old")
+        if falling.isEmpty():
             break
-    best = state.groupBy(*GROUP).agg(F.min(F.struct("log_det", "start")).alias("best"))
-    return state.join(best, GROUP).where("start = best.start").drop("start", "best")
+    estimates = functools.reduce(DataFrame.unionByName, steps)
+    values = F.struct(*[c for c in estimates.columns if c not in ("pool", "old")])
+    return estimates.groupBy("pool").agg(
+        F.min_by(values, F.struct("log_det", "start")).alias("best")).select("pool", "best.*").drop(
+        "start")
+
+
+def pools(passed: DataFrame) -> DataFrame:
+    """Per language and source of ``passed``: the ``pool`` that judges it, and ``describes``, all
+    pools to whose estimates its rows belong. Under :data:`MIN_GROUP_ROWS` rows in all, ``pool``
+    is null."""
+    language, small = Window.partitionBy("language"), F.col("n") < MIN_GROUP_ROWS
+    sizes = passed.groupBy(*GROUP).agg(F.count("*").alias("n")).withColumn(
+        "small_rows", F.sum(F.when(small, F.col("n"))).over(language)).withColumn(
+        "language_rows", F.sum("n").over(language))
+
+    def pool(kind: str, *parts: str) -> Column:
+        return F.array(F.lit(kind), *parts)
+
+    everything, whole = pool("all rows"), pool("language", "language")
+    judged = F.when(~small, pool("source", *GROUP)).when(
+        F.col("small_rows") >= MIN_GROUP_ROWS, pool("small sources", "language")).when(
+        F.col("language_rows") >= MIN_GROUP_ROWS, whole).otherwise(everything)
+    found = saved(sizes.withColumn("pool", judged).withColumn(
+        "whole", F.max(F.col("pool") == whole).over(language)), "quality-pools")
+    rows, needed = found.agg(F.sum("n"), F.max(F.col("pool") == everything)).first()
+    if needed and rows < MIN_GROUP_ROWS:
+        return found.select(*GROUP, F.lit(None).cast("array<string>").alias("pool"),
+                            F.array().cast("array<array<string>>").alias("describes"))
+    return found.select(*GROUP, "pool", F.array_distinct(F.array_compact(F.array(
+        "pool", F.when(F.col("whole"), whole), F.when(F.lit(bool(needed)), everything))))
+        .alias("describes"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, the counts, ``base_failed``, ``distance`` and ``kept``.
 
-    ``distance`` is null for rows that failed the base rules and where a language has too few
-    rows for an estimate; the latter are kept. Null languages and sources are groups of their
+    ``distance`` is null for rows that failed the base rules, and for all rows where fewer than
+    :data:`MIN_GROUP_ROWS` passed them; the latter are kept. Null languages and sources are groups of their
     own, a null text has no words, repeated rows are judged alike, and an empty table gives an
     empty result. Columns other than ``doc_id, text, lang, source`` are ignored.
     """
@@ -170,16 +206,11 @@ def judge(docs: DataFrame) -> DataFrame:
     counts = saved(text_counts(named).select("*", *[s.alias(x) for s, x in
                                                     zip(statistics(), X)]), "quality-counts")
     passed = counts.where("not base_failed")
-    sizes = passed.groupBy(*GROUP).agg(F.count("*").alias("n")).select(
-        *GROUP, F.when(F.col("n") >= MIN_GROUP_ROWS, F.col("origin")).alias("own"), "n")
-    pooled = sizes.withColumn("rows", F.sum("n").over(Window.partitionBy("language", "own")))
-    groups = saved(pooled.where(F.col("rows") >= MIN_GROUP_ROWS).select(
-        *GROUP, F.coalesce("own", F.lit("\0small")).alias("judged_as")), "quality-groups")
-    vectors = passed.select(*GROUP, *X).join(groups, GROUP).select(
-        "language", F.col("judged_as").alias("origin"), *X)
-    estimates = nearest_estimates(saved(vectors, "quality-vectors")).withColumnRenamed(
-        "origin", "judged_as")
-    own = groups.join(estimates, ["language", "judged_as"]).drop("judged_as")
+    judged_by = broadcast_if_small(pools(passed))
+    vectors = passed.join(judged_by, GROUP).select(F.explode("describes").alias("pool"), *X)
+    estimates = nearest_estimates(saved(vectors, "quality-vectors"))
+    own = broadcast_if_small(saved(judged_by.drop("describes").join(estimates, "pool").drop("pool"),
+                                   "quality-estimates"))
     distance = F.when(~F.col("base_failed"), F.sqrt(_distance() / CONSISTENCY))
     return counts.join(own, GROUP, "left").withColumn("distance", distance).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -78,6 +78,40 @@ def test_quality_counts_equal_a_plain_count(docs, rows):
         assert row["base_failed"] == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
 
 
+def test_outliers_of_small_sources_are_judged_by_larger_pools(spark):
+    """A few texts of symbols among prose: in a large source, a small one, and a small language."""
+    def text(seed: int, odd: bool) -> str:
+        return prose(seed, 60).replace(" ", "#$%&|<>* " if odd else " ")
+
+    groups = [("en", "big", 200), ("en", "tiny", 8), ("xx", "few", 6), (None, None, 3)]
+    rows = [(1000 * g + i, text(1000 * g + i, i == 1), lang, source)
+            for g, (lang, source, n) in enumerate(groups) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r["doc_id"]: r for r in quality.judge(docs).collect()}
+    assert not any(r["base_failed"] or r["distance"] is None for r in found.values())
+    assert [i for i in sorted(found) if not found[i]["kept"]] == [1, 1001, 2001, 3001]
+
+
+def test_outlier_estimates_equal_sorted_nearest_rows(spark):
+    """Two pools with a seventh of outliers, against steps that sort all distances."""
+    rng = np.random.default_rng(3)
+    data = {k: np.concatenate([rng.normal(0, 1, (600, 4)) @ rng.normal(0, 1, (4, 4)),
+                               rng.normal(9, 1, (100, 4))]) for k in ("a", "b")}
+    found = quality.nearest_estimates(spark.createDataFrame(
+        [([k], *map(float, x)) for k, rows in data.items() for x in rows],
+        "pool array<string>, x0 double, x1 double, x2 double, x3 double")).collect()
+    assert len(found) == 2
+    for row in found:
+        x = data[row["pool"][0]]
+        near, dets = x[:600], []  # the planted bulk is a good start
+        for _ in range(30):
+            cov = np.cov(near.T, bias=True) + np.diag(np.square(quality.FLOOR))
+            dets.append(np.linalg.slogdet(cov)[1])
+            gap = x - near.mean(axis=0)
+            near = x[np.argsort((gap @ np.linalg.inv(cov) * gap).sum(axis=1))[:525]]
+        assert row["log_det"] == pytest.approx(min(dets), abs=0.15)
+
+
 def test_shards_are_gapless_and_even_and_maps_change_little(spark):
     docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.repeat(
         F.lit("x"), (F.col("id") % 97).cast("int")).alias("text"))
