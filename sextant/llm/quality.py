@@ -35,6 +35,8 @@ MAX_DISTANCE = 3.855
 #: A step counts as progress where it lowers the log determinant by more than this.
 LEAST_FALL = 1e-3
 BINS_PER_E = 32
+#: Estimates of up to so many pools and starts are sent to every task.
+MAX_SENT_POOLS = 100_000
 GROUP = ["language", "origin"]
 X = [f"x{i}" for i in range(4)]
 KEYS = ["pool", "start"]
@@ -142,16 +144,19 @@ def nearest_estimates(vectors: DataFrame) -> DataFrame:
     determinant of all steps counts.
     """
     falling, steps = saved(_starts(vectors), "quality-estimates"), []
+    # No later table of pools is larger than this one, so one check of its size is enough.
+    few = falling.limit(MAX_SENT_POOLS + 1).count() <= MAX_SENT_POOLS
+    sent = F.broadcast if few else lambda table: table
     while True:
-        near = vectors.join(broadcast_if_small(falling), "pool").select(*KEYS, *X, F.floor(
+        near = vectors.join(sent(falling), "pool").select(*KEYS, *X, F.floor(
             F.log(_distance() + 1e-9) * BINS_PER_E).alias("bin"))
         upto = Window.partitionBy(*KEYS).orderBy("bin")
-        limits = saved(near.groupBy(*KEYS, "bin").agg(F.count("*").alias("n")).select(
+        limits = near.groupBy(*KEYS, "bin").agg(F.count("*").alias("n")).select(
             *KEYS, "bin", (F.sum("n").over(upto) - F.col("n")).alias("before"),
             F.sum("n").over(Window.partitionBy(*KEYS)).alias("all")).where(
             F.col("before") < NEAREST_SHARE * F.col("all")).groupBy(*KEYS).agg(
-            F.max("bin").alias("limit")), "quality-limits")
-        step = _factors(_moments(near.join(broadcast_if_small(limits), KEYS).where("bin <= limit"),
+            F.max("bin").alias("limit"))
+        step = _factors(_moments(near.join(sent(limits), KEYS).where("bin <= limit"),
                                  KEYS))
         old = falling.select(*KEYS, (F.col("log_det") if steps else F.lit(float("inf"))).alias("old"))
         steps.append(saved(step.join(old, KEYS), "quality-estimates"))
