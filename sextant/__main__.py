@@ -16,12 +16,12 @@ import inspect
 import sys
 
 from sextant.jobs import (
-    bayes, clustering, mobility, people, regression, streams, text_index, traffic, trees, visits,
-    words)
+    bayes, clustering, mobility, people, phrases, profiles, regression, streams, text_index, traffic,
+    travel, trees, visits, words)
 from sextant.session import build_session
 
-_MODULES = (mobility, visits, words, text_index, people, bayes, regression, clustering, traffic,
-            trees, streams)
+_MODULES = (mobility, visits, travel, words, text_index, phrases, people, bayes, regression,
+            clustering, traffic, profiles, trees, streams)
 
 
 def available_jobs() -> dict:

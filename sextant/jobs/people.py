@@ -13,7 +13,7 @@ from sextant.operators import people as ops
 from sextant.plans.partitioning import spread
 from sextant.plans.workspace import work_dir
 from sextant.sources import people as src
-from sextant.sources.tables import read_landing, read_table, table_path, write_load
+from sextant.sources.tables import read_landing, read_table, stored, table_path, write_load
 
 # Statement run by people_sql_query when the caller gives none: people per age.
 DEFAULT_PEOPLE_SQL = ("SELECT age, count(*) AS people, min(name) AS first_name "
@@ -101,6 +101,26 @@ def people_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
                               f"{work_dir(spark, 'people_records')}/quarantine")
 
 
+def run_people_master(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+    """Write one current record per person to ``out_dir/people`` and return them.
+
+    ``out_dir/conflicts`` lists every version of the persons that have more than one, and
+    ``out_dir/quarantine`` the lines that fail typing.
+    """
+    lines = spread(read_landing(spark, lines_path))
+    stored(src.people_quarantine(lines), f"{out_dir}/quarantine")
+    versions = stored(ops.versions(src.load_people_typed(lines)), f"{out_dir}/versions")
+    records = stored(ops.current_records(versions), f"{out_dir}/people")
+    stored(ops.conflicts(versions, records), f"{out_dir}/conflicts")
+    return records
+
+
+def people_master_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest record of each person: ``id, name, age, lines, versions``."""
+    return run_people_master(spark, table_path(data_dir, "people_lines"),
+                             work_dir(spark, "people_master"))
+
+
 def people_sql_query(spark: SparkSession, data_dir: str,
                      statement: str = DEFAULT_PEOPLE_SQL) -> DataFrame:
     """Run a user's SQL statement against the typed records registered as ``People``."""
@@ -163,6 +183,11 @@ SELECT 'name: ' || name AS line FROM parsed WHERE n >= 3"""
 PEOPLE_RECORDS_SQL = f"""WITH {_PEOPLE_CTE}
 SELECT 'id: ' || id || ' name: ' || name || ' age: ' || age AS line FROM typed"""
 
+PEOPLE_MASTER_SQL = f"""WITH {_PEOPLE_CTE}
+SELECT id, arg_max(name, line_id) AS name, arg_max(age, line_id) AS age, count(*) AS lines,
+       count(DISTINCT (name, age)) AS versions
+FROM typed GROUP BY id"""
+
 GLOBAL_SUM_SQL = f"""WITH {_PEOPLE_CTE}
 SELECT CAST(coalesce(sum(age), 0) AS BIGINT) AS total, count(*) AS rows FROM typed"""
 

@@ -68,6 +68,17 @@ def station_peak_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                  work_dir(spark, "station_peak_load"))
 
 
+def run_station_week(spark: SparkSession, log_path: str, out_dir: str) -> DataFrame:
+    """Write each station's phone time per hour of the week to ``out_dir/week``; return it."""
+    stays = ops.visits(_paired(spark, log_path, out_dir))
+    return stored(ops.week_hours(stays), f"{out_dir}/week")
+
+
+def station_week_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When stations are busy: ``station_id, weekday, hour, seconds, phones``."""
+    return run_station_week(spark, table_path(data_dir, "cell_log"), work_dir(spark, "station_week"))
+
+
 _VISITS_CTE = f"""{EVENTS_CTE},
 ordered AS (
   SELECT phone, station_id, t, flag = 1 AS entry,
@@ -88,6 +99,15 @@ steps AS (
 SELECT from_station, to_station, count(*) AS moves, count(DISTINCT phone) AS phones
 FROM steps WHERE from_station <> to_station GROUP BY ALL"""
 
+STATION_WEEK_SQL = f"""WITH {_VISITS_CTE},
+hours AS (SELECT *, unnest(range(entered_at // 3600, (left_at - 1) // 3600 + 1)) AS h
+          FROM visits WHERE left_at - entered_at <= 86400),
+spent AS (SELECT station_id, phone, make_timestamp(h * 3600000000) AS began,
+                 least(left_at, (h + 1) * 3600) - greatest(entered_at, h * 3600) AS seconds FROM hours)
+SELECT station_id, CAST(isodow(began) AS INTEGER) AS weekday, CAST(hour(began) AS INTEGER) AS hour,
+       CAST(sum(seconds) AS BIGINT) AS seconds, count(DISTINCT phone) AS phones
+FROM spent GROUP BY ALL"""
+
 STATION_PEAK_LOAD_SQL = f"""WITH {_VISITS_CTE},
 changes AS (SELECT station_id, t, CAST(sum(step) AS BIGINT) AS change FROM (
     SELECT station_id, entered_at AS t, 1 AS step FROM visits

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sextant.plans.joins import join_facts
 from sextant.plans.ordering import contiguous_slice
 
 # View name under which person tables are registered for SQL.
@@ -38,6 +39,34 @@ def render_records(records: DataFrame) -> DataFrame:
         F.lit(" age: "), F.col("age").cast("string")).alias("line"))
 
 
+def versions(people: DataFrame) -> DataFrame:
+    """The different records of each person: ``id, name, age, lines, last_line``.
+
+    ``lines`` counts the lines that say the same, ``last_line`` is the largest of their ids.
+    """
+    return people.groupBy("id", "name", "age").agg(
+        F.count("*").alias("lines"), F.max("line_id").alias("last_line"))
+
+
+def current_records(found: DataFrame) -> DataFrame:
+    """The latest record per person from :func:`versions`: ``id, name, age, lines, versions``."""
+    latest = F.max(F.struct("last_line", "name", "age"))
+    return found.groupBy("id").agg(
+        latest.alias("latest"), F.sum("lines").alias("lines"), F.count("*").alias("versions")
+    ).select("id", "latest.name", "latest.age", "lines", "versions")
+
+
+def conflicts(found: DataFrame, records: DataFrame) -> DataFrame:
+    """All :func:`versions` of the persons that have more than one.
+
+    Persons with more than a thousandth of all versions are fewer than a thousand; their ids are
+    sent to every task, so none of them is a task of its own.
+    """
+    several = records.where("versions > 1").select("id", "versions")
+    busy = F.col("versions") * 1000 > found.count()
+    return join_facts(found, several, "id", busy).drop("versions")
+
+
 def global_sum(people: DataFrame) -> DataFrame:
     """One pass: ``total`` (sum of ages, 0 when empty) and ``rows``."""
     return people.agg(F.coalesce(F.sum(F.col("age").cast("bigint")), F.lit(0))

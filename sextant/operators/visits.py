@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sextant.plans.ranges import cut_long_groups, with_neighbours
 
 ENTRY_FLAG = 1
+HOUR, DAY = 3_600, 86_400
 
 
 def moments(events: DataFrame) -> DataFrame:
@@ -73,6 +74,30 @@ def station_flows(entries: DataFrame, parts: int | None = None) -> DataFrame:
         F.sum("n").alias("moves"), F.count("*").alias("phones"))
 
 
+def week_hours(stays: DataFrame) -> DataFrame:
+    """Phone time per station and hour of the week: ``station_id, weekday, hour, seconds, phones``.
+
+    Every hour that a stay touches gets the seconds spent in it. Stays longer than a day are
+    faulty and left out, so one stay touches 25 hours at most. Hours are UTC, Monday is day 1.
+    """
+    # Second 0 of the epoch is a Thursday, the fourth day of the week.
+    into_week = F.pmod("entered_at", F.lit(7 * DAY))
+    usable = stays.where(F.col("stay") <= DAY).select(
+        "phone", "station_id", "stay", (into_week % HOUR).alias("into_hour"),
+        F.floor(into_week / HOUR).alias("first_hour"))
+    touched = F.floor((F.col("into_hour") + F.col("stay") - 1) / HOUR)
+    hours = usable.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), touched)).alias("i"))
+    begin = F.col("i") * HOUR - F.col("into_hour")
+    spent = F.least(F.col("stay"), begin + HOUR) - F.greatest(begin, F.lit(0))
+    week_hour = F.pmod(F.col("first_hour") + F.col("i") + 3 * 24, F.lit(7 * 24))
+    per_phone = hours.groupBy("station_id", week_hour.alias("week_hour"), "phone").agg(
+        F.sum(spent).alias("seconds"))
+    totals = per_phone.groupBy("station_id", "week_hour").agg(
+        F.sum("seconds").alias("seconds"), F.count("*").alias("phones"))
+    return totals.select("station_id", (F.floor(F.col("week_hour") / 24) + 1).cast("int").alias("weekday"),
+                         (F.col("week_hour") % 24).cast("int").alias("hour"), "seconds", "phones")
+
+
 def load_changes(stays: DataFrame) -> DataFrame:
     """By how many phones a station's load changes, and when: ``station_id, t, change``."""
     steps = stays.select("station_id", F.explode(F.array(

@@ -5,20 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dimension side up to this many rows is shipped to every task instead of shuffling the
-# large side. Rows here are a few short strings, so the bound keeps the broadcast under ~100 MB.
+# A dimension side within both bounds is shipped to every task instead of shuffling the large side.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 100_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Return ``df`` marked for broadcast when it has few rows and little text.
 
-    The check runs ``limit(max_rows + 1).count()``, which stops reading once the bound is
-    exceeded. A larger side is returned unmarked, so the planner falls back to a shuffled
+    The check reads at most ``max_rows + 1`` rows and adds up the bytes of their texts, 8 for any
+    other value. A larger side is returned unmarked, so the planner falls back to a shuffled
     sort-merge join (and adaptive execution may still convert it at run time).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    sizes = [F.coalesce(F.octet_length(name), F.lit(0)) if kind == "string" else F.lit(8)
+             for name, kind in df.dtypes]
+    rows, size = df.limit(max_rows + 1).agg(
+        F.count("*"), F.coalesce(F.sum(sum(sizes, F.lit(0)).cast("bigint")), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def join_facts(rows: DataFrame, facts: DataFrame, key: str, is_busy: Column) -> DataFrame:

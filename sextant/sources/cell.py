@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sextant.functions.parse import parse_int, parse_long
+from sextant.functions.parse import parse_double, parse_int, parse_long
 from sextant.functions.text import field, field_count, split_fields
 
 MIN_LONG, MAX_LONG = -2 ** 63, 2 ** 63 - 1
@@ -129,3 +129,26 @@ def cell_sites_quarantine(lines: DataFrame) -> DataFrame:
     """Station lines with fewer than three fields: ``line_id, value, reason``."""
     return (parse_cell_sites(lines).where(F.col("reason").isNotNull())
                                    .select("line_id", "value", "reason"))
+
+
+def _placed_sites(lines: DataFrame) -> DataFrame:
+    sites = parse_cell_sites(lines)
+    lon, lat = (parse_double(F.col(name)) for name in ("lon", "lat"))
+    return sites.select("line_id", "value", "station_id", lon.alias("lon"), lat.alias("lat"), F.coalesce(
+        "reason", F.when(lon.isNull() | lat.isNull(), "not_a_number")
+                   .when((F.abs(lon) > 180) | (F.abs(lat) > 90), "off_the_globe")).alias("reason"))
+
+
+def load_station_places(lines: DataFrame) -> DataFrame:
+    """Stations with usable coordinates: ``station_id, lon, lat`` as numbers, one row each.
+
+    Of several usable lines of a station, the one with the largest id counts.
+    """
+    latest = F.max(F.struct("line_id", "lon", "lat")).alias("latest")
+    places = _placed_sites(lines).where("reason IS NULL").groupBy("station_id").agg(latest)
+    return places.select("station_id", "latest.lon", "latest.lat")
+
+
+def station_places_quarantine(lines: DataFrame) -> DataFrame:
+    """Station lines without usable coordinates: ``line_id, value, reason``."""
+    return _placed_sites(lines).where("reason IS NOT NULL").select("line_id", "value", "reason")

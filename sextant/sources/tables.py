@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,3 +77,14 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     no landing id and are not passed through here: each physical line counts.
     """
     return lines.select("line_id", "value").distinct()
+
+
+def read_landings(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``line_id, value`` of several landings of one feed, the earliest first in ``paths``.
+
+    A line id counts once, as in the earliest landing that holds it.
+    """
+    landed = [spark.read.parquet(path).select("line_id", "value", F.lit(i).alias("landing"))
+              for i, path in enumerate(paths)]
+    return reduce(DataFrame.unionByName, landed).groupBy("line_id").agg(
+        F.min_by("value", "landing").alias("value"))

@@ -165,3 +165,13 @@ def regression_rows_quarantine(lines: DataFrame) -> DataFrame:
 def cover_rows_quarantine(lines: DataFrame) -> DataFrame:
     """Lines that :func:`load_cover_rows` leaves out: ``line_id, value, reason``."""
     return quarantine_rows(lines, parse_label_last(F.col("value"), COVER_WIDTH, COVER_CLASSES))
+
+
+def parse_measurements(value: Column) -> Parsed:
+    """Terrain line whose features may be unusable: those are null, and only the class must hold."""
+    f = split_fields(value, ",")
+    cls = parse_double(F.element_at(f, -1))
+    classes = [float(c) for c in range(1, COVER_CLASSES + 1)]
+    reason = (F.when(field_count(f) != COVER_WIDTH + 1, F.lit("wrong_width"))
+               .when(cls.isNull() | ~cls.isin(*classes), F.lit("bad_class")))
+    return Parsed(cls - 1, parse_double_array(F.slice(f, 1, COVER_WIDTH)), reason)
