@@ -328,5 +328,6 @@ dated AS (
            AS delay
   FROM events)
 SELECT day, count(*) AS lines, count(*) FILTER (WHERE delay > 0) AS late,
-       CAST(coalesce(max(delay) FILTER (WHERE delay > 0), 0) AS INTEGER) AS max_delay_days
+       CAST(coalesce(max(delay) FILTER (WHERE delay > 0), 0) AS INTEGER) AS max_delay_days,
+       count(*) FILTER (WHERE delay IS NULL) AS undated
 FROM dated WHERE day <> '' GROUP BY day"""

@@ -146,13 +146,13 @@ def arrival_day_summary(events: DataFrame) -> DataFrame:
 
 
 def late_arrivals(events: DataFrame) -> DataFrame:
-    """Per arrival day: ``day, lines, late, max_delay_days``.
+    """Per arrival day: ``day, lines, late, max_delay_days, undated``.
 
     ``events`` carry ``day`` (the collector file's date, ``YYYYMMDD``) and the time ``t`` in
     epoch seconds. A line is late when its file's date is after the UTC date of its time;
-    ``max_delay_days`` is the largest such gap (0 when no line is late). Times that are not
-    plausible epoch seconds (for instance milliseconds) give a date far from the file's and
-    count as early, not late.
+    ``max_delay_days`` is the largest such gap (0 when no line is late). Times that are no
+    epoch seconds of a four-digit year (for instance milliseconds) have no date: those lines are
+    ``undated``, neither late nor on time.
     """
     event_day = F.to_date(F.timestamp_seconds(
         F.when(F.abs(F.col("t")) < F.lit(253402300800), F.col("t"))))
@@ -163,4 +163,5 @@ def late_arrivals(events: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("lines"),
                        F.count(F.when(delay > 0, 1)).alias("late"),
                        F.coalesce(F.max(F.when(delay > 0, delay)), F.lit(0))
-                        .cast("int").alias("max_delay_days")))
+                        .cast("int").alias("max_delay_days"),
+                       F.count(F.when(delay.isNull(), 1)).alias("undated")))

@@ -14,12 +14,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                        max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Return ``df`` marked for broadcast when it has few rows and little text.
 
-    The check reads at most ``max_rows + 1`` rows and adds up the bytes of their texts, 8 for any
-    other value. A larger side is returned unmarked, so the planner falls back to a shuffled
-    sort-merge join (and adaptive execution may still convert it at run time).
+    The check reads at most ``max_rows + 1`` rows and adds up the bytes of their texts, arrays,
+    maps and structs (as JSON), and 8 for any other value. A larger side is returned unmarked, so
+    the planner falls back to a shuffled sort-merge join (and adaptive execution may still convert
+    it at run time).
     """
-    sizes = [F.coalesce(F.octet_length(name), F.lit(0)) if kind == "string" else F.lit(8)
-             for name, kind in df.dtypes]
+    def size_of(name: str, kind: str) -> Column:
+        if kind in ("string", "binary"):
+            return F.coalesce(F.octet_length(name), F.lit(0))
+        nested = kind.startswith(("array", "map", "struct"))
+        return F.octet_length(F.to_json(F.struct(name))) if nested else F.lit(8)
+
+    sizes = [size_of(name, kind) for name, kind in df.dtypes]
     rows, size = df.limit(max_rows + 1).agg(
         F.count("*"), F.coalesce(F.sum(sum(sizes, F.lit(0)).cast("bigint")), F.lit(0))).first()
     return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
