@@ -22,6 +22,8 @@ from sextant.llm.common import saved
 BODY_HEADERS = ["content-length", "content-encoding", "content-range", "content-type",
                 "transfer-encoding", "content-md5"]
 VALIDATORS = ["etag", "last-modified"]
+#: A response is copied once for each such part of all revisits that it answers.
+REVISIT_PARTS = 1000
 
 
 def canonical_url(url: Column) -> Column:
@@ -55,6 +57,27 @@ def _order_in_ranges(records: DataFrame) -> DataFrame:
     return saved(ranged.withColumn("range", F.spark_partition_id()), "crawl-order")
 
 
+def _with_payloads(found: DataFrame, records: DataFrame) -> DataFrame:
+    """``found`` with the payload of each resolved row's response.
+
+    Rows are dealt by response and copy number. A response that answers very many revisits has
+    several copies, fewer than two thousand over all responses, so none is a task of its own.
+    """
+    part = max(1, found.count() // REVISIT_PARTS)
+    uses = found.where("status = 'resolved'").groupBy("response_id").agg(F.count("*").alias("n"))
+    busy = F.broadcast(uses.where(F.col("n") > part).select(
+        "response_id", F.ceil(F.col("n") / part).alias("copies")))
+    copies = F.coalesce("copies", F.lit(1).cast("long"))
+    spread = F.xxhash64("record_id", "captured_at")
+    # Rows that get no payload are dealt by their hash alone.
+    dealt = found.join(busy, "response_id", "left").withColumn(
+        "copy", F.when(F.col("status") == "resolved", F.pmod(spread, copies)).otherwise(spread))
+    payloads = records.where("record_type = 'response' and record_id is not null").select(
+        F.col("record_id").alias("response_id"), "payload").join(busy, "response_id", "left").select(
+        "response_id", "payload", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)).alias("copy"))
+    return dealt.join(payloads.dropDuplicates(["response_id", "copy"]), ["response_id", "copy"], "left")
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per revisit: ``record_id, page, captured_at, response_id, status, headers, payload``.
 
@@ -89,11 +112,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "changed")
     taken = F.map_filter("headers", lambda k, _: ~k.isin(BODY_HEADERS))
     kept = F.map_filter(F.col("response.headers"), lambda k, _: ~F.map_contains_key(taken, k))
-    resolved = found.withColumn("status", status).select(
+    resolved = saved(found.withColumn("status", status).select(
         "record_id", "page", "captured_at", F.col("response.record_id").alias("response_id"),
-        "status", F.when(F.col("status") == "resolved", F.map_concat(kept, taken)).alias("headers"))
-    payloads = records.where("record_type = 'response' and record_id is not null").select(
-        F.col("record_id").alias("response_id"), "payload").dropDuplicates(["response_id"])
-    return resolved.join(payloads, "response_id", "left").select(
+        "status", F.when(F.col("status") == "resolved", F.map_concat(kept, taken)).alias("headers")),
+        "resolved-revisits")
+    return _with_payloads(resolved, records).select(
         "record_id", "page", "captured_at", "response_id", "status", "headers",
         F.when(F.col("status") == "resolved", F.col("payload")).alias("payload"))
