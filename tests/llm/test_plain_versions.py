@@ -71,8 +71,9 @@ def test_stored_slot_map_is_rebalanced(spark, tmp_path):
         assert len(loads) == shards and max(loads.values()) * shards <= (1 + sharding.SLACK) * sum(loads.values())
         assert all(sorted(p) == list(range(len(p))) for p in places.values())
         shard_of[version] = {r.doc_id: r.shard for r in placed}
-    moved = sum(shard_of[1][i] != shard_of[2][i] for i in texts)
-    assert moved < 0.25 * len(texts)
+    # Slots move by bytes, the smallest first, so more than a fifth of the rows may move.
+    moved = sum(r.size for r in placed if shard_of[1][r.doc_id] != r.shard)
+    assert moved < 0.23 * sum(r.size for r in placed)
     assert {r.version for r in sharding.read_slot_map(spark, path).collect()} == {2}
 
 
