@@ -2,10 +2,12 @@
 
 Fitting is distributed Lloyd iteration over the distinct vectors, each weighted by its number of
 rows. Every pass over them serves all models being fitted: each task assigns its points to the
-nearest centre of every model with numpy (``mapInArrow``, whole Arrow batches at a time) and emits
-one partial row per model and cluster. Spark sums the partials per ``(model, cluster)``; only
-those ``sum(k)`` rows reach the driver, where the new centres are the means. A sweep over
-k = 1..30 therefore costs one pass per iteration, not one per model and iteration.
+nearest centre of every model with numpy (``mapInArrow``) and emits one partial row per model and
+cluster. Near points lie side by side in small blocks: a block that lies wholly nearest to one
+centre is added by its sums, and only blocks between centres are split into points. Spark sums the
+partials per ``(model, cluster)``; only those ``sum(k)`` rows reach the driver, where the new
+centres are the means. A sweep over k = 1..30 therefore costs one pass per iteration, not one per
+model and iteration.
 
 Initialisation is k-means|| (Bahmani et al., 2012): a first centre, then rounds that keep each
 point with probability ``min(1, l * d^2 / cost)`` and always the farthest one, until there are
@@ -17,7 +19,7 @@ farthest from its centre, so a model has k clusters whenever there are k distinc
 A start settles when its centres no longer move: they are then the means of their points. Each k is
 fitted from a few differently seeded starts in the same passes, for ``max_iter`` passes. Where none
 has settled by then, the cheapest one is taken up again as a new start. The result for a k is its
-cheapest settled start.
+cheapest settled start. A sweep, which only compares costs, ends after ``max_iter`` iterations.
 
 Vectors are dealt by hash and summed in a fixed order, and chance comes from hashes of the
 vectors, so results don't depend on the number of cores or on how the input is split.
@@ -94,13 +96,18 @@ def _weighted(points: DataFrame) -> DataFrame:
     return distinct.repartition(parts, "features").sortWithinPartitions("features")
 
 
+def _packed(points: DataFrame, width: int) -> DataFrame:
+    """``points`` of :func:`_weighted` with near ones side by side, as bytes that tasks read at once."""
+    return points.select("features", "weight").mapInArrow(kernels.packed(width), "points binary")
+
+
 def _stats(points: DataFrame, models: list[np.ndarray], width: int) -> list[dict]:
     """Per model and cluster: count, cost, coordinate sums and farthest point, in one pass.
 
-    Tasks send one partial row each, and these are added in the order of the partitions.
+    ``points`` have ``features`` and ``weight``, or come from :func:`_packed`. Tasks send one partial
+    row each, and these are added in the order of the partitions.
     """
-    partials = points.select("features", "weight").mapInArrow(
-        kernels.partial_stats(models, width), kernels.STATS_SCHEMA)
+    partials = points.mapInArrow(kernels.partial_stats(models, width), kernels.STATS_SCHEMA)
     zero = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("cost"),
                     F.array_repeat(F.lit(0.0), width).alias("sums"))
     total = F.aggregate("parts", zero, lambda acc, x: F.struct(
@@ -143,8 +150,12 @@ def _kmeans_pp(cands: np.ndarray, weights: np.ndarray, k: int,
     return centres
 
 
-def _candidates(points: DataFrame, width: int, most: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """k-means|| candidates for up to ``most`` clusters, and the number of points nearest to each."""
+def _candidates(points: DataFrame, data: DataFrame, width: int, most: int, seed: int
+                ) -> tuple[np.ndarray, np.ndarray]:
+    """k-means|| candidates for up to ``most`` clusters, and the number of points nearest to each.
+
+    ``data`` are the ``points`` packed.
+    """
     def chance(turn: int) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), F.lit(turn), "features"), F.lit(2 ** 32)) / 2.0 ** 32
 
@@ -152,7 +163,7 @@ def _candidates(points: DataFrame, width: int, most: int, seed: int) -> tuple[np
     found = np.array([first["features"]], dtype=float)
     turn = 0
     while True:
-        stats = _stats(points, [found], width)
+        stats = _stats(data, [found], width)
         cost = sum(row["cost"] for row in stats)
         if cost <= 0 or (turn >= INIT_ROUNDS and len(found) >= most):
             weights = np.zeros(len(found))
@@ -173,28 +184,36 @@ def _width(points: DataFrame) -> int:
 
 
 def fit_many(points: DataFrame, ks: Sequence[int], max_iter: int = MAX_ITER,
-             seed: int = SEED, restarts: int = RESTARTS) -> dict[int, Centres]:
+             seed: int = SEED, restarts: int = RESTARTS, settle: bool = True) -> dict[int, Centres]:
     """Fit one model per k in ``ks`` with shared passes over ``points``.
 
-    A model has fewer than k centres only if there are fewer distinct vectors.
+    A model has fewer than k centres only if there are fewer distinct vectors. Without ``settle``
+    every start ends after ``max_iter`` iterations, and the cheapest counts, settled or not.
     """
-    data = _weighted(points.select("features")).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = _weighted(points.select("features")).persist(StorageLevel.MEMORY_AND_DISK)
+    data = None
     try:
-        width = _width(data)
+        width = _width(vectors)
         if width == 0:
             return {k: Centres(k, []) for k in ks}
-        cands, weights = _candidates(data, width, max(ks), seed)
+        data = _packed(vectors, width).persist(StorageLevel.MEMORY_AND_DISK)
+        cands, weights = _candidates(vectors, data, width, max(ks), seed)
         starts = {(k, r): _kmeans_pp(cands, weights, k, np.random.default_rng([seed, k, r]))
                   for k in ks for r in range(max(1, restarts) if k > 1 else 1)}
         settled: dict[int, list[tuple[float, np.ndarray]]] = {k: [] for k in ks}
         while starts:
             moving = _lloyd(data, starts, width, max_iter, settled)
+            if not settle:
+                for (k, _), model in moving.items():
+                    settled[k].append(model)
             starts = {(k, 0): min((m for key, m in moving.items() if key[0] == k), key=lambda m: m[0])[1]
                       for k in ks if not settled[k]}
         best = {k: min(found, key=lambda f: f[0])[1] for k, found in settled.items()}
         return {k: Centres(k, sorted([float(v) for v in c] for c in best[k])) for k in ks}
     finally:
-        data.unpersist()
+        vectors.unpersist()
+        if data is not None:
+            data.unpersist()
 
 
 def _lloyd(data: DataFrame, starts: dict[tuple[int, int], np.ndarray], width: int, max_iter: int,
@@ -281,8 +300,8 @@ def single_cluster_cost(points: DataFrame, width: int) -> Column:
 
 def sweep(points: DataFrame, ks: Sequence[int], max_iter: int = MAX_ITER, seed: int = SEED
           ) -> list[tuple[int, Centres]]:
-    """Fit one model per ``k``; all models share each pass over the data."""
-    fitted = fit_many(points, ks, max_iter, seed)
+    """Fit one model per ``k`` in at most ``max_iter`` iterations; all share each pass over the data."""
+    fitted = fit_many(points, ks, max_iter, seed, settle=False)
     return [(k, fitted[k]) for k in ks]
 
 

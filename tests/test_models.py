@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sextant.jobs import bayes as bayes_jobs
 from sextant.jobs import clustering, trees
-from sextant.ml import bayes, kmeans, metrics, regression, split
+from sextant.ml import bayes, kernels, kmeans, metrics, regression, split
 from sextant.sources import vectors
 
 
@@ -166,6 +166,25 @@ def test_every_swept_model_is_a_fixed_point(spark, sf001):
         assert np.max(np.abs(np.array(row["sums"]) / row["n"] - centre)) <= 1e-4
 
 
+def test_most_blocks_are_added_whole_and_give_the_sums_of_their_points():
+    rng = np.random.default_rng(3)
+    x = np.round(rng.choice([0.0, 40.0, 1000.0], (6000, 1)) + rng.normal(size=(6000, 4)), 1)
+    x, weight = x[kernels.near_order(x)], rng.integers(1, 5, 6000).astype(float)
+    centres = np.array([[0.0] * 4, [0.5] * 4, [0.5] * 4, [40.0] * 4, [1000.0] * 4, [5000.0] * 4])
+    blocks = kernels.Blocks(x, weight)
+    assert blocks.owners(centres)[1].mean() > 0.6
+    n, cost, sums, far = blocks.stats(centres)
+    d = kernels.sq_distances(x, centres)
+    idx, best = d.argmin(axis=1), d.min(axis=1)
+    for i in range(len(centres)):
+        own = idx == i
+        assert n[i] == weight[own].sum()
+        assert cost[i] == pytest.approx((best * weight)[own].sum())
+        assert sums[i] == pytest.approx((x * weight[:, None])[own].sum(axis=0))
+    assert far[0] == best.max() and far[1] == idx[best.argmax()]
+    assert (kernels.nearest(x, centres)[0] == idx).all()
+
+
 def test_widely_spread_vectors_each_get_a_cluster(spark):
     rows = [([10.0 ** i, -(10.0 ** i)],) for i in range(12)] * 3
     fitted = kmeans.fit_many(spark.createDataFrame(rows, "features array<double>"), [8, 12, 20])
