@@ -2,9 +2,9 @@
 
 Model. Words hash into a fixed number of terms, stored once as two bytes a word next to the text;
 all later passes read these. One pass over all documents counts the texts of each term. A second
-multiplies the TF-IDF matrix of the passages of a bounded sample, and its transpose, with a random
-matrix; the small product gives the leading singular vectors (randomised SVD in Nystroem form).
-Tasks send matrices of a fixed size, whatever they read. All documents are searched.
+multiplies the TF-IDF matrix of all their passages, and its transpose, with a random matrix; the
+small product gives the leading singular vectors (randomised SVD in Nystroem form). Tasks send
+matrices of a fixed size, whatever they read.
 
 Search. Windows over every text are compared with windows at every word of every benchmark item in
 the latent space, where half of a window's terms are the item's. An item of which a window's length
@@ -44,7 +44,6 @@ MIN_COSINE = 0.5
 SHARE_ALONE, SHARE_WITH_ANSWER, ANSWER_SHARE = 0.75, 0.6, 0.8
 BLOCK_WORDS = 1 << 16
 TERM_BYTES = 6_000_000
-FIT_TEXTS = 50_000
 MATRIX_PARTS = 64
 ITEM_BLOCK_BYTES = 250_000
 #: Items under so many words have no window that lines up at every place of a text.
@@ -125,11 +124,10 @@ def count_texts(docs: DataFrame) -> np.ndarray:
     return found
 
 
-def latent_terms(docs: DataFrame, seed: int = 7, fit_texts: int = FIT_TEXTS) -> np.ndarray:
+def latent_terms(docs: DataFrame, seed: int = 7) -> np.ndarray:
     """``TERMS x RANK`` matrix: each term's inverse document frequency times its latent vector.
 
-    Frequencies count all texts. The latent space is fitted to about ``fit_texts`` of them, chosen
-    by a hash of their terms.
+    Both the frequencies and the latent space come from all texts.
 
     Latent dimensions are scaled to equal spread, so that what all texts of a language have in
     common does not make them alike.
@@ -171,8 +169,7 @@ def latent_terms(docs: DataFrame, seed: int = 7, fit_texts: int = FIT_TEXTS) ->
         total = sum(np.frombuffer(x) for frame in parts for x in frame["sums"])
         yield pd.DataFrame({"part": [key[0]], "sums": [total.tobytes()]})
 
-    chosen = F.pmod(F.xxhash64("terms"), F.lit(1_000_000)) < 1_000_000 * fit_texts / max(1, docs.count())
-    sums = docs.where(chosen).select("terms").mapInArrow(multiplied, "part int, sums binary")
+    sums = docs.select("terms").mapInArrow(multiplied, "part int, sums binary")
     rows = sums.groupBy("part").applyInPandas(_whole_group(added), "part int, sums binary").collect()
     product = np.zeros((TERMS, width))
     for part, value in rows:

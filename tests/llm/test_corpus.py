@@ -311,6 +311,14 @@ def test_learns_languages(spark, data_root):
     assert found.where("lang = lang_pred").count() > 0.95 * found.count()
 
 
+def test_every_text_shapes_the_latent_space(spark):
+    docs = decontamination.with_terms(spark.range(60_000).selectExpr(
+        "id AS doc_id", "concat('word', id % 300, ' other', id % 300) AS text"))
+    terms = decontamination.TermMemo().of_words([f"word{i}" for i in range(300)])
+    latent = decontamination.latent_terms(docs)
+    assert (np.abs(latent[terms]).max(axis=1) > 0).all()
+
+
 def test_leaks_are_found_inside_other_text(spark):
     items = spark.createDataFrame([(i, prose(100 + i, 20 + i)) for i in range(8)],
                                   "item_id long, text string")
