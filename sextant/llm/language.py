@@ -25,17 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sextant.llm.common import (
-    WordMemo, chunks, distinct_words, fit_logistic, fold_of, kept_in_worker, logistic, per_text,
-    read_documents, saved)
+    WordMemo, chunks, distinct_words, fold_of, kept_in_worker, logistic, per_text, read_documents,
+    saved)
 
 ORDER = 4
 CHAR_BITS = 16
 SLOTS = 4_194_301  # the largest prime below 2^22
-SAMPLE_ROWS = 20_000
 FOLDS, HELD_OUT_FOLD = 4, 2
 UNIFORM = 1 / 1000
 UNKNOWN = "und"
 REJECT_SHARE = 0.999
+COST_DIGITS = 4
 START, END = "\x02", "\x03"
 
 
@@ -209,10 +209,38 @@ def identify(docs: DataFrame, model: dict, keep: tuple[str, ...] = ("doc_id",))
     return chosen.mapInArrow(identified, StructType(chosen.schema.fields[1:] + own.fields))
 
 
-def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict:
+def fit_leads(rows: DataFrame, steps: int = 50) -> tuple[float, float]:
+    """Slope and intercept of the chance that a prediction with a ``lead`` is ``right``.
+
+    Newton steps of a lightly regularised logistic regression, each one aggregate over all
+    ``rows``. One more row, without a lead and half right, keeps the fit finite.
+    """
+    n, total, squares = rows.agg(F.count("*"), F.sum("lead"), F.sum(F.col("lead") ** 2)).first()
+    centre = total / (n + 1)
+    spread = float(np.sqrt(max(0.0, squares / (n + 1) - centre ** 2))) or 1.0
+    z = (F.col("lead") - centre) / spread
+    beta = np.zeros(2)
+    for _ in range(steps):
+        chance = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(
+            F.lit(30.0), z * float(beta[0]) + float(beta[1])))))
+        miss, curve = F.col("right").cast("double") - F.col("p"), F.col("p") * (1 - F.col("p"))
+        sums = np.array(rows.select("right", z.alias("z"), chance.alias("p")).agg(*map(F.sum, (
+            miss * F.col("z"), miss, curve * F.col("z") ** 2, curve * F.col("z"), curve))).first())
+        own = -centre / spread
+        p = 1 / (1 + np.exp(-np.clip(own * beta[0] + beta[1], -30, 30)))
+        sums += np.array([(0.5 - p) * own, 0.5 - p, *(p * (1 - p) * np.array([own ** 2, own, 1.0]))])
+        step = np.linalg.solve(np.array([[sums[2], sums[3]], [sums[3], sums[4]]]) + 1e-2 * np.eye(2),
+                               sums[:2] - 1e-2 * beta)
+        beta += step * min(1.0, 5.0 / max(1e-9, float(np.abs(step).max())))
+        if np.abs(step).max() < 1e-9:
+            break
+    return float(beta[0] / spread), float(beta[1] - beta[0] * centre / spread)
+
+
+def train(docs: DataFrame) -> dict:
     """Character models from all ``docs`` with a language; rows without one are not used.
 
-    Calibration uses at most ``sample_rows`` of them, chosen by a hash of their text.
+    The same rows give the chance of being right and the highest usual cost of each language.
     """
     texts = docs.where("lang is not null and text is not null").select(
         F.col("text").cast("string"), F.col("lang").cast("string"))
@@ -225,18 +253,15 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict:
         return model
     model |= {"grams": _arrays(grams, "gram", "p", langs, 0.0),
               "contexts": _arrays(contexts, "context", "weight", langs, 1.0)}
-    total = texts.count()
-    share = min(1.0, 0.9 * sample_rows / max(1, total))
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = identify(chosen, model, ("lang",)).where("cost is not null").select(
-        "lang", "lang_pred", "cost", "lead").limit(sample_rows).toPandas()
-    if len(rows):
-        right = (rows["lang"] == rows["lang_pred"]).to_numpy()
-        model["slope"], model["intercept"] = fit_logistic(
-            np.append(rows["lead"].to_numpy(), 0.0), np.append(right, 0.5))
-        for i, lang in enumerate(langs):
-            own = rows["cost"][right & (rows["lang"] == lang).to_numpy()]
-            model["limits"][i] = float(own.quantile(REJECT_SHARE)) * 1.05 if len(own) else np.inf
+    rows = saved(identify(texts, model, ("lang",)).where("cost is not null").select(
+        "lang", (F.col("lang") == F.col("lang_pred")).alias("right"), "cost", "lead"),
+        "language-leads")
+    if not rows.isEmpty():
+        model["slope"], model["intercept"] = fit_leads(rows)
+        # Rounded costs are few, so counting each of them needs little memory.
+        usual = dict(rows.where("right").groupBy("lang").agg(
+            F.percentile(F.round("cost", COST_DIGITS), F.lit(REJECT_SHARE))).collect())
+        model["limits"] = [usual[lang] * 1.05 if lang in usual else np.inf for lang in langs]
     return model
 
 

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from sextant.llm import (
     decontamination, language, licenses, lines, packing, quality, revisits, sharding, simhash,
     toxicity)
+from sextant.llm.common import fit_logistic
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, "
           "score string, fp string, words string")
@@ -311,6 +312,30 @@ def test_learns_languages(spark, data_root):
     assert found.where("lang = lang_pred").count() > 0.95 * found.count()
 
 
+def test_confidence_is_learnt_from_every_text(spark):
+    # Texts and languages are made up for the test.
+    docs = spark.range(30_000).selectExpr(
+        "id AS doc_id", "if(id % 2 = 0, 'aa', 'bb') AS lang",
+        "concat(if(id % 2 = 0, 'kalo mira ', 'wexu tqyz '), id % 500) AS text")
+    read = []
+    fit = language.fit_leads
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language, "fit_leads", lambda rows: read.append(rows.count()) or fit(rows))
+        model = language.train(docs)
+    assert read == [30_000]
+    assert model["slope"] > 0 and all(np.isfinite(model["limits"]))
+
+
+def test_leads_are_fitted_like_on_one_machine(spark):
+    rng = np.random.default_rng(5)
+    lead = rng.exponential(0.5, 400)
+    right = rng.random(400) < 1 / (1 + np.exp(1 - 6 * lead))
+    rows = spark.createDataFrame([(float(x), bool(y)) for x, y in zip(lead, right)],
+                                 "lead double, right boolean")
+    assert language.fit_leads(rows) == pytest.approx(
+        fit_logistic(np.append(lead, 0.0), np.append(right, 0.5)), rel=1e-6)
+
+
 def test_every_text_shapes_the_latent_space(spark):
     docs = decontamination.with_terms(spark.range(60_000).selectExpr(
         "id AS doc_id", "concat('word', id % 300, ' other', id % 300) AS text"))
