@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.jobs import duck
-from sextant.ml import metrics, split, tree
+from sextant.ml import deep_tree, metrics, split, tree
 from sextant.plans.partitioning import spread
 from sextant.plans.workspace import work_dir
 from sextant.sources import vectors
@@ -94,19 +94,13 @@ def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_ranking(spark: SparkSession, train: DataFrame, validation: DataFrame) -> DataFrame:
     """Fit the tuning grid and rank by validation accuracy (ties: later grid entry first).
 
-    All eight models score the validation rows in one pass: each adds its own prediction
-    column, and one aggregate computes the eight accuracies.
+    All eight trees are fitted in shared passes and score the validation rows in one.
     """
     settings = tree.grid()
-    models = tree.fit_many(train, settings)
-    scored = validation
-    for i, m in enumerate(models):
-        m = m.copy()
-        m.setPredictionCol(f"p{i}").setRawPredictionCol(f"raw{i}") \
-         .setProbabilityCol(f"prob{i}")
-        scored = m.transform(scored)
-    accs = scored.agg(*[F.avg((F.col(f"p{i}") == F.col("label")).cast("double"))
-                        .alias(f"a{i}") for i in range(len(models))]).first()
+    models = deep_tree.fit_many(train, settings, vectors.COVER_CLASSES)
+    accs = deep_tree.predictions(models, validation).agg(*[
+        F.avg((F.col("predictions")[i] == F.col("label")).cast("double")).alias(f"a{i}")
+        for i in range(len(models))]).first()
     order = sorted(range(len(settings)), key=lambda i: (-(accs[f"a{i}"] or 0.0), -i))
     rank = {i: r + 1 for r, i in enumerate(order)}
     rows = [(s.impurity, s.max_depth, s.max_bins, accs[f"a{i}"], rank[i])
@@ -164,8 +158,8 @@ def run_tree_final(spark: SparkSession, lines_path: str, out_dir: str) -> DataFr
     train, validation, test = (tree.as_training(part, vectors.COVER_CLASSES)
                                for part in split.split_parts(rows, list(CUTS)))
     best = grid_ranking(spark, train, validation).where("rank = 1").first()
-    model = tree.fit(train.unionByName(validation),
-                     tree.TreeSettings(best["impurity"], best["max_depth"], best["max_bins"]))
+    chosen = tree.TreeSettings(best["impurity"], best["max_depth"], best["max_bins"])
+    model = tree.fit(train.unionByName(validation), chosen)
     model.write().save(f"{out_dir}/model")
     scored = stored(tree.score(model, test), f"{out_dir}/scored")
     stored(metrics.accuracy(scored).select(

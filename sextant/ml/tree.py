@@ -2,23 +2,16 @@
 
 Trees are ``pyspark.ml`` decision trees over continuous features. The class count is fixed
 through label metadata rather than inferred from the labels present, so a class missing from
-the training rows still exists in the model. Training rows are persisted once per fit set;
-grid fits run concurrently from a thread pool (each fit is a sequence of distributed jobs).
-
-Deep trees (depth 20 has thousands of nodes) are fitted with node ids cached per row, so a
-level does not re-walk the tree for every row, with node-id lineage checkpointed every ten
-levels to the shared checkpoint folder. The per-pass histogram budget stays at the estimator
-default, since concurrent grid fits share one executor heap.
+the training rows still exists in the model. They suit shallow trees: the passes over the rows grow
+with the nodes. :mod:`sextant.ml.deep_tree` fits deep trees and the tuning grid.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -35,7 +28,6 @@ MAX_BINS = 100
 GRID_IMPURITIES = ("gini", "entropy")
 GRID_DEPTHS = (1, 20)
 GRID_BINS = (10, 300)
-GRID_PARALLELISM = 4
 
 
 def as_training(rows: DataFrame, classes: int) -> DataFrame:
@@ -72,17 +64,3 @@ def grid(impurities: Sequence[str] = GRID_IMPURITIES, depths: Sequence[int] = GR
          bins: Sequence[int] = GRID_BINS) -> list[TreeSettings]:
     """Settings in nested order: impurity, then depth, then bins."""
     return [TreeSettings(i, d, b) for i, d, b in product(impurities, depths, bins)]
-
-
-def fit_many(train: DataFrame, settings: Sequence[TreeSettings], seed: int = SEED,
-             parallelism: int = GRID_PARALLELISM) -> list[DecisionTreeClassificationModel]:
-    """Fit one tree per setting, concurrently, on ``train`` persisted once for all of them
-    (unless the caller already persisted it)."""
-    owned = train.storageLevel == StorageLevel.NONE
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK) if owned else train
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            return list(pool.map(lambda s: fit(cached, s, seed), settings))
-    finally:
-        if owned:
-            cached.unpersist()

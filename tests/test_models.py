@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sextant.jobs import bayes as bayes_jobs
 from sextant.jobs import clustering, trees
-from sextant.ml import bayes, kernels, kmeans, metrics, regression, split
+from sextant.ml import bayes, deep_tree, kernels, kmeans, metrics, regression, split, tree
 from sextant.sources import vectors
 
 
@@ -238,6 +238,19 @@ def test_grid_ranking(spark, sf001):
             assert ia > ib
 
 
+@pytest.mark.parametrize("impurity", ["gini", "entropy"])
+def test_deep_trees_equal_those_of_spark_wherever_nodes_are_finished(spark, sf001, impurity):
+    train, validation = trees._parts(spark.read.parquet(f"{sf001}/cover_rows.parquet"))
+    settings = [tree.TreeSettings(impurity, depth, bins) for depth in (1, 20) for bins in (10, 300)]
+    whole, cut = (deep_tree.fit_many(train, settings, 7, task_rows) for task_rows in (10_000, 200))
+    scored = [{r.line_id: r.predictions for r in deep_tree.predictions(models, validation).collect()}
+              for models in (whole, cut)]
+    assert scored[0] == scored[1]
+    for i, setting in enumerate(settings):
+        known = tree.score(tree.fit(train, setting), validation).collect()
+        assert [scored[0][r.line_id][i] for r in known] == [r.prediction for r in known]
+
+
 def test_naive_bayes_job_writes_outputs(spark, sf001, scratch):
     row = bayes_jobs.run_naive_bayes(spark, f"{sf001}/bayes_rows.parquet", scratch).first()
     assert row["train_rows"] + row["test_rows"] == \
