@@ -8,7 +8,6 @@ bins; the tuning report fits eight trees over impurity, depth and bins.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,9 +158,9 @@ def run_tree_final(spark: SparkSession, lines_path: str, out_dir: str) -> DataFr
                                for part in split.split_parts(rows, list(CUTS)))
     best = grid_ranking(spark, train, validation).where("rank = 1").first()
     chosen = tree.TreeSettings(best["impurity"], best["max_depth"], best["max_bins"])
-    model = tree.fit(train.unionByName(validation), chosen)
-    model.write().save(f"{out_dir}/model")
-    scored = stored(tree.score(model, test), f"{out_dir}/scored")
+    model = deep_tree.fit_many(train.unionByName(validation), [chosen], vectors.COVER_CLASSES)[0]
+    model.save(spark, f"{out_dir}/model")
+    scored = stored(deep_tree.score(model, test), f"{out_dir}/scored")
     stored(metrics.accuracy(scored).select(
         *[F.lit(best[c]).alias(c) for c in ("impurity", "max_depth", "max_bins")],
         F.lit(best["accuracy"]).alias("validation_accuracy"),
@@ -172,8 +171,8 @@ def run_tree_final(spark: SparkSession, lines_path: str, out_dir: str) -> DataFr
 def classify_cover_rows(spark: SparkSession, lines_path: str, model_dir: str) -> DataFrame:
     """Classes of new terrain lines by a stored model: ``line_id, label, prediction``."""
     rows = vectors.load_cover_rows(read_landing(spark, lines_path))
-    return tree.score(DecisionTreeClassificationModel.load(model_dir),
-                      tree.as_training(rows, vectors.COVER_CLASSES))
+    return deep_tree.score(deep_tree.load(spark, model_dir),
+                           tree.as_training(rows, vectors.COVER_CLASSES))
 
 
 def tree_final_job(spark: SparkSession, data_dir: str) -> DataFrame:
