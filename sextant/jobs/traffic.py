@@ -21,8 +21,8 @@ def _connections(lines: DataFrame) -> DataFrame:
     """``line_id, label, features`` and the text fields of valid connection lines."""
     parsed = vectors.parse_connection(F.col("value"))
     texts = [field(split_fields("value", ","), i).alias(name) for i, name in enumerate(TEXT_FIELDS, 1)]
-    return lines.where(parsed.reason.isNull()).select(
-        "line_id", parsed.label.alias("label"), parsed.features.alias("features"), *texts)
+    return lines.select("line_id", "value", F.inline(parsed.row)).where("reason IS NULL").select(
+        "line_id", "label", "features", *texts)
 
 
 def run_traffic_classifier(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:

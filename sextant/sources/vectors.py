@@ -9,6 +9,7 @@ fields dropped (:func:`sextant.functions.text.split_fields`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,22 +21,38 @@ from sextant.functions.text import field, field_count, split_fields
 
 @dataclass(frozen=True)
 class Parsed:
-    """Typed columns of one line plus the first failing check (null when valid)."""
-    label: Column | None
-    features: Column
-    reason: Column
+    """One line as an array of one struct ``label, features, reason``.
+
+    ``reason`` is the first failing check, null when the line is valid.
+    """
+    row: Column
+    labelled: bool = True
 
 
-def _finite_numbers(fields: Column) -> Column:
-    return all_present(parse_double_array(fields))
+def _parsed(fields: Column, numbers: Callable[[Column], Column],
+            check: Callable[[Column, Column], tuple[Column | None, Column, Column]]) -> Parsed:
+    """``check(fields, numbers(fields))``, with both computed once however often they are used.
+
+    Reading numbers is most of a load's work, and the checks refer to them again and again.
+    """
+    labelled = []
+
+    def checked(f: Column, values: Column) -> Column:
+        label, features, reason = check(f, values)
+        labelled.append(label is not None)
+        return F.struct((F.lit(None) if label is None else label).alias("label"),
+                        features.alias("features"), reason.alias("reason"))
+
+    row = F.transform(F.array(fields), lambda f: F.get(
+        F.transform(F.array(numbers(f)), lambda values: checked(f, values)), F.lit(0)))
+    return Parsed(row, labelled[0])
 
 
 def parse_points(value: Column, dims: int = 3) -> Parsed:
     """``x y z``: exactly ``dims`` space-separated finite numbers."""
-    f = split_fields(value, " ")
-    reason = (F.when(field_count(f) != dims, F.lit("wrong_width"))
-               .when(~_finite_numbers(f), F.lit("not_a_number")))
-    return Parsed(None, parse_double_array(f), reason)
+    return _parsed(split_fields(value, " "), parse_double_array, lambda f, values: (
+        None, values, F.when(field_count(f) != dims, F.lit("wrong_width"))
+                       .when(~all_present(values), F.lit("not_a_number"))))
 
 
 # Connection records: 18 comma fields; fields 1-3 are text (protocol, service, status) and the
@@ -45,11 +62,13 @@ CONNECTION_FIELDS = 18
 
 def parse_connection(value: Column) -> Parsed:
     """Connection CSV: 14 numeric features and the label, kept as written."""
-    f = split_fields(value, ",")
-    numeric = F.concat(F.slice(f, 1, 1), F.slice(f, 5, CONNECTION_FIELDS - 5))
-    reason = (F.when(field_count(f) != CONNECTION_FIELDS, F.lit("wrong_width"))
-               .when(~_finite_numbers(numeric), F.lit("not_a_number")))
-    return Parsed(field(f, CONNECTION_FIELDS - 1), parse_double_array(numeric), reason)
+    def numbers(f: Column) -> Column:
+        return parse_double_array(F.concat(F.slice(f, 1, 1), F.slice(f, 5, CONNECTION_FIELDS - 5)))
+
+    return _parsed(split_fields(value, ","), numbers, lambda f, values: (
+        field(f, CONNECTION_FIELDS - 1), values,
+        F.when(field_count(f) != CONNECTION_FIELDS, F.lit("wrong_width"))
+         .when(~all_present(values), F.lit("not_a_number"))))
 
 
 def connection_label(value: Column) -> Column:
@@ -63,50 +82,44 @@ def parse_label_first(value: Column, width: int, non_negative: bool = False) ->
 
     Surplus comma fields are ignored. ``non_negative`` rejects negative features (counts).
     """
-    f = split_fields(value, ",")
-    label = parse_double(field(f, 0))
-    feats = split_fields(field(f, 1), " ")
-    values = parse_double_array(feats)
-    reason = (F.when(field_count(f) < 2, F.lit("short"))
-               .when(label.isNull(), F.lit("bad_label"))
-               .when(field_count(feats) != width, F.lit("wrong_width"))
-               .when(~all_present(values), F.lit("not_a_number")))
-    if non_negative:
-        reason = reason.when(F.exists(values, lambda v: v < 0), F.lit("negative"))
-    return Parsed(label, values, reason)
+    def check(f: Column, values: Column) -> tuple[Column, Column, Column]:
+        label = parse_double(field(f, 0))
+        reason = (F.when(field_count(f) < 2, F.lit("short"))
+                   .when(label.isNull(), F.lit("bad_label"))
+                   .when(field_count(values) != width, F.lit("wrong_width"))
+                   .when(~all_present(values), F.lit("not_a_number")))
+        if non_negative:
+            reason = reason.when(F.exists(values, lambda v: v < 0), F.lit("negative"))
+        return label, values, reason
+
+    return _parsed(split_fields(value, ","),
+                   lambda f: parse_double_array(split_fields(field(f, 1), " ")), check)
 
 
 def parse_label_last(value: Column, width: int, classes: int) -> Parsed:
     """Numeric CSV of ``width`` features then a class ``1..classes``; label = class - 1."""
-    f = split_fields(value, ",")
-    values = parse_double_array(f)
-    cls = F.element_at(values, -1)
-    reason = (F.when(field_count(f) != width + 1, F.lit("wrong_width"))
-               .when(~all_present(values), F.lit("not_a_number"))
-               .when(~cls.isin(*[float(c) for c in range(1, classes + 1)]),
-                     F.lit("bad_class")))
-    return Parsed(cls - 1, F.slice(values, 1, width), reason)
-
+    def check(f: Column, values: Column) -> tuple[Column, Column, Column]:
+        cls = F.try_element_at(values, F.lit(-1))
+        reason = (F.when(field_count(f) != width + 1, F.lit("wrong_width"))
+                   .when(~all_present(values), F.lit("not_a_number"))
+                   .when(~cls.isin(*[float(c) for c in range(1, classes + 1)]),
+                         F.lit("bad_class")))
+        return cls - 1, F.slice(values, 1, width), reason
 
-def _split(lines: DataFrame, parsed: Parsed, label_type: str | None):
-    cols = [F.col("line_id")]
-    if parsed.label is not None:
-        cols.append(parsed.label.cast(label_type).alias("label"))
-    cols += [parsed.features.alias("features"), parsed.reason.alias("reason"),
-             F.col("value")]
-    return lines.select(*cols)
+    return _parsed(split_fields(value, ","), parse_double_array, check)
 
 
 def typed_rows(lines: DataFrame, parsed: Parsed, label_type: str | None = "double"
                ) -> DataFrame:
     """Valid lines: ``line_id[, label], features``."""
-    rows = _split(lines, parsed, label_type).where(F.col("reason").isNull())
-    return rows.drop("reason", "value")
+    rows = lines.select("line_id", F.inline(parsed.row)).where(F.col("reason").isNull())
+    label = [F.col("label").cast(label_type).alias("label")] if parsed.labelled else []
+    return rows.select("line_id", *label, "features")
 
 
 def quarantine_rows(lines: DataFrame, parsed: Parsed) -> DataFrame:
     """Invalid lines: ``line_id, value, reason``."""
-    return (lines.select("line_id", "value", parsed.reason.alias("reason"))
+    return (lines.select("line_id", "value", F.inline(parsed.row)).select("line_id", "value", "reason")
                  .where(F.col("reason").isNotNull()))
 
 
@@ -169,9 +182,12 @@ def cover_rows_quarantine(lines: DataFrame) -> DataFrame:
 
 def parse_measurements(value: Column) -> Parsed:
     """Terrain line whose features may be unusable: those are null, and only the class must hold."""
-    f = split_fields(value, ",")
-    cls = parse_double(F.element_at(f, -1))
-    classes = [float(c) for c in range(1, COVER_CLASSES + 1)]
-    reason = (F.when(field_count(f) != COVER_WIDTH + 1, F.lit("wrong_width"))
-               .when(cls.isNull() | ~cls.isin(*classes), F.lit("bad_class")))
-    return Parsed(cls - 1, parse_double_array(F.slice(f, 1, COVER_WIDTH)), reason)
+    def check(f: Column, values: Column) -> tuple[Column, Column, Column]:
+        cls = parse_double(F.try_element_at(f, F.lit(-1)))
+        classes = [float(c) for c in range(1, COVER_CLASSES + 1)]
+        reason = (F.when(field_count(f) != COVER_WIDTH + 1, F.lit("wrong_width"))
+                   .when(cls.isNull() | ~cls.isin(*classes), F.lit("bad_class")))
+        return cls - 1, values, reason
+
+    return _parsed(split_fields(value, ","),
+                   lambda f: parse_double_array(F.slice(f, 1, COVER_WIDTH)), check)

@@ -6,10 +6,11 @@ import re
 
 import pytest
 
+from sextant.functions import parse
 from sextant.jobs import bayes, mobility, people, regression, trees, words
 from sextant.operators import mobility as ops
 from sextant.plans.joins import broadcast_if_small
-from sextant.sources import cell
+from sextant.sources import cell, vectors
 
 JVM_ONLY = [
     (mobility, "load_cell_log"), (mobility, "cell_log_quarantine"), (mobility, "dwell_time"),
@@ -77,3 +78,12 @@ def test_broadcast_only_within_the_checked_bound(spark):
         assert "BroadcastHashJoin" not in beyond and "SortMergeJoin" in beyond
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("load", [
+    vectors.load_connection_features, vectors.connection_features_quarantine,
+    vectors.load_cover_rows, vectors.cover_rows_quarantine])
+def test_numbers_of_a_line_are_read_once(spark, load):
+    lines = spark.range(1).selectExpr("id AS line_id", "string(id) AS value")
+    plan = load(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(parse.DECIMAL_PATTERN) == 1
