@@ -10,7 +10,7 @@ from pyspark.sql.types import (LongType, StringType, StructField, StructType,
 
 from sextant.jobs import mobility, streams
 from sextant.operators import words as word_ops
-from sextant.streaming import core
+from sextant.streaming import core, dwell
 from sextant.streaming import words as swords
 
 SCHEMA = StructType([StructField("line_id", LongType()), StructField("feed", StringType()),
@@ -123,6 +123,30 @@ def test_longest_stays_follow_totals_that_fall_and_keep_exact_sums(spark, scratc
             found.columns).collect())
 
 
+def test_many_phones_share_a_state_and_only_changed_ones_are_emitted(spark, scratch, monkeypatch):
+    monkeypatch.setattr(dwell, "PHONE_GROUPS", 3)
+    lines, out = f"{scratch}/in", f"{scratch}/out"
+    schema = "line_id bigint, file_name string, value string"
+    sites = spark.createDataFrame([(1, "A", "1", "2"), (2, "B", "3", "4")],
+                                  "line_id bigint, station_id string, lon string, lat string")
+
+    def run(rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(lines)
+        log = core.folder_stream(spark, lines, spark.read.parquet(lines).schema)
+        query = dwell.start_longest_stay(log, sites, out)
+        core.run_until_drained(query)
+        return [op for op in query.lastProgress["stateOperators"] if "WithState" in op["operatorName"]
+                or "GroupsWith" in op["operatorName"]]
+
+    first = run([(i, "f", f"p{i},{i + 5},A,0") for i in range(40)])
+    assert [op["numRowsTotal"] for op in first] == [3]
+    run([(50, "f", "p7,90,B,0"), (51, "f", "p8,1,B,0")])
+    changes = spark.read.parquet(f"{out}/changes").where("batch = 1")
+    assert sorted(tuple(r) for r in changes.select("phone", "station_id", "dwell").collect()) == [
+        ("p7", "B", 90), ("p8", "A", 13)]
+    assert dwell.current_longest_stay(spark, out).count() == 40
+
+
 def test_top_words_are_revised_from_the_changed_ones(spark, scratch):
     source, out = f"{scratch}/in", f"{scratch}/out"
     for rows in ([(1, "a a a b b c")], [(2, "c c d")], [(3, "d"), (1, "a a a b b c")], [(4, "b b")]):
