@@ -21,17 +21,18 @@ def _events(spark: SparkSession, log_path: str, out_dir: str) -> DataFrame:
     """Valid events of the log; lines that fail go to ``out_dir/quarantine``."""
     lines = spread(read_landing(spark, log_path), "line_id")
     stored(cell.cell_log_quarantine(lines), f"{out_dir}/quarantine")
-    return cell.cell_events(lines, with_flag=True, with_time=True)
+    events = cell.cell_events(lines, with_flag=True, with_time=True, dedupe=False)
+    return events.drop("signed_t").distinct()
 
 
 def _paired(spark: SparkSession, log_path: str, out_dir: str) -> DataFrame:
     counted = stored(ops.moments(_events(spark, log_path, out_dir)), f"{out_dir}/moments")
-    return stored(ops.pair_moments(counted), f"{out_dir}/paired")
+    return ops.pair_moments(counted)
 
 
 def run_station_visits(spark: SparkSession, log_path: str, out_dir: str) -> DataFrame:
     """Write ``visits`` and ``unpaired`` events under ``out_dir``; return the visits."""
-    paired = _paired(spark, log_path, out_dir)
+    paired = stored(_paired(spark, log_path, out_dir), f"{out_dir}/paired")
     stored(ops.unpaired_events(paired), f"{out_dir}/unpaired")
     return stored(ops.visits(paired), f"{out_dir}/visits")
 

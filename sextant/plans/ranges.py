@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: A long group is cut into at most this many ranges.
 MAX_PARTS = 1024
+#: Keys are counted in this many bins to find long groups.
+KEY_BINS = 16 * MAX_PARTS
 
 
 def cut_long_groups(rows: DataFrame, keys: Sequence[str], order: str,
@@ -28,10 +30,16 @@ def cut_long_groups(rows: DataFrame, keys: Sequence[str], order: str,
     """
     spark = rows.sparkSession
     parts = min(parts or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PARTS)
-    least = rows.count() / parts
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("__rows"))
+    # A long group makes its bin of keys long, and counting the few bins is quick. Only groups in long bins are counted.
+    key_bin = F.pmod(F.xxhash64(*keys), F.lit(KEY_BINS))
+    bins = rows.groupBy(key_bin.alias("bin")).agg(F.count("*").alias("rows")).collect()
+    least = sum(b["rows"] for b in bins) / parts
+    long_bins = [b["bin"] for b in bins if b["rows"] > least]
+    if not long_bins or parts < 2:
+        return rows.withColumn("part", F.lit(0))
+    sizes = rows.where(key_bin.isin(long_bins)).groupBy(*keys).agg(F.count("*").alias("__rows"))
     found = sizes.where(F.col("__rows") > least).drop("__rows").collect()
-    if not found or parts < 2:
+    if not found:
         return rows.withColumn("part", F.lit(0))
     long_keys = F.broadcast(spark.createDataFrame(found, sizes.drop("__rows").schema).select(
         *[F.col(key).alias(f"__{key}") for key in keys], F.lit(True).alias("__long")))

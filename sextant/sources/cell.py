@@ -26,6 +26,8 @@ _DAY_PATTERN = r"pings_([0-9]{8})_"
 # (a valid flag is never empty, so dropping trailing empty fields cannot shorten such a line)
 # and about twice as fast as splitting the line for every check.
 VALID_LOG_LINE = r"(?s)^[^,]*,[+-]?[0-9]+,[^,]*,[+-]?[0-9]+(,.*)?\z"
+# The same with integers too short to be out of range: nearly all lines, which then need no other check.
+SHORT_LOG_LINE = r"(?s)^[^,]*,[+-]?[0-9]{1,18},[^,]*,[+-]?[0-9]{1,9}(,.*)?\z"
 
 
 def parse_cell_log(lines: DataFrame) -> DataFrame:
@@ -72,7 +74,8 @@ def cell_log_quarantine(lines: DataFrame) -> DataFrame:
 
     Output: ``line_id, file_name, value, reason``.
     """
-    parsed = parse_cell_log(lines).where(F.col("reason").isNotNull())
+    doubtful = lines.where(~F.coalesce(F.col("value").rlike(SHORT_LOG_LINE), F.lit(False)))
+    parsed = parse_cell_log(doubtful).where(F.col("reason").isNotNull())
     return parsed.select("line_id", "file_name", "value", "reason").distinct()
 
 
@@ -84,13 +87,16 @@ def cell_events(lines: DataFrame, with_flag: bool = False, with_day: bool = Fals
     Minus the smallest 64-bit time, which has no 64-bit value, is held at the largest one.
     ``with_day`` adds ``day``, the arrival date ``YYYYMMDD`` from the collector file name.
     ``dedupe=False`` skips the landing-id shuffle for jobs that only need distinct values.
-    ``with_time`` adds the unsigned time ``t``. Validity is one pattern test plus the 64/32-bit range checks of the two integers.
+    ``with_time`` adds the unsigned time ``t``. Validity is one pattern test, and for long integers also their 64/32-bit
+    range checks.
     """
     f = F.split(F.col("value"), ",", 5)
+    in_range = field(f, 1).try_cast("bigint").isNotNull() & field(f, 3).try_cast("int").isNotNull()
+    value = F.col("value")
     cols = [F.col("line_id"), f.alias("__f")]
     if with_day:
         cols.append(F.regexp_extract("file_name", _DAY_PATTERN, 1).alias("day"))
-    base = lines.where(F.col("value").rlike(VALID_LOG_LINE)).select(*cols)
+    base = lines.where(value.rlike(SHORT_LOG_LINE) | (value.rlike(VALID_LOG_LINE) & in_range)).select(*cols)
     t = field(F.col("__f"), 1).try_cast("bigint")
     flag = field(F.col("__f"), 3).try_cast("int")
     out = [F.col("line_id"), field(F.col("__f"), 0).alias("phone"),
@@ -102,7 +108,7 @@ def cell_events(lines: DataFrame, with_flag: bool = False, with_day: bool = Fals
         out.append(F.col("day"))
     if with_time:
         out.append(t.alias("t"))
-    events = base.where(t.isNotNull() & flag.isNotNull()).select(*out)
+    events = base.select(*out)
     if dedupe:
         events = events.distinct()
     return events

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import os
 import random
 
 import pytest
@@ -108,6 +109,17 @@ def test_text_folder_and_quarantine(spark, scratch):
     assert {(r.value, r.reason) for r in bad} == {("p,x,A,1", "bad_time"), ("p,1", "short")}
 
 
+def test_peak_load_stores_no_pairs_and_reads_long_integers(spark, scratch):
+    lines = ["p,00000000000000000000010,A,00000000001", "p,30,A,0", "p,9223372036854775808,A,1",
+             "p,20,A,2147483648", "q,20,A,1", "q,25,A,0,more"]
+    spark.createDataFrame([(v,) for v in lines], "value string").write.text(f"{scratch}/in")
+    got = jobs.run_station_peak_load(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    assert [tuple(r) for r in got] == [("A", 2, 20)]
+    bad = spark.read.parquet(f"{scratch}/out/quarantine").collect()
+    assert {(r.value, r.reason) for r in bad} == {(lines[2], "bad_time"), (lines[3], "bad_flag")}
+    assert sorted(os.listdir(f"{scratch}/out")) == ["changes", "moments", "peaks", "quarantine"]
+
+
 def test_neighbours_with_null_keys_and_order(spark):
     rows = spark.createDataFrame([(None, None), (None, 1), (None, 2), ("k", 5)],
                                  "k string, t bigint")
