@@ -189,11 +189,12 @@ def run_connection_anomalies(spark: SparkSession, lines_path: str, out_dir: str,
     if not centres.centres:
         return rows.select("line_id", "label", *[F.lit(None).cast(t).alias(c) for c, t in (
             ("cluster", "int"), ("distance", "double"), ("anomaly", "boolean"))])
-    near = standard.distances(rows, scale, centres)
+    near = standard.distances(rows, scale, centres).persist(StorageLevel.MEMORY_AND_DISK)
     limit = near.select("distance").orderBy(F.desc("distance")).limit(most).agg(F.min("distance")).first()[0]
     spark.createDataFrame([(scale.means, scale.deviations, centres.centres, limit)], MODEL_SCHEMA) \
          .write.mode("errorifexists").parquet(f"{out_dir}/model")
     scored = stored(near.withColumn("anomaly", F.col("distance") >= limit), f"{out_dir}/scored")
+    near.unpersist()
     stored(scored.where("anomaly"), f"{out_dir}/alerts")
     return scored
 

@@ -219,6 +219,18 @@ def partial_stats(models: list[np.ndarray], width: int):
     return run
 
 
+def scored(centres: np.ndarray):
+    """mapInArrow function over ``line_id, label, features``: ``cluster`` and ``distance`` instead of the features."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                idx, d = nearest(matrix(batch, centres.shape[1]), centres)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:2], pa.array(idx.astype(np.int32)), pa.array(np.sqrt(d))],
+                    names=["line_id", "label", "cluster", "distance"])
+    return run
+
+
 def sampler(centres: np.ndarray, width: int, scale: float):
     """mapInArrow function over ``features, weight, u``: keep each point with probability
     ``min(1, scale * weight * d^2)``, which it does when its ``u`` in [0, 1) lies below that."""

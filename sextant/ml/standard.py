@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sextant.ml import kernels
 from sextant.ml.kmeans import Centres
 
 
@@ -38,6 +40,5 @@ def fit(rows: DataFrame) -> Scale:
 def distances(rows: DataFrame, scale: Scale, centres: Centres) -> DataFrame:
     """``line_id, label, cluster, distance``: the nearest centre of each row, on ``scale``."""
     scaled = rows.select("line_id", "label", scale.apply(F.col("features")).alias("features"))
-    near = scaled.select("line_id", "label", centres.nearest(F.col("features")).alias("near"))
-    return near.select("line_id", "label", F.col("near.cluster").cast("int").alias("cluster"),
-                       F.sqrt("near.d").alias("distance"))
+    return scaled.mapInArrow(kernels.scored(np.array(centres.centres)),
+                             "line_id bigint, label string, cluster int, distance double")

@@ -58,6 +58,9 @@ def parse_points(value: Column, dims: int = 3) -> Parsed:
 # Connection records: 18 comma fields; fields 1-3 are text (protocol, service, status) and the
 # last is the traffic label, so features are field 0 and fields 4-16 (0-based).
 CONNECTION_FIELDS = 18
+# Records with short plain numbers, which are surely valid: nearly all of them.
+_PLAIN_NUMBER = r"-?[0-9]{1,15}(?:\.[0-9]{1,15})?"
+PLAIN_CONNECTION = (rf"^{_PLAIN_NUMBER},[^,]*,[^,]*,[^,]*(?:,{_PLAIN_NUMBER}){{{CONNECTION_FIELDS - 5}}},[^,]+\z")
 
 
 def parse_connection(value: Column) -> Parsed:
@@ -162,7 +165,8 @@ def points_quarantine(lines: DataFrame) -> DataFrame:
 
 def connection_features_quarantine(lines: DataFrame) -> DataFrame:
     """Lines that :func:`load_connection_features` leaves out: ``line_id, value, reason``."""
-    return quarantine_rows(lines, parse_connection(F.col("value")))
+    doubtful = lines.where(~F.coalesce(F.col("value").rlike(PLAIN_CONNECTION), F.lit(False)))
+    return quarantine_rows(doubtful, parse_connection(F.col("value")))
 
 
 def bayes_rows_quarantine(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from sextant.functions import parse
 from sextant.jobs import bayes, mobility, people, regression, trees, words
+from sextant.ml import kmeans, standard
 from sextant.operators import mobility as ops
 from sextant.plans.joins import broadcast_if_small
 from sextant.sources import cell, vectors
@@ -87,3 +88,28 @@ def test_numbers_of_a_line_are_read_once(spark, load):
     lines = spark.range(1).selectExpr("id AS line_id", "string(id) AS value")
     plan = load(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(parse.DECIMAL_PATTERN) == 1
+
+
+def test_distances_come_from_the_kernel_and_equal_the_column_expression(spark):
+    rows = spark.range(300).selectExpr(
+        "id AS line_id", "string(id % 3) AS label", "array(double(id % 17), id / 7D) AS features").repartition(3)
+    scale = standard.fit(rows)
+    # The second and third centre are equally far from every point: the lower number counts.
+    centres = kmeans.Centres(4, [[-1.0, 0.1], [0.3, 0.7], [0.3, 0.7], [1.1, -0.4]])
+    found = standard.distances(rows, scale, centres)
+    assert "MapInArrow" in _plan(found)
+    near = rows.select("line_id", "label", centres.nearest(scale.apply(rows.features)).alias("near"))
+    want = near.selectExpr("line_id", "label", "near.cluster", "sqrt(near.d) AS distance")
+    assert sorted(found.collect()) == sorted(want.collect())
+
+
+def test_only_doubtful_connections_are_read_for_the_quarantine(spark):
+    numbers = ",".join(["1.5"] * 13)
+    lines = [f"1,a,b,c,{numbers},x", f"1e3,a,b,c,{numbers},x", f"1,a,b,c,{numbers},", f"1,a,b,c,{numbers},x,y",
+             f"1 ,a,b,c,{numbers},x", f"1,a,b,c,{numbers},x,", None]
+    table = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, value string")
+    bad = vectors.connection_features_quarantine(table)
+    assert vectors.PLAIN_CONNECTION in bad._jdf.queryExecution().optimizedPlan().toString()
+    good = {r.line_id for r in vectors.load_connection_features(table).collect()}
+    assert good == {0, 1, 5}
+    assert {r.line_id for r in bad.collect()} == set(range(len(lines))) - good
