@@ -18,8 +18,9 @@ answers, the last quarter of an item counts as its answer.
 
 from __future__ import annotations
 
+import itertools
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sextant.llm.common import (
-    WordMemo, chunks, distinct_words, kept_in_worker, read_documents, saved)
+from sextant.llm.common import chunks, distinct_words, read_documents, saved
 from sextant.sources.tables import table_path
 
 TERMS = 1 << 14
@@ -42,9 +42,12 @@ MIN_HELD = 0.5
 #: Low enough for nearly all reworded items that the checks confirm to become candidates.
 MIN_COSINE = 0.5
 SHARE_ALONE, SHARE_WITH_ANSWER, ANSWER_SHARE = 0.75, 0.6, 0.8
-BLOCK_WORDS = 1 << 16
+#: Words searched at a time, and those whose windows are counted at a time: these fit a core's cache.
+BLOCK_WORDS, COUNT_WORDS = 1 << 17, 1 << 13
 TERM_BYTES = 6_000_000
 MATRIX_PARTS = 64
+PASSAGE_BLOCK = 1 << 12
+SLICE_CELLS = 1 << 20
 ITEM_BLOCK_BYTES = 250_000
 #: Items under so many words have no window that lines up at every place of a text.
 SHORT_WORDS = min(WIDTHS) + STRIDE - 1
@@ -57,25 +60,19 @@ def plain(word: str) -> str:
 
 
 class TermMemo:
-    """Hashed terms of the words of texts, each distinct word hashed once per worker."""
+    """Hashed terms of words. Hashing many words at once costs less than looking them up."""
 
-    def __init__(self) -> None:
-        self.words, self.terms = WordMemo(), np.zeros(0, dtype=np.int64)
-
-    def of_words(self, words: list[str]) -> np.ndarray:
-        if self.words.reset():
-            self.terms = self.terms[:0]
-        codes, new = self.words.codes(words, len(words))
-        self.terms = np.concatenate([self.terms, np.fromiter(
-            (zlib.crc32(plain(w).encode("utf-8", "surrogatepass")) % TERMS for w in new),
-            dtype=np.int64, count=len(new))])
-        return self.terms[codes]
+    def of_words(self, words: Sequence[str]) -> np.ndarray:
+        # No word has white space, so a line feed parts them; edges are ASCII, in bytes as in text.
+        lines = "\n".join(words).lower().encode("utf-8", "surrogatepass").split(b"\n")
+        bare = map(bytes.strip, lines, itertools.repeat(EDGES.encode()))
+        return np.fromiter(map(zlib.crc32, bare), dtype=np.int64, count=len(words)) % TERMS
 
 
 def with_terms(docs: DataFrame) -> DataFrame:
     """``doc_id, text, terms``: the hashed terms of all words of a text, two bytes each."""
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = kept_in_worker("latent terms", TermMemo)
+        memo = TermMemo()
         for batch in batches:
             for first, texts in chunks(batch.column(1)):
                 words, numbers, counts = distinct_words(texts)
@@ -124,6 +121,23 @@ def count_texts(docs: DataFrame) -> np.ndarray:
     return found
 
 
+def in_passages(terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Terms of each passage of ``PASSAGE_WORDS`` words, one row each; ``TERMS`` fills the last of a text."""
+    passages = -(-counts // PASSAGE_WORDS)
+    first = PASSAGE_WORDS * (np.cumsum(passages) - passages)
+    rows = np.full(PASSAGE_WORDS * int(passages.sum()), TERMS)
+    rows[np.arange(len(terms)) + np.repeat(first - (np.cumsum(counts) - counts), counts)] = terms
+    return rows.reshape(-1, PASSAGE_WORDS)
+
+
+def summed_rows(table: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Sum of the rows of ``table`` that each row of ``numbers`` names."""
+    total = table[numbers[:, 0]]
+    for column in numbers.T[1:]:
+        total += np.take(table, column, axis=0, mode="clip")  # twice as fast as table[column]
+    return total
+
+
 def latent_terms(docs: DataFrame, seed: int = 7) -> np.ndarray:
     """``TERMS x RANK`` matrix: each term's inverse document frequency times its latent vector.
 
@@ -141,24 +155,19 @@ def latent_terms(docs: DataFrame, seed: int = 7) -> np.ndarray:
         return np.random.default_rng(seed).standard_normal((TERMS, width), dtype=np.float32)
 
     def multiplied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weight = shared.value.astype(np.float32)
-        start = weight[:, None] * random_matrix()
-        product = np.zeros((TERMS, width))
+        weight = np.append(shared.value, 0).astype(np.float32)
+        start = weight[:, None] * np.append(random_matrix(), np.zeros((1, width), np.float32), axis=0)
+        product = np.zeros((width, TERMS + 1))
         for batch in batches:
             for _, terms, counts in term_chunks(batch.column(0)):
-                ends = np.cumsum(counts)
-                place = np.arange(len(terms)) - np.repeat(ends - counts, counts)
-                heads = np.flatnonzero(place % PASSAGE_WORDS == 0)
-                for i in range(0, len(heads), 2048):
-                    cut = heads[i:i + 2048]
-                    stop = heads[i + 2048] if i + 2048 < len(heads) else len(terms)
-                    own, at = terms[cut[0]:stop], cut - cut[0]
-                    passage = np.repeat(np.arange(len(cut)), np.diff(np.append(at, len(own))))
-                    size = 1 / np.sqrt(np.add.reduceat(weight[own] ** 2, at))
-                    rows = np.add.reduceat(start[own], at) * size[:, None] ** 2
-                    order, first = in_term_order(own)
-                    met = own[order[first]]
-                    product[met] += np.add.reduceat(rows[passage[order]], first) * weight[met, None]
+                passages = in_passages(terms, counts)
+                for i in range(0, len(passages), PASSAGE_BLOCK):
+                    own = passages[i:i + PASSAGE_BLOCK]
+                    rows = summed_rows(start, own) / np.square(weight[own]).sum(axis=1)[:, None]
+                    for k in range(width):  # a weighted count per column: much faster than adding rows
+                        product[k] += np.bincount(
+                            own.ravel(), np.repeat(rows[:, k], PASSAGE_WORDS), TERMS + 1)
+        product = (product * weight).T[:TERMS]
         rows = TERMS // MATRIX_PARTS
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(MATRIX_PARTS), pa.int32()), pa.array(
@@ -212,18 +221,6 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6)
 
 
-def step_vectors(latent: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """Summed latent vectors of every ``STRIDE`` terms in a row."""
-    whole = len(terms) // STRIDE
-    return latent[terms[:whole * STRIDE]].reshape(whole, STRIDE, -1).sum(axis=1)
-
-
-def window_vectors(steps: np.ndarray, width: int) -> np.ndarray:
-    """Unit latent vectors of the windows of ``width`` terms that start at each step."""
-    count = max(0, len(steps) - width // STRIDE + 1)
-    return unit(sum(steps[k:k + count] for k in range(width // STRIDE)))
-
-
 def item_windows(latent: np.ndarray, items: list[np.ndarray]) -> dict:
     """Per width, the item numbers and each item's unit vectors of the windows at all its terms."""
     found = {}
@@ -257,12 +254,31 @@ def places_of_short(terms: np.ndarray, counts: np.ndarray, items: list[np.ndarra
                     yield text, k, start - int(ends[text] - counts[text])
 
 
-def held_terms(holds: np.ndarray, terms: np.ndarray, width: int) -> np.ndarray:
-    """How many terms of the windows that start at each step belong to each column of ``holds``."""
-    whole = len(terms) // STRIDE * STRIDE
-    steps = sum(holds[terms[k:whole:STRIDE]] for k in range(STRIDE))
-    count = max(0, len(steps) - width // STRIDE + 1)
-    return sum(steps[k:k + count] for k in range(width // STRIDE))
+def likely_windows(terms: np.ndarray, holds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Columns of ``holds`` and starts of the windows that have enough terms of the column's item.
+
+    Windows of ``width`` terms start at every ``STRIDE`` terms. Columns are in order, and so are the
+    starts of each.
+    """
+    columns, starts = [], []
+    for at in range(0, len(terms) - width + 1, COUNT_WORDS):
+        block = terms[at:at + COUNT_WORDS + width - STRIDE]
+        steps = summed_rows(holds, block[:len(block) // STRIDE * STRIDE].reshape(-1, STRIDE))
+        count = len(steps) - width // STRIDE + 1
+        held = sum(steps[k:k + count] for k in range(width // STRIDE))
+        start, column = np.divmod(np.flatnonzero(held >= MIN_HELD * width), holds.shape[1])
+        columns.append(column)
+        starts.append(at + STRIDE * start)
+    column = np.concatenate([np.zeros(0, dtype=np.int64), *columns])
+    order = np.argsort(column, kind="stable")
+    return column[order], np.concatenate([np.zeros(0, dtype=np.int64), *starts])[order]
+
+
+def slices(start: int, stop: int, width: int) -> Iterator[slice]:
+    """Rows ``start`` to ``stop`` of a matrix of ``width`` columns, about ``SLICE_CELLS`` cells at a time."""
+    step = max(1, SLICE_CELLS // width)
+    for i in range(start, stop, step):
+        yield slice(i, min(i + step, stop))
 
 
 def candidates(terms: np.ndarray, counts: np.ndarray, latent: np.ndarray,
@@ -270,38 +286,79 @@ def candidates(terms: np.ndarray, counts: np.ndarray, latent: np.ndarray,
     """Cosine, start and item's beginning of the nearest window, by text, item and part of the text.
 
     ``terms`` are those of texts with ``counts`` terms each. A window's place in the item tells
-    where the item begins; beginnings close to each other are one candidate.
+    where the item begins; beginnings close to each other are one candidate. Only candidates
+    with enough of the item's terms around them are returned.
     """
-    ends = np.cumsum(counts)
+    heads = np.cumsum(counts) - counts
     text = np.repeat(np.arange(len(counts)), counts)
-    best: dict[tuple, tuple] = {}
+    near_items: dict[int, list[tuple]] = {}
     for at in range(0, len(terms), BLOCK_WORDS):
-        block = terms[at:at + BLOCK_WORDS + max(WIDTHS) - STRIDE]
-        steps = step_vectors(latent, block)
         for width, (owners, vectors) in windows.items():
-            used = (BLOCK_WORDS + width) // STRIDE - 1
-            found = window_vectors(steps[:used], width)
-            # Counting an item's terms costs less than comparing vectors, so it comes first.
-            held = held_terms(holds[width], block[:used * STRIDE], width)
-            starts = at + STRIDE * np.arange(len(found))
-            held[text[starts] != text[starts + width - 1]] = 0
-            column, row = np.nonzero((held >= MIN_HELD * width).T)
+            column, start = likely_windows(
+                terms[at:at + BLOCK_WORDS + width - STRIDE], holds[width], width)
+            start += at
+            whole = text[start] == text[start + width - 1]
+            column, start = column[whole], start[whole]
+            met, row = np.unique(start, return_inverse=True)
+            found = unit(summed_rows(latent, terms[met[:, None] + np.arange(width)]))
             cuts = np.searchsorted(column, np.arange(len(owners) + 1))
             for k in np.flatnonzero(np.diff(cuts)).tolist():
-                own, item = row[cuts[k]:cuts[k + 1]], owners[k]
-                near = found[own] @ vectors[k].T
-                offset, cosine = near.argmax(axis=1), near.max(axis=1)
-                for i in np.flatnonzero(cosine >= MIN_COSINE).tolist():
-                    start = int(starts[own[i]])
-                    t = int(text[start])
-                    place = start - int(ends[t] - counts[t])
-                    begin = place - int(offset[i])
-                    key = (t, item, begin // len(items[item]))
-                    if key not in best or best[key][0] < cosine[i]:
-                        best[key] = (float(cosine[i]), place, begin)
+                for own in slices(cuts[k], cuts[k + 1], len(vectors[k])):
+                    near = found[row[own]] @ vectors[k].T
+                    offset = near.argmax(axis=1)
+                    cosine = near[np.arange(len(near)), offset]
+                    close = cosine >= MIN_COSINE
+                    near_items.setdefault(owners[k], []).append(
+                        (cosine[close], start[own][close], offset[close]))
+    best: dict[tuple, tuple] = {}
+    for item, parts in near_items.items():
+        cosine, start, offset = map(np.concatenate, zip(*parts))
+        own = text[start]
+        place = start - heads[own]
+        begin = place - offset
+        size = len(items[item])
+        part = begin // size
+        # Rounded, so that of windows as near as each other the first counts.
+        order = np.lexsort((start, -cosine.round(5), part, own))
+        first = np.diff(own[order], prepend=-1) != 0
+        first[1:] |= np.diff(part[order]) != 0
+        order = order[first]
+        order = order[counts[own[order]] >= SHARE_WITH_ANSWER * size]  # shorter texts lack too much
+        for some in slices(0, len(order), 3 * size):
+            rows = order[some]
+            shared = shared_terms(
+                terms, heads[own[rows]], counts[own[rows]], begin[rows], items[item])
+            for i in rows[shared >= SHARE_WITH_ANSWER * size].tolist():
+                best[int(own[i]), item, int(part[i])] = (
+                    float(cosine[i]), int(place[i]), int(begin[i]))
     return best
 
 
+def region_of(begin: int, size: int) -> tuple[int, int]:
+    """The part of a text searched for an item of ``size`` words that seems to begin at ``begin``."""
+    return begin - size, begin + 2 * size
+
+
+def shared_terms(terms: np.ndarray, heads: np.ndarray, counts: np.ndarray, begins: np.ndarray,
+                 item: np.ndarray) -> np.ndarray:
+    """How many of an item's terms stand in the region of each beginning, in any order.
+
+    No common subsequence is longer, and this takes far less time. ``heads`` and ``counts`` tell
+    where in ``terms`` the text of each beginning stands.
+    """
+    wanted, times = np.unique(item, return_counts=True)
+    number = np.zeros(TERMS, dtype=np.int64)
+    number[wanted] = np.arange(1, len(wanted) + 1)
+    low, high = region_of(0, len(item))
+    place = begins[:, None] + np.arange(low, high)
+    inside = (place >= 0) & (place < counts[:, None])
+    met = np.where(inside, number[np.take(terms, heads[:, None] + place, mode="clip")], 0)
+    shape = len(begins), len(wanted) + 1
+    met += shape[1] * np.arange(shape[0])[:, None]
+    found = np.bincount(met.ravel(), minlength=shape[0] * shape[1]).reshape(shape)
+    return np.minimum(found[:, 1:], times).sum(axis=1)
+
+
 def find_items(docs: DataFrame, items: list[tuple], latent: np.ndarray) -> DataFrame:
     """Rows ``doc_id, item_id, position, cosine, shared, answered`` for confirmed items."""
     memo = TermMemo()
@@ -328,7 +385,8 @@ def find_items(docs: DataFrame, items: list[tuple], latent: np.ndarray) -> DataF
                 for (t, item, _), (cosine, place, begin) in sorted(best.items()):
                     item_id, wanted, answer = items[item]
                     size = len(wanted)
-                    region = slice(max(0, begin - size), begin + 2 * size)
+                    low, high = region_of(begin, size)
+                    region = slice(max(0, low), high)
                     # Equal words have equal terms: where too few terms agree, so do too few words.
                     own = terms[ends[t] - counts[t]:ends[t]][region]
                     if common_words(item_terms[item].tolist(), own.tolist()

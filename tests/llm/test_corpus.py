@@ -354,6 +354,20 @@ def test_leaks_are_found_inside_other_text(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(8)}
 
 
+def test_places_with_too_little_of_an_item_are_no_candidates():
+    rng = np.random.default_rng(4)
+    latent = rng.standard_normal((decontamination.TERMS, decontamination.RANK), dtype=np.float32)
+    item = np.arange(100, 140)
+    texts = [np.concatenate([rng.integers(1000, 9000, 200), part, rng.integers(1000, 9000, 200)])
+             for part in (item[:20], item, item[10:])]
+    holds = np.zeros((decontamination.TERMS, 1), dtype=np.uint8)
+    holds[item] = 1
+    found = decontamination.candidates(
+        np.concatenate(texts), np.array([len(t) for t in texts]), latent, [item],
+        decontamination.item_windows(latent, [item]), {24: holds})
+    assert {text for text, _, _ in found} == {1, 2}
+
+
 def altered_items(spark, alter) -> tuple:
     """Matches of 40 items of 30 to 49 words in texts that hold them altered, as id pairs."""
     rng = random.Random(11)  # all words are made up for the test
